@@ -169,20 +169,25 @@ _FACT_TYPES = [
 
 def flatten_lenient(repaired: DataFrame) -> DataFrame:
     """Fact rows of repaired answers that are objects; non-object parts are skipped."""
-    v = F.try_parse_json("repaired")
-    objects = repaired.where(F.col("repaired").isNotNull()).withColumn("_v", v).where(
-        _obj(F.col("_v")).isNotNull()
-    )
+    # The object test sits inside the generator: a filter on the repaired text would be
+    # pushed below the repair projections and inline the whole repair chain into itself.
+    objects = repaired.withColumn("_v", F.try_parse_json("repaired"))
+    v = F.col("_v")
     keep = [c for c in repaired.columns if c in ("call_id", "filing_id", "query", "call_type")]
-    return objects.select(*keep, F.inline(nested_facts(F.col("_v"))))
+    return objects.select(*keep, F.inline(F.when(_obj(v).isNotNull(), nested_facts(v))))
 
 
-def answer_facts(df: DataFrame, text: str = "response_text") -> DataFrame:
+def answer_facts(df: DataFrame, text: str = "response_text", keep_errors: bool = True) -> DataFrame:
     """Repair and read every answer by shape; adds the fact fields and ``error``.
 
     Objects are flattened leniently and arrays read as records; a failed repair or a
-    scalar gives one row with null fact fields and ``error`` true; an answer whose shape
-    is right but holds no facts gives no rows. Other input columns pass through.
+    scalar gives one row with null fact fields and ``error`` true (no row at all with
+    ``keep_errors=False``); an answer whose shape is right but holds no facts gives no
+    rows. Other input columns pass through.
+
+    ``error`` is a field of the generated rows rather than a projection beside them, so
+    a later filter on it stays above the generator instead of being pushed into the
+    repair projections, where it would inline the repair chain many times over.
     """
     repaired = with_repair(df, text, stage="_stage", text="_repaired").withColumn(
         "_v", F.try_parse_json("_repaired")
@@ -190,19 +195,28 @@ def answer_facts(df: DataFrame, text: str = "response_text") -> DataFrame:
     v = F.col("_v")
     is_object = _obj(v).isNotNull()
     is_array = F.try_variant_get(v, "$", "array<variant>").isNotNull()
-    error = ~(is_object | is_array)
-    marker = F.array(F.struct(*[F.lit(None).cast(t).alias(n) for n, t in _FACT_TYPES]))
-    facts = F.when(is_object, nested_facts(v)).when(is_array, record_facts(v)).otherwise(marker)
+    marker = F.array(
+        F.struct(*[F.lit(None).cast(t).alias(n) for n, t in _FACT_TYPES], F.lit(True).alias("error"))
+    )
+
+    def readable(facts: Column) -> Column:
+        return F.transform(
+            facts, lambda f: F.struct(*[f[n].alias(n) for n, _ in _FACT_TYPES], F.lit(False).alias("error"))
+        )
+
+    facts = F.when(is_object, readable(nested_facts(v))).when(is_array, readable(record_facts(v)))
+    if keep_errors:
+        facts = facts.otherwise(marker)
     keep = [c for c in df.columns if c != text]
-    return repaired.select(*keep, F.inline(facts), error.alias("error"))
+    return repaired.select(*keep, F.inline(facts))
 
 
-def responses_to_facts(responses: DataFrame) -> DataFrame:
+def responses_to_facts(responses: DataFrame, keep_errors: bool = True) -> DataFrame:
     """Facts of every distinct answer with text: call columns, fact fields, extras, error."""
     calls = distinct_calls(responses).where(F.col("response_text").isNotNull()).select(
         "call_id", "filing_id", "query", "call_type", "response_text"
     )
-    return answer_facts(calls)
+    return answer_facts(calls, keep_errors=keep_errors)
 
 
 def with_amount(facts: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def score_facts_per_call(current: DataFrame, threshold: float = DEFAULT_REVIEW_T
     ``current`` is ``scored_current_calls`` output (any call types). Error rows of
     unreadable answers are dropped, so one pass failing leaves the other intact.
     """
-    facts = answer_facts(current).where(~F.col("error"))
+    facts = answer_facts(current, keep_errors=False)
     prob = F.col("avg_probability")
     return facts.select(
         "filing_id", "query", "call_type", "call_id",
@@ -74,7 +74,7 @@ def score_facts_final(current: DataFrame, threshold: float = DEFAULT_REVIEW_THRE
     The probability falls back to the first pass when the second has none; the facts
     never fall back.
     """
-    refined = answer_facts(current.where(F.col("call_type") == REFINEMENT)).where(~F.col("error"))
+    refined = answer_facts(current.where(F.col("call_type") == REFINEMENT), keep_errors=False)
     joined = refined.select("filing_id", "query", "statement", "year", "item", "value", "unit").join(
         pair_metrics(current), PAIR_KEY, "left"
     )

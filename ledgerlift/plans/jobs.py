@@ -211,12 +211,12 @@ def responses_to_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    facts = A.responses_to_facts(_responses(spark, base_dir)).where(~F.col("error"))
+    facts = A.responses_to_facts(_responses(spark, base_dir), keep_errors=False)
     return facts.select("call_id", "statement", "year", "item", "value", parse_amount(F.col("value")).alias("amount"))
 
 
 def approx_distinct_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.approx_distinct_items(A.responses_to_facts(_responses(spark, base_dir)).where(~F.col("error")))
+    return R.approx_distinct_items(A.responses_to_facts(_responses(spark, base_dir), keep_errors=False))
 
 
 def response_profile(spark: SparkSession, base_dir: str) -> DataFrame:
