@@ -1,0 +1,17 @@
+"""Small lookup tables joined to large ones.
+
+A lookup (statement keywords, extraction queries, request lists) is broadcast to every
+task only after counting it: the count is one cheap job over a small input, and it proves
+the bound that a broadcast needs. Past the bound the table is joined like any other, so
+Spark shuffles both sides instead of shipping an unbounded table to every executor.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def checked_broadcast(df: DataFrame, max_rows: int, name: str = "lookup") -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
+    return F.broadcast(df) if df.count() <= max_rows else df

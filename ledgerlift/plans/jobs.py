@@ -182,6 +182,34 @@ def filing_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
     return back.select("path", "filing_id", "status", "is_styled", "table_count", "passage")
 
 
+# --- native extraction ---------------------------------------------------------------
+
+def table_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts read by fixed rules from the harvested tables of every valid filing, per query."""
+    from ledgerlift.operators import native as N
+
+    return N.table_facts(
+        _docs(spark, base_dir, complete_only=True),
+        _t(spark, base_dir, "statement_keywords"),
+        _t(spark, base_dir, "extraction_queries"),
+    )
+
+
+def native_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Native run over the archive: table facts with provenance, stored once and read back."""
+    from ledgerlift.operators import native as N
+
+    submissions = _t(spark, base_dir, "submissions")
+    files = CAT.submission_files(submissions).select("path")
+    facts = N.native_facts(
+        _docs(spark, base_dir, complete_only=True),
+        _t(spark, base_dir, "statement_keywords"),
+        _t(spark, base_dir, "extraction_queries"),
+        S.filing_recency(files),
+    )
+    return sinks.write_parquet_and_read_back(spark, facts, work_dir(spark, "native_extraction"))
+
+
 # --- answers -------------------------------------------------------------------------
 
 def _responses(spark: SparkSession, base_dir: str) -> DataFrame:
