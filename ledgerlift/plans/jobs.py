@@ -210,6 +210,26 @@ def native_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.write_parquet_and_read_back(spark, facts, work_dir(spark, "native_extraction"))
 
 
+# --- extraction requests -------------------------------------------------------------
+
+def _passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return TB.assemble_passages(TB.clean_documents(_docs(spark, base_dir)))
+
+
+def initial_requests(spark: SparkSession, base_dir: str, shape: str = "flat") -> DataFrame:
+    """First-pass requests: every passage with tables times every stored query title."""
+    from ledgerlift.operators import requests as RQ
+
+    return RQ.initial_requests(_passages(spark, base_dir), _t(spark, base_dir, "extraction_queries"), shape)
+
+
+def refinement_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Second-pass requests from the stored first answers and the filings' passages."""
+    from ledgerlift.operators import requests as RQ
+
+    return RQ.refinement_requests(_passages(spark, base_dir), _t(spark, base_dir, "responses"))
+
+
 # --- answers -------------------------------------------------------------------------
 
 def _responses(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -130,3 +130,43 @@ def union_facts(*tables: DataFrame) -> DataFrame:
     for t in tables[1:]:
         out = out.unionByName(t, allowMissingColumns=True)
     return out
+
+
+RESPONSE_COLUMNS = [
+    "call_id", "filing_id", "query", "call_type", "response_text", "logprobs", "call_time_seconds",
+    "model", "error", "called_at",
+]
+
+
+def two_pass_extract(
+    spark,
+    passages: DataFrame,
+    queries: DataFrame,
+    backend_factory,
+    model: str,
+    out_dir: str,
+    shape: str = "flat",
+    policy=None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Initial call, then a refinement call fed with the first answer, per filing and query.
+
+    Both passes are stored under ``out_dir`` (``initial`` and ``refinement``) before the
+    next step reads them, so the model is called once per request however many actions
+    follow. The result has the columns of the response store, so every scoring and report
+    job runs on it unchanged. A failed first call gets no refinement call.
+    """
+    from ledgerlift import sinks
+    from ledgerlift.operators.inference import RetryPolicy, batch_inference, call_ids
+    from ledgerlift.operators.requests import initial_requests, refinement_requests
+
+    policy = policy or RetryPolicy()
+    first = call_ids(
+        batch_inference(initial_requests(passages, queries, shape), backend_factory, model, 0.0, policy, partitions)
+    ).select(*RESPONSE_COLUMNS)
+    first = sinks.write_parquet_and_read_back(spark, first, f"{out_dir}/initial")
+    second = call_ids(
+        batch_inference(refinement_requests(passages, first), backend_factory, model, 0.0, policy, partitions)
+    ).select(*RESPONSE_COLUMNS)
+    second = sinks.write_parquet_and_read_back(spark, second, f"{out_dir}/refinement")
+    return first.unionByName(second)
