@@ -23,7 +23,7 @@ from ledgerlift.operators import scoring as S
 from ledgerlift.operators import selection as SEL
 from ledgerlift.operators import tables as TB
 from ledgerlift.plans import runs
-from ledgerlift.session import work_dir
+from ledgerlift.session import ship_package, work_dir
 from ledgerlift.sources.tables import read_table
 
 RAW_ZONE_PARTITIONS = ["form_type", "year"]
@@ -67,6 +67,22 @@ def filing_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.read_parquet(spark, f"{out}/raw", schema)
 
 
+def incremental_filing_ingest(spark: SparkSession, base_dir: str, batch_size: int = 64) -> DataFrame:
+    """Ingest in batches by modification time, stop after two batches, restart, finish.
+
+    The restart uses a new ingest object over the same zone, as a new process would, so
+    the result shows that progress and plans survive a stop.
+    """
+    from ledgerlift.streaming.ingest import IncrementalIngest
+
+    zone = work_dir(spark, "incremental_ingest")
+    submissions = _t(spark, base_dir, "submissions")
+    IncrementalIngest(spark, zone, batch_size).run(submissions, max_batches=2)
+    restarted = IncrementalIngest(spark, zone, batch_size)
+    restarted.run(submissions)
+    return restarted.raw_zone()
+
+
 def _staged(spark: SparkSession, base_dir: str) -> DataFrame:
     return CAT.staged_filings(_t(spark, base_dir, "submissions"))
 
@@ -138,6 +154,7 @@ def orphan_responses(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- table harvesting ----------------------------------------------------------------
 
 def _docs(spark: SparkSession, base_dir: str, complete_only: bool = False) -> DataFrame:
+    ship_package(spark)
     return TB.markup_documents(_t(spark, base_dir, "submissions"), complete_only)
 
 

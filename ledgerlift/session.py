@@ -46,12 +46,13 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the session's Python workers.
 
     Jobs with a Python stage (the markup reader, inference) unpickle functions of this
-    package on the executors. A cluster normally ships it with ``--py-files``; when the
-    session was started without it, the package is zipped once per application and
-    added with ``addPyFile``, which copies it to every executor.
+    package on the executors. On a cluster the package ships with ``--py-files`` and
+    this does nothing. In local mode, where workers start from the driver's machine
+    without the driver's import path, the package is zipped once per application and
+    added with ``addPyFile``.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     package = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package)
