@@ -159,3 +159,82 @@ def approx_call_time_quantiles(responses: DataFrame, accuracy: int = 10000) -> D
         "model", "call_type", "n",
         F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"),
     )
+
+
+# DuckDB statements of the call reports over the stored tables, used to test the jobs above.
+DISTINCT_CALLS_SQL = "SELECT * FROM responses QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY call_id) = 1"
+
+LOGPROB_STATS_SQL = f"""
+WITH calls AS ({DISTINCT_CALLS_SQL}),
+s AS (
+  SELECT call_id, logprobs,
+         coalesce(len(logprobs), 0) AS n,
+         len(list_filter(logprobs, lambda x: x IS NULL OR isnan(x))) AS bad
+  FROM calls WHERE error IS NULL
+)
+SELECT call_id, CAST(n AS INTEGER) AS token_count,
+       CASE WHEN n > 0 AND bad = 0 THEN list_sum(logprobs) / n END AS avg_logprob,
+       CASE WHEN n > 0 AND bad = 0 THEN list_min(logprobs) END AS min_logprob,
+       CASE WHEN n > 0 AND bad = 0 THEN list_max(logprobs) END AS max_logprob,
+       CASE WHEN n > 0 AND bad = 0 THEN exp(list_sum(logprobs) / n) END AS avg_probability
+FROM s
+"""
+
+CONFIDENCE_LEVELS_SQL = f"""
+SELECT call_id, avg_probability,
+       CASE WHEN avg_probability IS NULL THEN 'UNKNOWN' WHEN avg_probability > 0.8 THEN 'HIGH'
+            WHEN avg_probability > 0.5 THEN 'MEDIUM' ELSE 'LOW' END AS level
+FROM ({LOGPROB_STATS_SQL})
+"""
+
+CALL_LOG_SQL = f"""
+SELECT c.call_id, c.called_at AS "timestamp", c.filing_id AS file_name, c.query, c.call_type, c.response_text,
+       CAST(coalesce(length(c.response_text), 0) AS INTEGER) AS response_length, c.call_time_seconds, c.model,
+       0.0::DOUBLE AS temperature, s.avg_logprob AS avg_log_probability, s.avg_probability, s.token_count,
+       s.min_logprob AS min_log_probability, s.max_logprob AS max_log_probability,
+       CASE WHEN s.avg_probability IS NULL THEN 'UNKNOWN' WHEN s.avg_probability > 0.8 THEN 'HIGH'
+            WHEN s.avg_probability > 0.5 THEN 'MEDIUM' ELSE 'LOW' END AS confidence_level
+FROM ({DISTINCT_CALLS_SQL}) c JOIN ({LOGPROB_STATS_SQL}) s USING (call_id)
+"""
+
+CURRENT_CALLS_SQL = f"""
+WITH calls AS ({DISTINCT_CALLS_SQL}),
+counts AS (
+  SELECT filing_id, query, call_type, count(*) AS attempts, count(*) FILTER (WHERE error IS NOT NULL) AS failed_attempts
+  FROM calls GROUP BY ALL
+),
+best AS (
+  SELECT filing_id, query, call_type, call_id, called_at, model
+  FROM calls WHERE error IS NULL AND response_text IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY filing_id, query, call_type ORDER BY called_at DESC, call_id DESC) = 1
+)
+SELECT b.filing_id, b.query, b.call_type, b.call_id, b.called_at, b.model, c.attempts, c.failed_attempts
+FROM best b JOIN counts c USING (filing_id, query, call_type)
+"""
+
+CALL_FAILURES_SQL = f"""
+WITH calls AS ({DISTINCT_CALLS_SQL}),
+failed AS (SELECT * FROM calls WHERE error IS NOT NULL),
+ok AS (SELECT filing_id, query, call_type, called_at FROM calls WHERE error IS NULL AND response_text IS NOT NULL)
+SELECT f.error, f.model, count(*) AS failures,
+       count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM ok WHERE ok.filing_id = f.filing_id AND ok.query = f.query
+           AND ok.call_type = f.call_type AND ok.called_at > f.called_at)) AS recovered
+FROM failed f GROUP BY f.error, f.model
+"""
+
+CALL_PROBABILITY_SUMMARY_SQL = f"""
+SELECT c.filing_id, count(*) AS n_calls, avg(s.avg_probability) AS mean_probability,
+       min(s.avg_probability) AS min_probability, max(s.avg_probability) AS max_probability
+FROM ({DISTINCT_CALLS_SQL}) c JOIN ({LOGPROB_STATS_SQL}) s USING (call_id)
+GROUP BY c.filing_id
+"""
+
+MODEL_SUMMARY_SQL = f"""
+SELECT c.model, count(*) AS calls, count(*) FILTER (WHERE c.error IS NOT NULL) AS failures,
+       avg(c.call_time_seconds) AS mean_seconds,
+       avg(s.avg_probability) FILTER (WHERE c.error IS NULL) AS mean_probability,
+       count(*) FILTER (WHERE c.error IS NULL AND s.avg_probability IS NULL) AS unscored
+FROM ({DISTINCT_CALLS_SQL}) c LEFT JOIN ({LOGPROB_STATS_SQL}) s USING (call_id)
+GROUP BY c.model
+"""

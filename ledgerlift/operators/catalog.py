@@ -139,3 +139,25 @@ def duplicate_staged_content(submissions: DataFrame) -> DataFrame:
         .where(F.col("n_files") >= 2)
         .select("paths", "n_files", "filing_ids")
     )
+
+
+# DuckDB statements of the directory and catalog over the stored tables, used to test the jobs above.
+COMPANY_DIRECTORY_SQL = """
+SELECT entry_key,
+       CASE WHEN length(CAST(cik_str AS VARCHAR)) >= 10 THEN CAST(cik_str AS VARCHAR)
+            ELSE lpad(CAST(cik_str AS VARCHAR), 10, '0') END AS cik,
+       ticker, title
+FROM company_tickers
+"""
+
+FILING_CATALOG_SQL = """
+WITH parts AS (SELECT string_split(path, '/') AS s FROM submissions),
+folders AS (SELECT s[-4] AS ticker, s[-3] AS form_type, string_split(s[-2], '-') AS f FROM parts)
+SELECT DISTINCT ticker, form_type, f[1] AS cik, f[2] AS year, f[3] AS filer_number
+FROM folders WHERE len(f) >= 3
+"""
+
+STAGED_FILING_IDS_SQL = """
+SELECT DISTINCT s[-4] || '/' || s[-3] || '/' || s[-2] AS filing_id
+FROM (SELECT string_split(path, '/') AS s FROM submissions WHERE ends_with(path, '/full-submission.txt'))
+"""

@@ -281,3 +281,15 @@ def orphan_responses(responses: DataFrame, staged_ids: DataFrame) -> DataFrame:
         "call_id", "filing_id", "query", "call_type"
     )
 
+
+
+# DuckDB statement of the orphan report over the stored tables, used to test the job above.
+ORPHAN_RESPONSES_SQL = """
+WITH calls AS (SELECT * FROM responses QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY call_id) = 1),
+staged AS (
+  SELECT DISTINCT s[-4] || '/' || s[-3] || '/' || s[-2] AS filing_id
+  FROM (SELECT string_split(path, '/') AS s FROM submissions WHERE ends_with(path, '/full-submission.txt'))
+)
+SELECT call_id, filing_id, query, call_type FROM calls c
+WHERE NOT EXISTS (SELECT 1 FROM staged s WHERE s.filing_id = c.filing_id)
+"""
