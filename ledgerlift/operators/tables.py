@@ -40,7 +40,20 @@ def markup_documents(submissions: DataFrame, complete_folders_only: bool = False
         text.alias("content"),
     )
     schema = T.StructType.fromDDL(f"path string, filing_id string, valid boolean, markup {MARKUP_DDL}")
-    return docs.mapInArrow(read_markup_batches, schema)
+    return spread_for_parsing(docs).mapInArrow(read_markup_batches, schema)
+
+
+def spread_for_parsing(docs: DataFrame) -> DataFrame:
+    """Spread documents over all cores when the scan yields fewer splits than cores.
+
+    Parsing is CPU-bound Python, so a listing stored as one large file (one split) would
+    otherwise parse in one task. A large archive already arrives in many splits and is
+    left as it is, so its documents are not shuffled.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() >= cores:
+        return docs
+    return docs.repartition(cores * 2, "path")
 
 
 def _readable(docs: DataFrame) -> DataFrame:
