@@ -75,7 +75,7 @@ def year4(yy: Column, century_pivot: int | None = 70, digits: str = "+") -> Colu
     two-digit value itself is returned, which ranks ``99`` above ``24``.
     """
     ok = yy.rlike(f"^[0-9]{digits}$")
-    n = yy.cast("int")
+    n = yy.try_cast("int")
     if century_pivot is None:
         return F.when(ok, n)
     return F.when(ok, F.when(n < century_pivot, n + 2000).otherwise(n + 1900))

@@ -98,8 +98,11 @@ def flag_for_review(scored: DataFrame, threshold: float = DEFAULT_REVIEW_THRESHO
 def filing_recency(submissions_files: DataFrame, century_pivot: int = 70) -> DataFrame:
     """filing_id and file_index: rank among the company's filings of the same form, 1 newest.
 
-    The window covers each (ticker, form) group whole because every rank depends on all
-    filings of the group; rows here are one short record per filing, never file content.
+    Order is year (four digits, unknown years last), then filing_id, both descending. A
+    company can own a large share of all filings, so its filings are not ranked in one
+    window: the rank is the number of its filings in newer years (from per-year counts,
+    at most about a hundred rows per company and form, aggregated before the shuffle)
+    plus the rank inside the filing's own year, a window split by year.
     """
     ids = submissions_files.select(
         P.filing_id_of(F.col("path")).alias("filing_id"),
@@ -107,11 +110,15 @@ def filing_recency(submissions_files: DataFrame, century_pivot: int = 70) -> Dat
         P.path_form(F.col("path")).alias("form_type"),
         P.folder_part(P.path_folder(F.col("path")), 2).alias("year"),
     ).dropDuplicates(["filing_id"])
-    w = Window.partitionBy("ticker", "form_type").orderBy(
-        F.col("year4").desc_nulls_last(), F.col("filing_id").desc()
-    )
-    return ids.withColumn("year4", P.year4(F.col("year"), century_pivot)).select(
-        "filing_id", F.row_number().over(w).alias("file_index")
+    keyed = ids.withColumn("_y", F.coalesce(P.year4(F.col("year"), century_pivot), F.lit(-1)))
+    group = ["ticker", "form_type"]
+    per_year = keyed.groupBy(*group, "_y").agg(F.count(F.lit(1)).alias("_n"))
+    newer = Window.partitionBy(*group).orderBy(F.col("_y").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_year.select(*group, "_y", F.coalesce(F.sum("_n").over(newer), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*group, "_y").orderBy(F.col("filing_id").desc())
+    ranked = keyed.withColumn("_r", F.row_number().over(within))
+    return ranked.join(offsets, [*group, "_y"]).select(
+        "filing_id", (F.col("_offset") + F.col("_r")).cast("int").alias("file_index")
     )
 
 

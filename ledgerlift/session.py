@@ -29,6 +29,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledge
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 << 20))
         .config("spark.driver.memory", "8g")
         .config("spark.speculation", "false")
     )
