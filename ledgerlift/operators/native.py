@@ -12,8 +12,11 @@ of plain filings) and applies fixed rules:
   years, in cell order. A table with no such row gives no facts.
 * **Items.** Every later row whose first non-empty cell holds a letter is an item. Its
   values are the following non-empty cells, dropping currency-only cells and attaching a
-  lone ``)`` to the cell before it. Values pair with years by position; a row whose value
-  count differs from the year count gives no facts (``mismatched_rows`` counts them).
+  lone ``)`` to the cell before it. Each value must look like an amount (digits with
+  optional thousands commas, decimals, sign, ``$`` or parentheses) or be a missing-value
+  dash. Values pair with years by position; a row whose value count differs from the year
+  count, or that holds another kind of value (such as the cells of a nested table), gives
+  no facts (``mismatched_rows`` counts them).
 * **Unit.** The scale word of "in thousands", "in millions" or "in billions" in the table
   text, else null. ``amount`` is not multiplied by it.
 
@@ -36,6 +39,7 @@ from ledgerlift.operators.lookup import checked_broadcast
 YEAR_CELL = r"^(19|20)[0-9]{2}$"
 LETTER = r"(?U)\p{L}"
 CURRENCY_ONLY = r"^[$€£¥]$"
+AMOUNT_OR_DASH = r"^(\(?[-−]?[$€£¥]?\s*[0-9][0-9,]*(\.[0-9]+)?\s*\)?|[-–—]+)$"
 SCALE = r"(?i)\bin\s+(thousands|millions|billions)\b"
 NATIVE_CALL_TYPE = "native"
 MAX_LOOKUP_ROWS = 100_000
@@ -107,7 +111,10 @@ def table_rows_to_facts(rows: Column) -> Column:
     years = F.filter(header["cells"], lambda c: c.rlike(YEAR_CELL))
     body = F.slice(rows, header["i"] + 2, F.greatest(F.size(rows) - header["i"] - 1, F.lit(0)))
     items = F.filter(F.transform(body, lambda r: _row_facts(years, r)), lambda r: r["is_item"])
-    matched = F.filter(items, lambda r: F.size(r["values"]) == F.size(years))
+    matched = F.filter(
+        items,
+        lambda r: (F.size(r["values"]) == F.size(years)) & F.forall(r["values"], lambda v: v.rlike(AMOUNT_OR_DASH)),
+    )
     facts = F.flatten(
         F.transform(
             matched,

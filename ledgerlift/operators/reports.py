@@ -293,3 +293,42 @@ staged AS (
 SELECT call_id, filing_id, query, call_type FROM calls c
 WHERE NOT EXISTS (SELECT 1 FROM staged s WHERE s.filing_id = c.filing_id)
 """
+
+
+AGREE = "agree"
+DIFFER = "differ"
+NATIVE_ONLY = "native_only"
+MODEL_ONLY = "model_only"
+
+
+def native_model_agreement(native: DataFrame, model: DataFrame) -> DataFrame:
+    """Compare facts read from the filings' own tables with a model's facts, per line item.
+
+    Both inputs have filing_id, query, year, item and amount. Each side is first reduced to
+    one amount per (filing_id, query, year, item): its greatest amount, with the number of
+    rows behind it. status is ``agree`` when both sides have the key and equal amounts,
+    ``differ`` when both have it otherwise (including a null amount on one side),
+    ``native_only`` or ``model_only`` when one side lacks it. The join is keyed per filing,
+    so a company with many filings spreads over many tasks.
+    """
+    key = ["filing_id", "query", "year", "item"]
+
+    def reduce(df: DataFrame, side: str) -> DataFrame:
+        return df.groupBy(*key).agg(
+            F.max("amount").alias(f"{side}_amount"), F.count(F.lit(1)).alias(f"{side}_rows")
+        )
+
+    joined = reduce(native, "native").join(reduce(model, "model"), key, "full_outer")
+    both = F.col("native_rows").isNotNull() & F.col("model_rows").isNotNull()
+    status = (
+        F.when(both & F.col("native_amount").eqNullSafe(F.col("model_amount")) & F.col("native_amount").isNotNull(), F.lit(AGREE))
+        .when(both, F.lit(DIFFER))
+        .when(F.col("native_rows").isNotNull(), F.lit(NATIVE_ONLY))
+        .otherwise(F.lit(MODEL_ONLY))
+    )
+    return joined.select(
+        *key, "native_amount", "model_amount",
+        F.coalesce(F.col("native_rows"), F.lit(0)).alias("native_rows"),
+        F.coalesce(F.col("model_rows"), F.lit(0)).alias("model_rows"),
+        status.alias("status"),
+    )

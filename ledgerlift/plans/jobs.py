@@ -227,6 +227,14 @@ def native_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.write_parquet_and_read_back(spark, facts, work_dir(spark, "native_extraction"))
 
 
+def native_model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Native table facts against the enhanced run's refined facts, per filing, query and item."""
+    native = table_facts(spark, base_dir)
+    _, run = _enhanced(spark, base_dir)
+    refined = run.facts.where(F.col("call_type") == "refinement_call")
+    return R.native_model_agreement(native, refined)
+
+
 # --- extraction requests -------------------------------------------------------------
 
 def _passages(spark: SparkSession, base_dir: str) -> DataFrame:

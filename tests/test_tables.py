@@ -20,6 +20,7 @@ STYLED = """<html><head><style>p {}</style></head><body>
 <tr><td>Total <b>assets</b></td><td></td><td>5,000</td><td></td><td>4,500</td></tr>
 <tr><td>Goodwill</td><td></td><td>&#8212;</td><td></td><td>7</td></tr>
 <tr><td>Short row</td><td>9</td></tr>
+<tr><td><table><tr><td>Segment A</td><td>12</td></tr></table></td></tr>
 </table>
 <script>var t = '<table><tr><td>1</td></tr></table>';</script>
 <p>a < b and 3 > 2<br>end</p>
@@ -42,7 +43,7 @@ Capital expenditures               $   (319)    $   (386)
 def test_markup_reader_routes_and_counts():
     styled = read_markup(STYLED)
     assert styled["error"] is None and styled["is_styled"] is True
-    assert [t["table_index"] for t in styled["tables"]] == [1, 2]
+    assert [t["table_index"] for t in styled["tables"]] == [1, 2, 3]  # the nested table has its own index
     assert styled["tables"][0]["rows"] is None  # too few rows for a numeric table
     rows = styled["tables"][1]["rows"]
     assert rows[2][0] == "Cash & equivalents" and rows[3][0] == "Total assets"
@@ -109,7 +110,8 @@ def test_native_facts(spark):
 
 def test_mismatched_rows_are_counted_not_guessed(spark):
     quality = N.table_fact_quality(_docs(spark), _keywords(spark)).where(F.col("statement") == "Balance Sheet").first()
-    assert quality.fact_rows == 6 and quality.mismatched_rows == 1
+    # short row, the row holding the nested table, and the nested table's own row
+    assert quality.fact_rows == 6 and quality.mismatched_rows == 3
 
 
 def test_unreadable_documents_fail_cleaning(spark):
