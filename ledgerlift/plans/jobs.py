@@ -227,6 +227,13 @@ def native_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.write_parquet_and_read_back(spark, facts, work_dir(spark, "native_extraction"))
 
 
+def table_fact_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per harvested table with a statement: facts read and rows the native rules could not pair."""
+    from ledgerlift.operators import native as N
+
+    return N.table_fact_quality(_docs(spark, base_dir, complete_only=True), _t(spark, base_dir, "statement_keywords"))
+
+
 def native_model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Native table facts against the enhanced run's refined facts, per filing, query and item."""
     native = table_facts(spark, base_dir)
