@@ -105,6 +105,37 @@ def ingest_filings(submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return filings, quarantine
 
 
+RAW = "raw"
+QUARANTINE = "quarantine"
+
+
+def ingest_outcomes(submissions: DataFrame) -> DataFrame:
+    """Every submission file once, with its ``zone`` (raw or quarantine) and ``reason``.
+
+    One pass over the file bytes serves both outputs of an ingest: writing this frame
+    partitioned by zone stores the raw zone and the quarantine together, so the archive is
+    read and decoded once. Quarantined rows carry no content.
+    """
+    path = F.col("path")
+    valid, text = decoded_content(F.col("content"))
+    checked = submission_files(submissions).select(
+        "path",
+        *P.catalog_columns(path),
+        P.folder_is_complete(P.path_folder(path)).alias("_complete"),
+        valid.alias("_valid"),
+        text.alias("content"),
+    )
+    ok = F.col("_complete") & F.col("_valid")
+    return checked.select(
+        "path", "filing_id", "ticker", "form_type", "cik", "year", "filer_number",
+        F.when(ok, F.col("content")).alias("content"),
+        F.when(ok, F.lit(RAW)).otherwise(F.lit(QUARANTINE)).alias("zone"),
+        F.when(~F.col("_complete"), F.lit("folder has fewer than three parts"))
+        .when(~F.col("_valid"), F.lit("content is not valid UTF-8"))
+        .alias("reason"),
+    )
+
+
 def company_directory(company_tickers: DataFrame) -> DataFrame:
     """One directory row per entry with the registrant number zero-padded to ten digits."""
     cik = F.col("cik_str").cast("string")

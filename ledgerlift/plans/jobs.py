@@ -54,17 +54,18 @@ def filing_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 def filing_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decode and validate staged filings into a raw zone partitioned by form and year.
 
-    Also writes the quarantine (path, reason) and the catalog CSV beside the raw zone.
-    Returns the raw zone as read back with its declared schema.
+    The raw zone (``zone=raw``) and the quarantine (``zone=quarantine``: path and reason)
+    are written by one job over the file bytes; the catalog CSV, which needs paths only,
+    is written beside them. Returns the raw zone as read back with its declared schema.
     """
     out = work_dir(spark, "filing_ingest")
     submissions = _t(spark, base_dir, "submissions")
-    filings, quarantine = CAT.ingest_filings(submissions)
-    sinks.write_parquet(quarantine, f"{out}/quarantine")
+    outcomes = CAT.ingest_outcomes(submissions)
     sinks.write_csv(CAT.filing_catalog(submissions), f"{out}/catalog")
-    schema = filings.schema
-    sinks.write_parquet(filings, f"{out}/raw", RAW_ZONE_PARTITIONS)
-    return sinks.read_parquet(spark, f"{out}/raw", schema)
+    schema = outcomes.schema
+    sinks.write_parquet(outcomes, f"{out}/zones", ["zone", *RAW_ZONE_PARTITIONS])
+    raw_columns = ["path", "filing_id", "ticker", "form_type", "cik", "year", "filer_number", "content"]
+    return sinks.read_parquet(spark, f"{out}/zones/zone={CAT.RAW}", schema).select(*raw_columns)
 
 
 def incremental_filing_ingest(spark: SparkSession, base_dir: str, batch_size: int = 64) -> DataFrame:
