@@ -192,3 +192,25 @@ STAGED_FILING_IDS_SQL = """
 SELECT DISTINCT s[-4] || '/' || s[-3] || '/' || s[-2] AS filing_id
 FROM (SELECT string_split(path, '/') AS s FROM submissions WHERE ends_with(path, '/full-submission.txt'))
 """
+
+SCAN_FILINGS_SQL = """
+WITH f AS (
+  SELECT path, TRY(decode(content)) AS text, string_split(path, '/') AS s
+  FROM submissions WHERE ends_with(path, '/full-submission.txt')
+)
+SELECT path, s[-4] || '/' || s[-3] || '/' || s[-2] AS filing_id, text IS NOT NULL AS valid,
+       regexp_replace(text, '\\r\\n?', chr(10), 'g') AS content
+FROM f
+"""
+
+FILING_INGEST_SQL = """
+WITH f AS (
+  SELECT path, TRY(decode(content)) AS text, string_split(path, '/') AS s
+  FROM submissions WHERE ends_with(path, '/full-submission.txt')
+),
+g AS (SELECT *, string_split(s[-2], '-') AS parts FROM f)
+SELECT path, s[-4] || '/' || s[-3] || '/' || s[-2] AS filing_id, s[-4] AS ticker, s[-3] AS form_type,
+       parts[1] AS cik, parts[2] AS year, parts[3] AS filer_number,
+       regexp_replace(text, '\\r\\n?', chr(10), 'g') AS content
+FROM g WHERE len(parts) >= 3 AND text IS NOT NULL
+"""
