@@ -247,15 +247,17 @@ def restatement_check(facts: DataFrame) -> DataFrame:
     )
 
 
-def newest_facts(facts: DataFrame, century_pivot: int = 70) -> DataFrame:
+def newest_facts(facts: DataFrame, century_pivot: int = 70, carry: tuple[str, ...] = ()) -> DataFrame:
     """One fact per (ticker, statement, item, year) from the newest filing.
 
     The newest filing has the highest four-digit year of its folder, then the highest
     filing_id; within it the greatest amount (nulls last), then the greatest value. The
     winner is the maximum of one ordering struct, a hash aggregate that merges partial
     winners, so the result does not depend on the order in which filings arrive.
+    ``carry`` names columns that are functions of the key (such as a storage bucket);
+    they join the grouping keys, so input already partitioned by them is not shuffled again.
     """
-    key = ["ticker", "statement", "item", "year"]
+    key = [*carry, "ticker", "statement", "item", "year"]
     folder = F.element_at(F.split("filing_id", "/"), -1)
     order = F.struct(
         F.coalesce(P.year4(P.folder_part(folder, 2)), F.lit(-1)).alias("y4"),

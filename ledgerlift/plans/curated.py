@@ -1,21 +1,34 @@
 """A curated fact table keyed by company, statement, item and year; the newest filing wins.
 
-Each merge writes a new version folder ``version=<n>`` holding the whole table, computed
-from the previous version and the new facts; readers take the highest version. The merge
-is a hash aggregate keyed on the fact key, so its result does not depend on the order or
-batching of the merged filings, and merging the same facts again changes nothing. A
-merge that stops half-way leaves an incomplete folder without the ``_SUCCESS`` marker;
-readers skip it and the next merge starts again from the last complete version.
+The table is stored as Parquet partitioned by ``bucket``, a hash of the fact key modulo a
+fixed number of buckets. A merge touches only the buckets its incoming keys hash to:
+
+1. the incoming facts and the stored rows of the touched buckets are reduced to the
+   newest fact per key (a hash aggregate, so the result does not depend on the order or
+   batching of the merged filings, and merging the same facts again changes nothing);
+2. the result is written to a staging folder below the table (``_staging/<id>``, which
+   readers of the table skip), because a job cannot overwrite the files it reads;
+3. the staged rows replace the touched bucket partitions with a dynamic partition
+   overwrite; untouched buckets are not rewritten.
+
+A merge that stops before step 3 leaves the table as it was; one that stops during step 3
+may have replaced some touched buckets and not others, and running the same merge again
+completes it, because the newest fact per key is the same however often it is merged.
+The cost of a merge grows with the buckets it touches, not with the whole table, and keys
+spread evenly over buckets however many facts one company has.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlift.operators.reports import newest_facts
 
+KEY = ["ticker", "statement", "item", "year"]
 CURATED_SCHEMA = T.StructType([
     T.StructField("ticker", T.StringType()),
     T.StructField("statement", T.StringType()),
@@ -26,40 +39,56 @@ CURATED_SCHEMA = T.StructType([
     T.StructField("unit", T.StringType()),
     T.StructField("amount", T.DecimalType(38, 6)),
 ])
+STORED_SCHEMA = T.StructType(CURATED_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
 
 
 class CuratedFacts:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
-    def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            return []
-        found = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*KEY), F.lit(self.buckets)).cast("int")
+
+    def _stored(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(STORED_SCHEMA).parquet(self.root)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return self.spark.createDataFrame([], STORED_SCHEMA)
+            raise
 
     def read(self) -> DataFrame:
-        versions = self._versions()
-        if not versions:
-            return self.spark.createDataFrame([], CURATED_SCHEMA)
-        return self.spark.read.schema(CURATED_SCHEMA).parquet(f"{self.root}/version={versions[-1]}")
+        return self._stored().select(*[f.name for f in CURATED_SCHEMA.fields])
+
+    def upsert(self, facts: DataFrame) -> list[int]:
+        """Merge facts (ticker, statement, item, year, filing_id, value, unit, amount).
 
-    def upsert(self, facts: DataFrame) -> int:
-        """Merge facts (ticker, statement, item, year, filing_id, value, unit, amount)."""
-        versions = self._versions()
-        incoming = facts.select(*[F.col(f.name).cast(f.dataType) for f in CURATED_SCHEMA.fields])
-        merged = newest_facts(self.read().unionByName(incoming))
-        nxt = (versions[-1] + 1) if versions else 1
-        merged.select(*[f.name for f in CURATED_SCHEMA.fields]).write.mode("overwrite").parquet(
-            f"{self.root}/version={nxt}"
+        Returns the buckets the merge replaced. Collecting them brings at most
+        ``buckets`` integers to the driver.
+        """
+        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        # The incoming facts are stored once, so finding the touched buckets and merging
+        # read that copy instead of computing the facts twice.
+        facts.select(*[F.col(f.name).cast(f.dataType) for f in CURATED_SCHEMA.fields]).withColumn(
+            "bucket", self._bucket()
+        ).write.mode("overwrite").parquet(f"{staging}/incoming")
+        incoming = self.spark.read.schema(STORED_SCHEMA).parquet(f"{staging}/incoming")
+        touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
+        if not touched:
+            return []
+        current = self._stored().where(F.col("bucket").isin(touched))
+        # One shuffle by bucket serves both the newest-fact aggregate (the bucket is part of
+        # its key) and the write, which then adds one file per touched bucket.
+        clustered = current.unionByName(incoming).repartition(len(touched), "bucket")
+        merged = newest_facts(clustered, carry=("bucket",)).select(*[f.name for f in STORED_SCHEMA.fields])
+        merged.write.mode("overwrite").parquet(f"{staging}/merged")
+        (
+            self.spark.read.schema(STORED_SCHEMA).parquet(f"{staging}/merged")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(self.root)
         )
-        return nxt
+        return touched

@@ -501,7 +501,8 @@ def facts_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Curated newest facts after merging the basic run in two batches and re-merging one."""
     from ledgerlift.plans.curated import CuratedFacts
 
-    facts, _ = _basic(spark, base_dir)
+    basic, _ = _basic(spark, base_dir)
+    facts = sinks.write_parquet_and_read_back(spark, basic, work_dir(spark, "basic_facts"))
     table = CuratedFacts(spark, work_dir(spark, "curated_facts"))
     year4 = P.year4(P.folder_part(F.element_at(F.split("filing_id", "/"), -1), 2))
     newer = facts.where(year4 >= 2000)
