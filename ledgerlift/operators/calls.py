@@ -238,3 +238,9 @@ SELECT c.model, count(*) AS calls, count(*) FILTER (WHERE c.error IS NOT NULL) A
 FROM ({DISTINCT_CALLS_SQL}) c LEFT JOIN ({LOGPROB_STATS_SQL}) s USING (call_id)
 GROUP BY c.model
 """
+
+CALL_LOG_APPEND_SQL = f"""
+SELECT r.run_id, l.call_id, l.file_name AS filing_id, l.call_type, l."timestamp", l.response_length,
+       l.call_time_seconds, l.model, l.avg_probability, l.confidence_level
+FROM ({CALL_LOG_SQL}) l CROSS JOIN (VALUES ('r1'), ('r2')) AS r(run_id)
+"""
