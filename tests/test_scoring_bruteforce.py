@@ -12,6 +12,7 @@ import os
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from answer_rules import nested, records, repair
 from ledgerlift.plans import jobs
@@ -44,7 +45,9 @@ def _level(p):
     return "HIGH" if p > 0.8 else "MEDIUM" if p > 0.5 else "LOW"
 
 
-def test_score_facts_per_call_matches_plain_reading(spark, sf_mid):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_score_facts_per_call_matches_plain_reading(spark, data_dir, scale):
+    sf_mid = os.path.join(data_dir, scale)
     rows = pq.read_table(os.path.join(sf_mid, "responses.parquet")).to_pylist()
     expected = defaultdict(int)
     for r in _current_calls(rows):
