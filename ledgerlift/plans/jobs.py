@@ -61,7 +61,7 @@ def filing_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     out = work_dir(spark, "filing_ingest")
     submissions = _t(spark, base_dir, "submissions")
     outcomes = CAT.ingest_outcomes(submissions)
-    sinks.write_csv(CAT.filing_catalog(submissions), f"{out}/catalog")
+    sinks.write_catalog(CAT.filing_catalog(submissions), f"{out}/catalog")
     schema = outcomes.schema
     sinks.write_parquet(outcomes, f"{out}/zones", ["zone", *RAW_ZONE_PARTITIONS])
     raw_columns = ["path", "filing_id", "ticker", "form_type", "cik", "year", "filer_number", "content"]
@@ -118,7 +118,7 @@ def canonical_filings(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     out = work_dir(spark, "canonical_filings")
     schema = zone.schema
-    sinks.write_parquet(zone, out, RAW_ZONE_PARTITIONS)
+    sinks.write_raw_filings(zone, out)
     return sinks.read_parquet(spark, out, schema).select(
         "file_name", "filing_id", "ticker", "form_type", "year", "filer_number"
     )
@@ -190,13 +190,17 @@ def clean_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def assemble_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of all readable filings, written one row per filing and read back."""
     passages = TB.assemble_passages(TB.clean_documents(_docs(spark, base_dir)))
-    return sinks.write_parquet_and_read_back(spark, passages, work_dir(spark, "passages"))
+    out = work_dir(spark, "passages")
+    sinks.write_passages(passages, out)
+    return sinks.read_parquet(spark, out, passages.schema)
 
 
 def filing_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages and cleaning outcomes; failures keep their error text in the stored table."""
     cleaned = TB.filing_cleaning(_docs(spark, base_dir, complete_only=True))
-    back = sinks.write_parquet_and_read_back(spark, cleaned, work_dir(spark, "filing_cleaning"))
+    out = work_dir(spark, "filing_cleaning")
+    sinks.write_passages(cleaned, out)
+    back = sinks.read_parquet(spark, out, cleaned.schema)
     return back.select("path", "filing_id", "status", "is_styled", "table_count", "passage")
 
 
@@ -329,7 +333,7 @@ def call_log_append(spark: SparkSession, base_dir: str) -> DataFrame:
         "call_time_seconds", "model", "avg_probability", "confidence_level",
     )
     for run_id in ("r1", "r2", "r1"):
-        sinks.append_call_log(log, history, run_id)
+        sinks.write_call_log(log, history, run_id)
     schema = log.withColumn("run_id", F.lit("")).schema
     return sinks.read_parquet(spark, history, schema).select("run_id", *log.columns)
 
@@ -405,7 +409,7 @@ def basic_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
     facts, skipped = _basic(spark, base_dir)
     out = work_dir(spark, "basic_extraction")
     stored = sinks.write_parquet_and_read_back(spark, facts, f"{out}/facts")
-    sinks.write_csv(stored, f"{out}/csv", partition_by=["ticker"])
+    sinks.write_facts(stored, f"{out}/csv", by=["ticker"])
     sinks.write_csv(skipped, f"{out}/skipped")
     return stored
 
@@ -421,11 +425,11 @@ def enhanced_extraction(spark: SparkSession, base_dir: str, threshold: float = D
     validity, run = _enhanced(spark, base_dir, threshold)
     out = work_dir(spark, "enhanced_extraction")
     facts = sinks.write_parquet_and_read_back(spark, run.facts, f"{out}/facts")
-    sinks.write_csv(facts, f"{out}/csv", partition_by=["call_type"])
+    sinks.write_facts(facts, f"{out}/csv", by=["call_type"])
     status, stats = runs.enhanced_reports(validity, _responses(spark, base_dir), runs.EnhancedRun(facts, run.current, run.metrics), threshold)
-    sinks.write_csv(status, f"{out}/filing_status")
-    sinks.write_csv(stats, f"{out}/filing_statistics")
-    sinks.append_call_log(C.call_log(_responses(spark, base_dir)), f"{out}/call_log_history", run_id)
+    sinks.write_statistics(status, f"{out}/filing_status")
+    sinks.write_statistics(stats, f"{out}/filing_statistics")
+    sinks.write_call_log(C.call_log(_responses(spark, base_dir)), f"{out}/call_log_history", run_id)
     return facts
 
 

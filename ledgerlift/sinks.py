@@ -112,3 +112,38 @@ def append_call_log(call_log: DataFrame, path: str, run_id: str) -> bool:
     except Exception as exc:  # the history is an audit aid; losing one write must not stop a run
         log.warning("call log history write for run %s failed: %s", run_id, exc)
         return False
+
+
+# --- the outputs of a run, each with its fixed format and layout ---------------------
+
+def write_catalog(catalog: DataFrame, path: str) -> None:
+    """The filing catalog as CSV with a header row."""
+    write_csv(catalog, path)
+
+
+def write_raw_filings(filings: DataFrame, path: str) -> None:
+    """Decoded filings as Parquet partitioned by form and two-digit year (read back with a schema)."""
+    write_parquet(filings, path, ["form_type", "year"])
+
+
+def write_passages(passages: DataFrame, path: str) -> None:
+    """One passage row per filing, as Parquet, so extraction can restart from it."""
+    write_parquet(passages, path)
+
+
+def write_call_log(call_log: DataFrame, path: str, run_id: str) -> bool:
+    """Add a run's call log to the history; see ``append_call_log``."""
+    return append_call_log(call_log, path, run_id)
+
+
+def write_facts(facts: DataFrame, path: str, by: list[str] | None = None) -> None:
+    """Facts as CSV with a header; ``by`` splits the export (per pass, per ticker) into folders.
+
+    Reading the folder root gives the combined facts, each folder one part of them.
+    """
+    write_csv(facts, path, partition_by=by)
+
+
+def write_statistics(statistics: DataFrame, path: str) -> None:
+    """Per-filing status or statistics as CSV with a header, written even when empty."""
+    write_csv(statistics, path)
