@@ -55,11 +55,17 @@ def harvested_tables(docs: DataFrame) -> DataFrame:
     return _readable(docs).select("path", "filing_id", F.inline(_kept_tables(F.col("markup"))))
 
 
-def _match_keywords(df: DataFrame, text: Column, keywords: DataFrame, key: list[str]) -> DataFrame:
-    """Attach to each row of ``df`` the statement of its earliest keyword (rows without one go)."""
-    kw = checked_broadcast(
-        keywords.select(normalise_title(F.col("keyword")).alias("_kw"), "statement"), MAX_LOOKUP_ROWS, "statement_keywords"
-    )
+def checked_keywords(keywords: DataFrame) -> DataFrame:
+    """Normalised keywords (``_kw``, statement), broadcast once their count is checked."""
+    normalised = keywords.select(normalise_title(F.col("keyword")).alias("_kw"), "statement")
+    return checked_broadcast(normalised, MAX_LOOKUP_ROWS, "statement_keywords")
+
+
+def _match_keywords(df: DataFrame, text: Column, kw: DataFrame, key: list[str]) -> DataFrame:
+    """Attach to each row of ``df`` the statement of its earliest keyword (rows without one go).
+
+    ``kw`` is ``checked_keywords`` output.
+    """
     hits = df.withColumn("_text", text).join(kw, F.instr(F.col("_text"), F.col("_kw")) > 0).withColumn(
         "_rank", F.struct(F.instr(F.col("_text"), F.col("_kw")).alias("pos"), (-F.length("_kw")).alias("neg_len"))
     )
@@ -69,15 +75,17 @@ def _match_keywords(df: DataFrame, text: Column, keywords: DataFrame, key: list[
     ).select(*key, "_best.*")
 
 
-def query_statements(queries: DataFrame, keywords: DataFrame) -> DataFrame:
+def query_statements(queries: DataFrame, keywords: DataFrame, checked: bool = False) -> DataFrame:
     """query_id, query and the statement its title names; queries naming none are left out."""
-    return _match_keywords(queries.select("query_id", "query"), normalise_title(F.col("query")), keywords, ["query_id"])
+    kw = keywords if checked else checked_keywords(keywords)
+    return _match_keywords(queries.select("query_id", "query"), normalise_title(F.col("query")), kw, ["query_id"])
 
 
-def table_statements(tables: DataFrame, keywords: DataFrame) -> DataFrame:
+def table_statements(tables: DataFrame, keywords: DataFrame, checked: bool = False) -> DataFrame:
     """Harvested tables with the statement their text names; tables naming none are left out."""
+    kw = keywords if checked else checked_keywords(keywords)
     text = F.lower(F.array_join(F.flatten(F.col("rows")), " "))
-    return _match_keywords(tables, text, keywords, ["path", "table_index"])
+    return _match_keywords(tables, text, kw, ["path", "table_index"])
 
 
 def _with_lone_parens_attached(values: Column) -> Column:
@@ -143,13 +151,17 @@ def table_facts(docs: DataFrame, keywords: DataFrame, queries: DataFrame) -> Dat
     ``docs`` is ``tables.markup_documents`` output. Columns: filing_id, path, query_id,
     query, statement, table_index, year, item, value, unit, amount.
     """
-    tables = table_statements(harvested_tables(docs), keywords)
+    kw = checked_keywords(keywords)
+    tables = table_statements(harvested_tables(docs), kw, checked=True)
     parsed = tables.select(
         "path", "filing_id", "table_index", "statement",
         table_unit(F.col("rows")).alias("unit"),
         F.inline(table_rows_to_facts(F.col("rows"))["facts"]),
     )
-    asked = checked_broadcast(query_statements(queries, keywords), MAX_LOOKUP_ROWS, "extraction_queries")
+    # At most one statement row per query, so the query count bounds this side.
+    asked = query_statements(queries, kw, checked=True)
+    if queries.count() <= MAX_LOOKUP_ROWS:
+        asked = F.broadcast(asked)
     return parsed.join(asked, "statement").select(
         "filing_id", "path", "query_id", "query", "statement", "table_index", "year", "item", "value", "unit",
         parse_amount(F.col("value")).alias("amount"),
