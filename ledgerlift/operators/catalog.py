@@ -1,6 +1,6 @@
 """Scans of the staged archive: submission files, the filing catalog and the raw zone.
 
-All of these read the file listing; only ``scan_filings`` and ``ingest_filings`` touch
+All of these read the file listing; only ``scan_filings`` and ``ingest_outcomes`` touch
 the file bytes. Catalog work runs on the path column alone, so the scan reads no content.
 """
 
@@ -78,33 +78,6 @@ def staged_filing_ids(submissions: DataFrame) -> DataFrame:
     return staged_filings(submissions).drop("path").dropDuplicates(["filing_id"])
 
 
-def ingest_filings(submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split submission files into decoded filings and quarantined files.
-
-    Returns ``(filings, quarantine)``. Filings carry path, the catalog columns and the
-    decoded content. Quarantine lists path and reason for files whose bytes are not
-    UTF-8 or whose folder has fewer than three parts; other files are ignored.
-    """
-    path = F.col("path")
-    valid, text = decoded_content(F.col("content"))
-    checked = submission_files(submissions).select(
-        "path",
-        P.folder_is_complete(P.path_folder(path)).alias("complete"),
-        valid.alias("valid"),
-        text.alias("content"),
-    )
-    filings = checked.where("complete AND valid").select(
-        "path", *P.catalog_columns(path), "content"
-    )
-    quarantine = checked.where("NOT (complete AND valid)").select(
-        "path",
-        F.when(~F.col("complete"), F.lit("folder has fewer than three parts"))
-        .otherwise(F.lit("content is not valid UTF-8"))
-        .alias("reason"),
-    )
-    return filings, quarantine
-
-
 RAW = "raw"
 QUARANTINE = "quarantine"
 

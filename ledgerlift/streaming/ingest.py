@@ -4,7 +4,8 @@ The staged listing grows while files keep arriving. Each batch ingests pending f
 order of ``modification_time`` and leaves three things under the zone folder:
 
 * ``plan/batch_id=N``: the paths the batch takes, written first;
-* ``raw/batch_id=N/form_type=.../year=...`` and ``quarantine/batch_id=N``: its output;
+* ``zones/batch_id=N/zone=raw/form_type=.../year=...`` and ``zones/batch_id=N/zone=quarantine``:
+  its output, written by one pass over the batch's bytes;
 * ``done/batch_id=N``: the paths it finished, written last (the commit).
 
 Every write replaces only its own batch's partitions, so repeating a batch is harmless.
@@ -27,9 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlift import sinks
-from ledgerlift.operators.catalog import ingest_filings, submission_files
+from ledgerlift.operators.catalog import QUARANTINE, RAW, ingest_outcomes, submission_files
 
-RAW_PARTITIONS = ["batch_id", "form_type", "year"]
+ZONE_PARTITIONS = ["batch_id", "zone", "form_type", "year"]
 PLAN_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("modification_time", T.TimestampType()),
@@ -37,12 +38,11 @@ PLAN_SCHEMA = T.StructType([
 ])
 DONE_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("batch_id", T.LongType())])
 RAW_COLUMNS = ["path", "filing_id", "ticker", "form_type", "cik", "year", "filer_number", "content"]
-RAW_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in RAW_COLUMNS] + [T.StructField("batch_id", T.LongType())]
+ZONES_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in RAW_COLUMNS]
+    + [T.StructField(c, T.StringType()) for c in ("reason", "zone")]
+    + [T.StructField("batch_id", T.LongType())]
 )
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()), T.StructField("reason", T.StringType()), T.StructField("batch_id", T.LongType())
-])
 
 
 @dataclass
@@ -72,10 +72,11 @@ class IncrementalIngest:
 
     def raw_zone(self) -> DataFrame:
         """The raw zone: one row per ingested valid submission file."""
-        return self._read("raw", RAW_SCHEMA).select(*RAW_COLUMNS)
+        return self._read("zones", ZONES_SCHEMA).where(F.col("zone") == RAW).select(*RAW_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self._read("quarantine", QUARANTINE_SCHEMA)
+        """Quarantined submission files: path, reason and the batch that met them."""
+        return self._read("zones", ZONES_SCHEMA).where(F.col("zone") == QUARANTINE).select("path", "reason", "batch_id")
 
     def _open_batch(self) -> int | None:
         """The lowest planned batch that has no commit, if any."""
@@ -100,11 +101,8 @@ class IncrementalIngest:
     def _process(self, submissions: DataFrame, batch_id: int) -> None:
         plan = self.plans().where(F.col("batch_id") == batch_id).select("path")
         batch = submissions.join(plan, "path", "left_semi")
-        filings, quarantine = ingest_filings(batch)
-        sinks.replace_partitions(filings.withColumn("batch_id", F.lit(batch_id).cast("long")), self._path("raw"), RAW_PARTITIONS)
-        sinks.replace_partitions(
-            quarantine.withColumn("batch_id", F.lit(batch_id).cast("long")), self._path("quarantine"), ["batch_id"]
-        )
+        outcomes = ingest_outcomes(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        sinks.replace_partitions(outcomes, self._path("zones"), ZONE_PARTITIONS)
         sinks.replace_partitions(plan.withColumn("batch_id", F.lit(batch_id).cast("long")), self._path("done"), ["batch_id"])
 
     def run(self, submissions: DataFrame, max_batches: int | None = None) -> int:
