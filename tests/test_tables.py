@@ -118,3 +118,24 @@ def test_unreadable_documents_fail_cleaning(spark):
     out = {r.path.split("/")[-2]: r for r in TB.filing_cleaning(_docs(spark)).collect()}
     assert out["0000000003-20-000003"].status == "failed_cleaning"
     assert out["0000000004-20-000004"].status == "ok" and out["0000000004-20-000004"].passage == ""
+
+
+def test_styled_route_decisions():
+    cases = {
+        "<html><STYLE>td {}</STYLE><table><tr><td>1</td></tr></table></html>": True,
+        '<link REL="Alternate StyleSheet" href="a.css"><table></table>': True,
+        '<p style="">x</p>': True,
+        "<p>style=\"color:red\" written as text</p>": False,
+        "<!-- <p style='x'> --><table><tr><td>1</td></tr></table>": False,
+        "<script>var s = '<p style=\"x\">';</script>": False,
+        '<link rel="icon" href="a.ico">': False,
+    }
+    for doc, styled in cases.items():
+        assert read_markup(doc)["is_styled"] is styled, doc
+
+
+def test_tables_inside_scripts_and_nested_tables():
+    doc = ("<table><tr><td>a</td></tr><tr><td><table><tr><td>9</td></tr></table></td></tr></table>"
+           "<script>document.write('<table><tr><td>1</td></tr></table>')</script>")
+    tables = read_markup(doc)["tables"]
+    assert [(t["table_index"], t["tr_count"], t["has_digit"]) for t in tables] == [(1, 3, True), (2, 1, True)]
