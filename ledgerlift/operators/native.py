@@ -31,7 +31,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.amounts import parse_amount
-from ledgerlift.functions.markup import MIN_NUMERIC_ROWS
 from ledgerlift.functions.text import strip
 from ledgerlift.operators.tables import _kept_tables, _readable
 from ledgerlift.operators.lookup import checked_broadcast
@@ -201,6 +200,6 @@ def table_fact_quality(docs: DataFrame, keywords: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "MIN_NUMERIC_ROWS", "NATIVE_CALL_TYPE", "harvested_tables", "query_statements", "table_statements",
+    "NATIVE_CALL_TYPE", "harvested_tables", "query_statements", "table_statements",
     "table_rows_to_facts", "table_unit", "table_facts", "table_fact_quality",
 ]

@@ -10,6 +10,7 @@ from ledgerlift.operators import calls as C
 T0 = datetime(2026, 1, 5, 12, 0, 0)
 T1 = datetime(2026, 1, 5, 13, 0, 0)
 
+# Model calls made up for these tests: a redelivery, a failure and its retry, odd log-probabilities.
 ROWS = [
     # call_id, filing_id, query, call_type, text, logprobs, seconds, model, error, called_at
     (1, "F/10-K/1-20-1", "Q", "initial_call", "{}", [math.log(0.9)] * 4, 1.0, "m1", None, T0),

@@ -8,6 +8,7 @@ from ledgerlift.plans.curated import CuratedFacts
 
 SCHEMA = "ticker string, statement string, item string, year string, filing_id string, value string, unit string, amount decimal(38,6)"
 
+# Facts made up for these tests.
 OLD = [
     ("AAA", "Balance Sheet", "Cash", "2019", "AAA/10-K/1-20-1", "10", "k", Decimal(10)),
     ("AAA", "Balance Sheet", "Cash", "2018", "AAA/10-K/1-20-1", "9", "k", Decimal(9)),

@@ -48,6 +48,7 @@ def test_retry_policy_counts_attempts_and_keeps_last_error():
 
 
 def _passages(spark):
+    # Passages and filing ids made up for these tests.
     rows = [
         ("file:/s/A/10-K/1-20-1/full-submission.txt", "A/10-K/1-20-1", 2, "Table 1\n| a |\n| --- |"),
         ("file:/s/sec-edgar-filings/A/10-K/1-20-1/full-submission.txt", "A/10-K/1-20-1", 2, "Table 1\n| a |\n| --- |"),

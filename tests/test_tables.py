@@ -10,6 +10,7 @@ from ledgerlift.functions.markup import read_markup
 from ledgerlift.operators import native as N
 from ledgerlift.operators import tables as TB
 
+# Filing documents below are made up for these tests, including the malformed parts.
 STYLED = """<html><head><style>p {}</style></head><body>
 <p style="x">Consolidated Balance Sheets</p>
 <table><tr><td>Exhibit</td><td>Page</td></tr><tr><td>Index</td><td>4</td></tr></table>
