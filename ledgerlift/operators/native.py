@@ -200,6 +200,6 @@ def table_fact_quality(docs: DataFrame, keywords: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "NATIVE_CALL_TYPE", "harvested_tables", "query_statements", "table_statements",
+    "NATIVE_CALL_TYPE", "checked_keywords", "harvested_tables", "query_statements", "table_statements", "native_facts",
     "table_rows_to_facts", "table_unit", "table_facts", "table_fact_quality",
 ]

@@ -17,10 +17,12 @@ from pyspark.sql import types as T
 log = logging.getLogger(__name__)
 
 NULL_TOKEN = "\\N"
+# Empty strings keep Spark's defaults: written as a quoted "" and read back as "", while a
+# null is written as the null token; a bare empty field would read back as null. A text
+# value equal to the null token itself reads back as null.
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": NULL_TOKEN,
-    "emptyValue": "",
     "escape": '"',
     "quoteAll": "false",
     "ignoreLeadingWhiteSpace": "false",
