@@ -38,3 +38,25 @@ def test_facts_do_not_depend_on_partitioning(spark, sf_mid):
         return sorted((tuple(r[:-2]) + (tuple(sorted((r.extras or {}).items())), r.error) for r in out), key=repr)
 
     assert facts(1) == facts(7)
+
+
+cell_text = st.text(alphabet=st.characters(codec="utf-8", exclude_categories=("Cc", "Cs", "Zl", "Zp")), max_size=10)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.lists(cell_text, min_size=1, max_size=5), min_size=6, max_size=9))
+def test_rendered_styled_table_harvests_to_its_cells(rows):
+    from html import escape
+
+    from ledgerlift.functions.markup import read_markup
+
+    # A digit somewhere keeps the table numeric; cells are stripped and inner white space
+    # runs stay as the reader joins a cell's stripped text nodes with one space.
+    rows = [[" ".join(c.split()) for c in row] for row in rows]
+    rows[0][0] = rows[0][0] + "1"
+    html = '<div style="x"><table>' + "".join(
+        "<tr>" + "".join(f"<td>{escape(c)}</td>" for c in row) + "</tr>" for row in rows
+    ) + "</table></div>"
+    table = read_markup(html)["tables"][0]
+    assert table["tr_count"] == len(rows)
+    assert table["rows"] == rows
