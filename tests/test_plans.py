@@ -42,3 +42,16 @@ def test_logprob_scan_leaves_answer_text_unread(spark, sf_small):
     plan = _plan(jobs.logprob_stats(spark, sf_small))
     schema = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)[0]
     assert "response_text" not in schema and "logprobs" in schema and "call_id" in schema
+
+
+@pytest.mark.parametrize("name", ["latest_filings", "request_selection", "scan_passages", "canonical_filings"])
+def test_top_rows_per_group_are_cut_before_the_shuffle(spark, sf_small, name):
+    if name == "canonical_filings":
+        from ledgerlift.operators import catalog as CAT
+        from ledgerlift.operators import selection as SEL
+        from ledgerlift.sources.tables import read_table
+
+        df = SEL.canonical_filings(CAT.staged_filings(read_table(spark, sf_small, "submissions")))
+    else:
+        df = getattr(jobs, name)(spark, sf_small)
+    assert "WindowGroupLimit" in _plan(df)
