@@ -14,6 +14,7 @@ from ledgerlift.functions import paths as P
 from ledgerlift.functions.confidence import DEFAULT_REVIEW_THRESHOLD, confidence_level, logprob_columns, needs_review
 from ledgerlift.operators.answers import answer_facts
 from ledgerlift.operators.calls import INITIAL, REFINEMENT, current_call_rows
+from ledgerlift.session import ensure_checkpoint_dir
 
 PAIR_KEY = ["filing_id", "query"]
 
@@ -99,10 +100,15 @@ def filing_recency(submissions_files: DataFrame, century_pivot: int = 70) -> Dat
     """filing_id and file_index: rank among the company's filings of the same form, 1 newest.
 
     Order is year (four digits, unknown years last), then filing_id, both descending. A
-    company can own a large share of all filings, so its filings are not ranked in one
-    window: the rank is the number of its filings in newer years (from per-year counts,
-    at most about a hundred rows per company and form, aggregated before the shuffle)
-    plus the rank inside the filing's own year, a window split by year.
+    company can own a large share of all filings, so no task ranks a whole company:
+
+    1. filings are range-partitioned by (ticker, form, year desc, filing_id desc); Spark
+       samples the keys, so a large company spans several consecutive partitions, each
+       holding a contiguous run of its order;
+    2. that partitioning is stored once (``checkpoint``) so partition numbers stay fixed;
+    3. each filing's rank is its row number inside its (company, form, partition) slice
+       plus the number of the company's filings in earlier partitions, taken from
+       per-partition counts (at most one row per company and partition).
     """
     ids = submissions_files.select(
         P.filing_id_of(F.col("path")).alias("filing_id"),
@@ -110,14 +116,26 @@ def filing_recency(submissions_files: DataFrame, century_pivot: int = 70) -> Dat
         P.path_form(F.col("path")).alias("form_type"),
         P.folder_part(P.path_folder(F.col("path")), 2).alias("year"),
     ).dropDuplicates(["filing_id"])
-    keyed = ids.withColumn("_y", F.coalesce(P.year4(F.col("year"), century_pivot), F.lit(-1)))
+    keyed = ids.select(
+        "filing_id", "ticker", "form_type",
+        F.coalesce(P.year4(F.col("year"), century_pivot), F.lit(-1)).alias("_y"),
+    )
     group = ["ticker", "form_type"]
-    per_year = keyed.groupBy(*group, "_y").agg(F.count(F.lit(1)).alias("_n"))
-    newer = Window.partitionBy(*group).orderBy(F.col("_y").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_year.select(*group, "_y", F.coalesce(F.sum("_n").over(newer), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*group, "_y").orderBy(F.col("filing_id").desc())
-    ranked = keyed.withColumn("_r", F.row_number().over(within))
-    return ranked.join(offsets, [*group, "_y"]).select(
+    order = [F.col("ticker").asc(), F.col("form_type").asc(), F.col("_y").desc(), F.col("filing_id").desc()]
+    spark = keyed.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = max(spark.sparkContext.defaultParallelism, 1)
+    sliced = (
+        keyed.repartitionByRange(parts, *order)
+        .withColumn("_p", F.spark_partition_id())
+        .checkpoint()
+    )
+    counts = sliced.groupBy(*group, "_p").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, "_p", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*group, "_p").orderBy(F.col("_y").desc(), F.col("filing_id").desc())
+    ranked = sliced.withColumn("_r", F.row_number().over(within))
+    return ranked.join(offsets, [*group, "_p"]).select(
         "filing_id", (F.col("_offset") + F.col("_r")).cast("int").alias("file_index")
     )
 
