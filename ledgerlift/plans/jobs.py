@@ -396,11 +396,14 @@ def _basic(spark: SparkSession, base_dir: str):
     return runs.basic_run(runs.ingested_filing_ids(validity), _responses(spark, base_dir))
 
 
-def _enhanced(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_REVIEW_THRESHOLD):
+def _enhanced(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_REVIEW_THRESHOLD,
+              with_file_index: bool = False):
     submissions = _t(spark, base_dir, "submissions")
     validity = runs.staged_file_validity(submissions)
     files = CAT.submission_files(submissions).select("path")
-    run = runs.enhanced_run(runs.ingested_filing_ids(validity), files, _responses(spark, base_dir), threshold)
+    run = runs.enhanced_run(
+        runs.ingested_filing_ids(validity), files, _responses(spark, base_dir), threshold, with_file_index
+    )
     return validity, run
 
 
@@ -422,7 +425,7 @@ def enhanced_extraction(spark: SparkSession, base_dir: str, threshold: float = D
     filing yields rows), and the run's call log appended to the history. A rerun
     overwrites its own folder, so a stopped run resumes by running again.
     """
-    validity, run = _enhanced(spark, base_dir, threshold)
+    validity, run = _enhanced(spark, base_dir, threshold, with_file_index=True)
     out = work_dir(spark, "enhanced_extraction")
     facts = sinks.write_parquet_and_read_back(spark, run.facts, f"{out}/facts")
     sinks.write_facts(facts, f"{out}/csv", by=["call_type"])
@@ -519,5 +522,5 @@ def facts_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enhanced_facts(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_REVIEW_THRESHOLD) -> DataFrame:
     """The enhanced run's fact rows without writing any output."""
-    _, run = _enhanced(spark, base_dir, threshold)
+    _, run = _enhanced(spark, base_dir, threshold, with_file_index=True)
     return run.facts

@@ -103,15 +103,23 @@ def enhanced_run(
     files: DataFrame,
     responses: DataFrame,
     threshold: float = DEFAULT_REVIEW_THRESHOLD,
+    with_file_index: bool = True,
 ) -> EnhancedRun:
-    """Scored facts of both passes with provenance; ``files`` are submission file rows."""
+    """Scored facts of both passes with provenance; ``files`` are submission file rows.
+
+    Ranking the filings for ``file_index`` stores a ranked copy of the filing list; callers
+    that never read ``file_index`` (status, statistics, summaries) pass
+    ``with_file_index=False`` and get it as null without that work.
+    """
     kept = responses.join(filing_ids, "filing_id", "left_semi")
     current = scored_current_calls(kept)
     metrics = pair_metrics(current)
     scored = score_facts_per_call(current, threshold)
-    facts = attach_provenance(scored, filing_recency(files), metrics).withColumn(
-        "amount", parse_amount(F.col("value"))
-    )
+    if with_file_index:
+        recency = filing_recency(files)
+    else:
+        recency = files.sparkSession.createDataFrame([], "filing_id string, file_index int")
+    facts = attach_provenance(scored, recency, metrics).withColumn("amount", parse_amount(F.col("value")))
     return EnhancedRun(facts=facts.select(*ENHANCED_COLUMNS), current=current, metrics=metrics)
 
 
