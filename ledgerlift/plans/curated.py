@@ -62,19 +62,22 @@ class CuratedFacts:
     def read(self) -> DataFrame:
         return self._stored().select(*[f.name for f in CURATED_SCHEMA.fields])
 
-    def upsert(self, facts: DataFrame) -> list[int]:
+    def upsert(self, facts: DataFrame, stored: bool = False) -> list[int]:
         """Merge facts (ticker, statement, item, year, filing_id, value, unit, amount).
 
         Returns the buckets the merge replaced. Collecting them brings at most
-        ``buckets`` integers to the driver.
+        ``buckets`` integers to the driver. Facts computed by a longer job are stored once
+        first, so finding the touched buckets and merging read that copy instead of
+        computing the facts twice; pass ``stored=True`` when ``facts`` already reads a
+        stored table.
         """
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        # The incoming facts are stored once, so finding the touched buckets and merging
-        # read that copy instead of computing the facts twice.
-        facts.select(*[F.col(f.name).cast(f.dataType) for f in CURATED_SCHEMA.fields]).withColumn(
+        incoming = facts.select(*[F.col(f.name).cast(f.dataType) for f in CURATED_SCHEMA.fields]).withColumn(
             "bucket", self._bucket()
-        ).write.mode("overwrite").parquet(f"{staging}/incoming")
-        incoming = self.spark.read.schema(STORED_SCHEMA).parquet(f"{staging}/incoming")
+        )
+        if not stored:
+            incoming.write.mode("overwrite").parquet(f"{staging}/incoming")
+            incoming = self.spark.read.schema(STORED_SCHEMA).parquet(f"{staging}/incoming")
         touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
         if not touched:
             return []

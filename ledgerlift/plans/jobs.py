@@ -514,9 +514,9 @@ def facts_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     year4 = P.year4(P.folder_part(F.element_at(F.split("filing_id", "/"), -1), 2))
     newer = facts.where(year4 >= 2000)
     older = facts.where(~(year4 >= 2000) | year4.isNull())
-    table.upsert(newer)
-    table.upsert(older)
-    table.upsert(newer)
+    table.upsert(newer, stored=True)
+    table.upsert(older, stored=True)
+    table.upsert(newer, stored=True)
     return table.read()
 
 
