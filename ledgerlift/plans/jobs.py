@@ -42,6 +42,7 @@ def company_directory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scan_filings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every full submission file of the staged listing, decoded as UTF-8 with line ends normalised."""
     return CAT.scan_filings(_t(spark, base_dir, "submissions"))
 
 
@@ -89,6 +90,7 @@ def _staged(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def select_filings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged filings matched by the stored requests, by upper-cased ticker or numeric CIK and form."""
     return SEL.select_filings(_t(spark, base_dir, "filing_requests"), CAT.staged_filing_ids(_t(spark, base_dir, "submissions")))
 
 
@@ -104,6 +106,7 @@ def request_selection(spark: SparkSession, base_dir: str, k: int = 1, century_pi
 
 
 def unresolved_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests that select no staged filing, with the reason: no form, unknown company or no such form."""
     return SEL.unresolved_requests(_t(spark, base_dir, "filing_requests"), CAT.staged_filing_ids(_t(spark, base_dir, "submissions")))
 
 
@@ -125,28 +128,34 @@ def canonical_filings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_filings(spark: SparkSession, base_dir: str, k: int = 1, century_pivot: int = 70) -> DataFrame:
+    """The newest k canonically named filings per ticker and form, two-digit years ranked with a century pivot."""
     named = SEL.canonical_filings(_staged(spark, base_dir))
     ranked = SEL.newest_per_company(named, k, century_pivot, digits="+")
     return ranked.select("file_name", "filing_id", "ticker", "form_type", "year4", "file_index")
 
 
 def match_filing_names(spark: SparkSession, base_dir: str, ticker: str = "QRVXL", form_type: str = "10-K") -> DataFrame:
+    """Stored cleaned files named for one ticker and form with an integer year, names parsed from the right."""
     return SEL.match_filing_names(_t(spark, base_dir, "cleaned_texts"), ticker, form_type)
 
 
 def scan_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages stored by earlier cleaning runs, newest per file name, with ticker and year from the name."""
     return SEL.scan_passages(_t(spark, base_dir, "cleaned_texts"))
 
 
 def ticker_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ticker and form: filings staged, first and last year, and the years missing in between."""
     return SEL.ticker_coverage(_staged(spark, base_dir))
 
 
 def duplicate_staged_content(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sets of non-empty submission files with byte-identical content, such as one filing staged twice."""
     return CAT.duplicate_staged_content(_t(spark, base_dir, "submissions"))
 
 
 def orphan_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored model answers whose filing id names no staged submission file."""
     submissions = _t(spark, base_dir, "submissions")
     staged = CAT.submission_files(submissions).select(P.filing_id_of(F.col("path")).alias("filing_id"))
     return R.orphan_responses(_t(spark, base_dir, "responses"), staged)
@@ -160,30 +169,37 @@ def _docs(spark: SparkSession, base_dir: str, complete_only: bool = False) -> Da
 
 
 def classify_markup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each readable submission file is styled HTML or plain text, which decides its table route."""
     return TB.classify_markup(_docs(spark, base_dir))
 
 
 def explode_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per table element of each readable file, numbered in document order, with row count and digits."""
     return TB.explode_tables(_docs(spark, base_dir))
 
 
 def filter_numeric_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tables of styled files that hold a digit and more than five rows; indexes keep their gaps."""
     return TB.filter_numeric_tables(_docs(spark, base_dir))
 
 
 def html_table_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and cell texts of the kept tables of styled files, one row per table row that has cells."""
     return TB.html_table_rows(_docs(spark, base_dir))
 
 
 def text_table_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of the tables of plain files split into cells at runs of white space, without blanks and rulers."""
     return TB.text_table_rows(_docs(spark, base_dir))
 
 
 def render_markdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each harvested table with rows rendered as Markdown: header, rule line, body rows."""
     return TB.render_markdown(_docs(spark, base_dir))
 
 
 def clean_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each readable file's indexed Markdown tables, routed by its markup style."""
     return TB.clean_documents(_docs(spark, base_dir))
 
 
@@ -274,37 +290,45 @@ def _responses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strict reading of every stored answer after dropping code-fence lines: valid or not, and its shape."""
     return A.parse_responses(_responses(spark, base_dir)).drop("text")
 
 
 def repair_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged repair of every stored answer: the stage that made it parse, the parsed JSON, or failure."""
     return A.repair_responses(_responses(spark, base_dir)).select("call_id", "stage", "json", "failed")
 
 
 def flatten_strict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact rows of strictly valid nested answers; one item that is not an object rejects the whole answer."""
     out = A.flatten_strict(A.parse_responses(_responses(spark, base_dir)))
     return out.select("call_id", "statement", "year", "item", "value", "unit", "extras", "rejected")
 
 
 def flatten_lenient(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact rows of repaired nested answers, skipping parts that are not objects."""
     out = A.flatten_lenient(A.repair_responses(_responses(spark, base_dir)))
     return out.select("call_id", "statement", "year", "item", "value", "unit", "extras")
 
 
 def responses_to_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts of every repaired answer read by its shape, with an error row for answers of no usable shape."""
     return A.responses_to_facts(_responses(spark, base_dir))
 
 
 def parse_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signed decimal amounts of all extracted fact values, accepting parentheses and minus signs."""
     facts = A.responses_to_facts(_responses(spark, base_dir), keep_errors=False)
     return facts.select("call_id", "statement", "year", "item", "value", parse_amount(F.col("value")).alias("amount"))
 
 
 def approx_distinct_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct line items per statement and year, from mergeable sketches."""
     return R.approx_distinct_items(A.responses_to_facts(_responses(spark, base_dir), keep_errors=False))
 
 
 def response_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stored answer: fact rows and distinct statements, years and items."""
     responses = _responses(spark, base_dir)
     calls = A.distinct_calls(responses).where(F.col("response_text").isNotNull())
     return R.response_profile(calls, A.responses_to_facts(responses))
@@ -313,10 +337,12 @@ def response_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- calls and confidence ------------------------------------------------------------
 
 def logprob_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per successful call: token count and mean, minimum, maximum and geometric-mean probability."""
     return C.logprob_stats(_responses(spark, base_dir))
 
 
 def confidence_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each successful call's probability banded HIGH, MEDIUM, LOW or UNKNOWN."""
     return C.confidence_levels(C.logprob_stats(_responses(spark, base_dir)))
 
 
@@ -339,41 +365,50 @@ def call_log_append(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def current_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current successful call per filing, query and pass, with attempt and failure counts."""
     return C.current_calls(_responses(spark, base_dir))
 
 
 def call_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failed calls per error and model, and how many a later successful call recovered."""
     return C.call_failures(_responses(spark, base_dir))
 
 
 def call_probability_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per filing: successful calls and the mean, minimum and maximum of their probabilities."""
     return C.call_probability_summary(_responses(spark, base_dir))
 
 
 def model_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model: calls, failures, mean seconds, mean probability and unscored successes."""
     return C.model_summary(_responses(spark, base_dir))
 
 
 def approx_call_time_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile call seconds per model and pass."""
     return C.approx_call_time_quantiles(_responses(spark, base_dir))
 
 
 def score_facts_per_call(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_REVIEW_THRESHOLD) -> DataFrame:
+    """Facts of each pass's current call stamped with that call's confidence figures."""
     current = S.scored_current_calls(_responses(spark, base_dir))
     return S.score_facts_per_call(current, threshold).drop("call_time_seconds")
 
 
 def score_facts_final(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_REVIEW_THRESHOLD) -> DataFrame:
+    """Facts of the refinement pass only, with both passes' figures and total model time."""
     return S.score_facts_final(S.scored_current_calls(_responses(spark, base_dir)), threshold)
 
 
 def flag_for_review(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_REVIEW_THRESHOLD) -> DataFrame:
+    """Scored facts flagged for review below a probability threshold; no row is removed."""
     current = S.scored_current_calls(_responses(spark, base_dir))
     flagged = S.flag_for_review(S.score_facts_per_call(current), threshold)
     return flagged.select("filing_id", "query", "call_type", "statement", "year", "item", "model_probability", "needs_review")
 
 
 def attach_provenance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scored facts with ticker, file year, recency rank of the filing and extraction time."""
     current = S.scored_current_calls(_responses(spark, base_dir))
     files = CAT.submission_files(_t(spark, base_dir, "submissions")).select("path")
     out = S.attach_provenance(S.score_facts_per_call(current), S.filing_recency(files), S.pair_metrics(current))
@@ -384,6 +419,7 @@ def attach_provenance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pass_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts on which the two passes of one filing and query disagree, or which only one pass has."""
     current = S.scored_current_calls(_responses(spark, base_dir))
     facts = S.score_facts_per_call(current).withColumn("amount", parse_amount(F.col("value")))
     return R.pass_disagreement(facts)
@@ -455,31 +491,37 @@ def filing_statistics(spark: SparkSession, base_dir: str, threshold: float = DEF
 
 
 def extraction_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run totals: filings attempted and with facts, fact rows overall and per pass, distinct keys."""
     run, status, _ = _reports(spark, base_dir)
     return R.extraction_summary(status, run.facts)
 
 
 def success_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total, successful and failed filings of the run and the success percentage."""
     _, status, _ = _reports(spark, base_dir)
     return R.success_rate(status)
 
 
 def confidence_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run-wide probability figures and the rows and share of each confidence band."""
     _, run = _enhanced(spark, base_dir)
     return R.confidence_distribution(run.facts)
 
 
 def call_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per pass: fact rows, mean probability and high-confidence rows."""
     _, run = _enhanced(spark, base_dir)
     return R.call_comparison(run.facts)
 
 
 def throughput_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean and total extraction seconds of successful filings and fact rows per second."""
     _, _, stats = _reports(spark, base_dir)
     return R.throughput_summary(stats)
 
 
 def union_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts of the basic and enhanced runs stacked by column name, missing columns null."""
     basic, _ = _basic(spark, base_dir)
     _, run = _enhanced(spark, base_dir)
     cols = [
@@ -500,6 +542,7 @@ def split_by_call(spark: SparkSession, base_dir: str, call_type: str = "refineme
 
 
 def restatement_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line items whose amount for one year differs between two filings of the same company."""
     facts, _ = _basic(spark, base_dir)
     return R.restatement_check(facts)
 
