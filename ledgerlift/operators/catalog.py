@@ -187,3 +187,13 @@ SELECT path, s[-4] || '/' || s[-3] || '/' || s[-2] AS filing_id, s[-4] AS ticker
        regexp_replace(text, '\\r\\n?', chr(10), 'g') AS content
 FROM g WHERE len(parts) >= 3 AND text IS NOT NULL
 """
+
+DUPLICATE_STAGED_CONTENT_SQL = """
+WITH f AS (
+  SELECT path, content, string_split(path, '/') AS s
+  FROM submissions WHERE ends_with(path, '/full-submission.txt') AND length > 0
+)
+SELECT list(path ORDER BY path) AS paths, count(*) AS n_files,
+       list(DISTINCT s[-4] || '/' || s[-3] || '/' || s[-2] ORDER BY s[-4] || '/' || s[-3] || '/' || s[-2]) AS filing_ids
+FROM f GROUP BY content HAVING count(*) >= 2
+"""
