@@ -248,6 +248,30 @@ def native_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.write_parquet_and_read_back(spark, facts, work_dir(spark, "native_extraction"))
 
 
+def latest_filing_facts(spark: SparkSession, base_dir: str, form_type: str = "10-K") -> DataFrame:
+    """Line items of each company's newest filing of one form, read natively from its tables.
+
+    The newest filing is the one ranked first among the company's staged filings of that
+    form (four-digit year, then filing id). Columns: ticker, file_year, filing_id, query,
+    statement, year, item, value, amount, unit.
+    """
+    from ledgerlift.operators import native as N
+
+    submissions = _t(spark, base_dir, "submissions")
+    files = CAT.submission_files(submissions).where(P.path_form(F.col("path")) == form_type).select("path")
+    newest = S.filing_recency(files).where(F.col("file_index") == 1).select("filing_id")
+    facts = N.table_facts(
+        _docs(spark, base_dir, complete_only=True),
+        _t(spark, base_dir, "statement_keywords"),
+        _t(spark, base_dir, "extraction_queries"),
+    )
+    return facts.join(newest, "filing_id", "left_semi").select(
+        P.filing_ticker_of(F.col("filing_id")).alias("ticker"),
+        P.filing_file_year_of(F.col("filing_id")).alias("file_year"),
+        "filing_id", "query", "statement", "year", "item", "value", "amount", "unit",
+    )
+
+
 def table_fact_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per harvested table with a statement: facts read and rows the native rules could not pair."""
     from ledgerlift.operators import native as N

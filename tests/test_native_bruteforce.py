@@ -105,3 +105,27 @@ def test_table_facts_match_plain_rules(spark, data_dir, scale):
         for r in jobs.table_facts(spark, sf).collect()
     )
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_latest_filing_facts_come_from_each_companys_newest_10k(spark, data_dir, scale):
+    sf = os.path.join(data_dir, scale)
+    newest = {}
+    for r in pq.read_table(os.path.join(sf, "submissions.parquet"), columns=["path"]).to_pylist():
+        parts = r["path"].split("/")
+        if not r["path"].endswith("/full-submission.txt") or parts[-3] != "10-K":
+            continue
+        folder = parts[-2].split("-")
+        yy = folder[1] if len(folder) > 1 and folder[1].isdigit() and len(folder[1]) < 10 else None
+        year4 = -1 if yy is None else int(yy) + (2000 if int(yy) < 70 else 1900)
+        filing_id = "/".join(parts[-4:-1])
+        ticker = parts[-4]
+        if ticker not in newest or (year4, filing_id) > newest[ticker]:
+            newest[ticker] = (year4, filing_id)
+    chosen = {filing_id for _, filing_id in newest.values()}
+    facts = jobs.latest_filing_facts(spark, sf).collect()
+    native = [r for r in jobs.table_facts(spark, sf).collect() if r.filing_id in chosen]
+    assert sorted((r.filing_id, r.query, r.year, r.item, r.value) for r in facts) == sorted(
+        (r.filing_id, r.query, r.year, r.item, r.value) for r in native
+    )
+    assert {r.filing_id for r in facts} <= chosen
