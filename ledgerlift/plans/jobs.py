@@ -18,15 +18,21 @@ from ledgerlift.functions.confidence import DEFAULT_REVIEW_THRESHOLD
 from ledgerlift.operators import answers as A
 from ledgerlift.operators import calls as C
 from ledgerlift.operators import catalog as CAT
+from ledgerlift.operators import native as N
+from ledgerlift.operators import requests as RQ
 from ledgerlift.operators import reports as R
 from ledgerlift.operators import scoring as S
 from ledgerlift.operators import selection as SEL
 from ledgerlift.operators import tables as TB
+from ledgerlift.operators.lookup import checked_broadcast
 from ledgerlift.plans import runs
+from ledgerlift.plans.curated import CuratedFacts
 from ledgerlift.session import ship_package, work_dir
 from ledgerlift.sources.tables import read_table
+from ledgerlift.streaming.ingest import IncrementalIngest
 
 RAW_ZONE_PARTITIONS = ["form_type", "year"]
+MAX_BROADCAST_PATHS = 1_000_000
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -75,8 +81,6 @@ def incremental_filing_ingest(spark: SparkSession, base_dir: str, batch_size: in
     The restart uses a new ingest object over the same zone, as a new process would, so
     the result shows that progress and plans survive a stop.
     """
-    from ledgerlift.streaming.ingest import IncrementalIngest
-
     zone = work_dir(spark, "incremental_ingest")
     submissions = _t(spark, base_dir, "submissions")
     IncrementalIngest(spark, zone, batch_size).run(submissions, max_batches=2)
@@ -224,8 +228,6 @@ def filing_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def table_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Facts read by fixed rules from the harvested tables of every valid filing, per query."""
-    from ledgerlift.operators import native as N
-
     return N.table_facts(
         _docs(spark, base_dir, complete_only=True),
         _t(spark, base_dir, "statement_keywords"),
@@ -235,8 +237,6 @@ def table_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def native_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Native run over the archive: table facts with provenance, stored once and read back."""
-    from ledgerlift.operators import native as N
-
     submissions = _t(spark, base_dir, "submissions")
     files = CAT.submission_files(submissions).select("path")
     facts = N.native_facts(
@@ -255,17 +255,22 @@ def latest_filing_facts(spark: SparkSession, base_dir: str, form_type: str = "10
     form (four-digit year, then filing id). Columns: ticker, file_year, filing_id, query,
     statement, year, item, value, amount, unit.
     """
-    from ledgerlift.operators import native as N
-
+    ship_package(spark)
     submissions = _t(spark, base_dir, "submissions")
     files = CAT.submission_files(submissions).where(P.path_form(F.col("path")) == form_type).select("path")
     newest = S.filing_recency(files).where(F.col("file_index") == 1).select("filing_id")
+    # Only the newest filings are parsed: their paths (one per company and layout, a size
+    # that is counted before broadcasting) select the documents ahead of the Python stage.
+    newest_paths = files.select("path", P.filing_id_of(F.col("path")).alias("filing_id")).join(
+        newest, "filing_id", "left_semi"
+    ).select("path")
+    wanted = submissions.join(checked_broadcast(newest_paths, MAX_BROADCAST_PATHS, "newest filings"), "path", "left_semi")
     facts = N.table_facts(
-        _docs(spark, base_dir, complete_only=True),
+        TB.markup_documents(wanted, complete_folders_only=True),
         _t(spark, base_dir, "statement_keywords"),
         _t(spark, base_dir, "extraction_queries"),
     )
-    return facts.join(newest, "filing_id", "left_semi").select(
+    return facts.select(
         P.filing_ticker_of(F.col("filing_id")).alias("ticker"),
         P.filing_file_year_of(F.col("filing_id")).alias("file_year"),
         "filing_id", "query", "statement", "year", "item", "value", "amount", "unit",
@@ -274,8 +279,6 @@ def latest_filing_facts(spark: SparkSession, base_dir: str, form_type: str = "10
 
 def table_fact_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per harvested table with a statement: facts read and rows the native rules could not pair."""
-    from ledgerlift.operators import native as N
-
     return N.table_fact_quality(_docs(spark, base_dir, complete_only=True), _t(spark, base_dir, "statement_keywords"))
 
 
@@ -295,15 +298,11 @@ def _passages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def initial_requests(spark: SparkSession, base_dir: str, shape: str = "flat") -> DataFrame:
     """First-pass requests: every passage with tables times every stored query title."""
-    from ledgerlift.operators import requests as RQ
-
     return RQ.initial_requests(_passages(spark, base_dir), _t(spark, base_dir, "extraction_queries"), shape)
 
 
 def refinement_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Second-pass requests from the stored first answers and the filings' passages."""
-    from ledgerlift.operators import requests as RQ
-
     return RQ.refinement_requests(_passages(spark, base_dir), _t(spark, base_dir, "responses"))
 
 
@@ -573,8 +572,6 @@ def restatement_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def facts_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Curated newest facts after merging the basic run in two batches and re-merging one."""
-    from ledgerlift.plans.curated import CuratedFacts
-
     basic, _ = _basic(spark, base_dir)
     facts = sinks.write_parquet_and_read_back(spark, basic, work_dir(spark, "basic_facts"))
     table = CuratedFacts(spark, work_dir(spark, "curated_facts"))
