@@ -20,10 +20,19 @@ PAIR_KEY = ["filing_id", "query"]
 
 
 def scored_current_calls(responses: DataFrame) -> DataFrame:
-    """Current calls with their figures: key, call_id, text, seconds and log-prob stats."""
-    return current_call_rows(responses).select(
+    """Current calls with their figures: key, call_id, text, seconds and log-prob stats.
+
+    The log-probability figures are computed per row before the current call is chosen,
+    so the shuffle behind that choice carries five numbers per call instead of the
+    per-token array, which can be larger than the answer itself.
+    """
+    scored = responses.select(
+        "filing_id", "query", "call_type", "call_id", "called_at", "error", "response_text",
+        "call_time_seconds", *logprob_columns(F.col("logprobs")),
+    )
+    return current_call_rows(scored).select(
         "filing_id", "query", "call_type", "call_id", "response_text", "call_time_seconds",
-        *logprob_columns(F.col("logprobs")),
+        "token_count", "avg_logprob", "min_logprob", "max_logprob", "avg_probability",
     )
 
 

@@ -55,3 +55,15 @@ def test_top_rows_per_group_are_cut_before_the_shuffle(spark, sf_small, name):
     else:
         df = getattr(jobs, name)(spark, sf_small)
     assert "WindowGroupLimit" in _plan(df)
+
+
+def test_current_call_shuffle_carries_no_token_arrays(spark, sf_small):
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        jobs.score_facts_per_call(spark, sf_small).explain("formatted")
+    text = out.getvalue()
+    exchange_inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", text)
+    assert exchange_inputs and all("logprobs" not in cols for cols in exchange_inputs)
