@@ -24,10 +24,22 @@ def succeeded() -> F.Column:
     return F.col("error").isNull() & F.col("response_text").isNotNull()
 
 
+def scored_calls(responses: DataFrame, *columns: str) -> DataFrame:
+    """One row per call_id with the given columns and its log-probability figures.
+
+    The figures are computed on every stored row before copies are dropped: redelivered
+    rows of a call are identical, so the result is the same, and the shuffle behind the
+    de-duplication carries five numbers per call instead of the per-token array.
+    """
+    return responses.select(*dict.fromkeys(["call_id", *columns]), *logprob_columns(F.col("logprobs"))).dropDuplicates(
+        ["call_id"]
+    )
+
+
 def logprob_stats(responses: DataFrame) -> DataFrame:
     """Per successful (null error) call: token_count and log-probability figures."""
-    calls = distinct_calls(responses).where(F.col("error").isNull())
-    return calls.select("call_id", *logprob_columns(F.col("logprobs")))
+    calls = scored_calls(responses.where(F.col("error").isNull()))
+    return calls.select("call_id", "token_count", "avg_logprob", "min_logprob", "max_logprob", "avg_probability")
 
 
 def confidence_levels(stats: DataFrame) -> DataFrame:
@@ -37,7 +49,10 @@ def confidence_levels(stats: DataFrame) -> DataFrame:
 
 def call_log(responses: DataFrame) -> DataFrame:
     """One audit row per successful call, with text, length, timing and confidence."""
-    calls = distinct_calls(responses).where(F.col("error").isNull())
+    calls = scored_calls(
+        responses.where(F.col("error").isNull()),
+        "called_at", "filing_id", "query", "call_type", "response_text", "call_time_seconds", "model",
+    )
     return calls.select(
         "call_id",
         F.col("called_at").alias("timestamp"),
@@ -49,7 +64,7 @@ def call_log(responses: DataFrame) -> DataFrame:
         "call_time_seconds",
         "model",
         F.lit(0.0).alias("temperature"),
-        *logprob_columns(F.col("logprobs")),
+        "token_count", "avg_logprob", "min_logprob", "max_logprob", "avg_probability",
     ).select(
         "call_id", "timestamp", "file_name", "query", "call_type", "response_text", "response_length",
         "call_time_seconds", "model", "temperature",
@@ -120,9 +135,7 @@ def call_failures(responses: DataFrame) -> DataFrame:
 
 def call_probability_summary(responses: DataFrame) -> DataFrame:
     """Per filing: successful calls and the mean, min and max of their probability."""
-    stats = distinct_calls(responses).where(F.col("error").isNull()).select(
-        "filing_id", *logprob_columns(F.col("logprobs"))
-    )
+    stats = scored_calls(responses.where(F.col("error").isNull()), "filing_id")
     return stats.groupBy("filing_id").agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.avg("avg_probability").alias("mean_probability"),
@@ -133,9 +146,7 @@ def call_probability_summary(responses: DataFrame) -> DataFrame:
 
 def model_summary(responses: DataFrame) -> DataFrame:
     """Per model: calls, failures, mean seconds, mean probability and unscored successes."""
-    calls = distinct_calls(responses).select(
-        "model", "error", "call_time_seconds", *logprob_columns(F.col("logprobs"))
-    )
+    calls = scored_calls(responses, "model", "error", "call_time_seconds")
     ok = F.col("error").isNull()
     return calls.groupBy("model").agg(
         F.count(F.lit(1)).alias("calls"),
