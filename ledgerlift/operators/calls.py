@@ -92,14 +92,25 @@ def current_call_rows(responses: DataFrame) -> DataFrame:
     )
 
 
+def call_outcomes(responses: DataFrame) -> DataFrame:
+    """One row per call_id: key, time, model, error and whether it succeeded.
+
+    The success flag is taken per stored row before copies are dropped, so the answer
+    text, needed only for that test, never travels through the shuffle.
+    """
+    return responses.select(
+        "call_id", *CALL_KEY, "called_at", "model", "error", succeeded().alias("ok")
+    ).dropDuplicates(["call_id"])
+
+
 def current_calls(responses: DataFrame) -> DataFrame:
     """Per logical call with a success: the current call and attempt counts.
 
     A hash aggregate picks the latest success as the maximum of a (called_at, call_id,
     model) struct, so groups are reduced before the shuffle.
     """
-    calls = distinct_calls(responses)
-    latest = F.max(F.when(succeeded(), F.struct("called_at", "call_id", "model")))
+    calls = call_outcomes(responses)
+    latest = F.max(F.when(F.col("ok"), F.struct("called_at", "call_id", "model")))
     return (
         calls.groupBy(*CALL_KEY)
         .agg(
@@ -121,10 +132,8 @@ def current_calls(responses: DataFrame) -> DataFrame:
 
 def call_failures(responses: DataFrame) -> DataFrame:
     """Failed calls per (error, model) and how many a later successful call recovered."""
-    calls = distinct_calls(responses)
-    last_success = (
-        calls.where(succeeded()).groupBy(*CALL_KEY).agg(F.max("called_at").alias("_last_ok"))
-    )
+    calls = call_outcomes(responses)
+    last_success = calls.where(F.col("ok")).groupBy(*CALL_KEY).agg(F.max("called_at").alias("_last_ok"))
     failed = calls.where(F.col("error").isNotNull())
     joined = failed.join(last_success, CALL_KEY, "left")
     return joined.groupBy("error", "model").agg(
