@@ -8,10 +8,18 @@ Spark shuffles both sides instead of shipping an unbounded table to every execut
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def checked_broadcast(df: DataFrame, max_rows: int, name: str = "lookup") -> DataFrame:
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    rows = df.count()
+    if rows <= max_rows:
+        return F.broadcast(df)
+    log.info("%s holds %d rows, above the broadcast bound of %d; joining by shuffle", name, rows, max_rows)
+    return df
