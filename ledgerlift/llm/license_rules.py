@@ -8,6 +8,7 @@ no lower priority is suppressed; base phrases always stay.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -107,6 +108,11 @@ NOTICES: list[tuple[str, str, str, int, float]] = [
     ("proprietary", "reproduction", "(no part of this|unauthori[sz]ed) [^ ]+ ?(may be reproduced|reproduction)( or distribution)?( is)?( strictly)?( prohibited)?", 3, 0.6),
     ("non-commercial", "commercial use", "(for )?(non commercial use only|not for commercial use|no commercial use)", 3, 0.6),
 ]
+# Every match of a rule holds one of these, or "cc" and "by" as neighbours.
+CUES = (
+    "license", "licence", "rights reserved", "public domain", "public", "creative", "permission", "provided", "redistribution",
+    "commercial", "confidential", "unauthori", "no part of this", "gplv", "gnu", "cc0", "wtfpl", "0bsd", "zero", "openrail", "cecill", "affero", "mulan",
+)
 
 
 @dataclass(frozen=True)
@@ -134,11 +140,13 @@ def numbered(pattern: str) -> str:
     return rf"(?<= )\d+#(?:{spaced.replace('( )?', '(?: [0-9]+#)?').replace(' ', ' [0-9]+#').replace('[0-9]+#[0-9]+#', '[0-9]+#')})(?= )"
 
 
-def detections(text: Column) -> Column:
-    """All matches in a text as structs, sorted by place, the longest first."""
-    words = F.trim(F.regexp_replace(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), NOT_WORD, " "))
-    plain = F.concat(F.lit(" "), words, F.lit(" "))
-    counted = F.concat(F.lit(" "), F.array_join(F.transform(F.split(words, " "), lambda w, i: F.concat(i.cast("string"), F.lit("#"), w)), " "), F.lit(" "))
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a value that is computed a single time, however often it occurs in it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def detections(words: Column) -> Column:
+    """All matches in a text's words as structs, sorted by place, the longest first."""
     families: dict[str, list[Rule]] = {}
     for rule in signature_rules():
         families.setdefault(rule.gate, []).append(rule)
@@ -163,11 +171,23 @@ def detections(text: Column) -> Column:
             ),
         )
 
-    tried = F.filter(F.array(*(family(g, r) for g, r in families.items())), lambda f: F.exists(f["gates"], lambda g: F.contains(plain, g)))
-    found = F.transform(F.array(counted), lambda marked: F.flatten(F.transform(
-        F.flatten(F.transform(tried, lambda f: f["rules"])), lambda rule: matches(marked, rule)
-    )))
-    return F.array_sort(F.flatten(found))
+    def try_rules(plain: Column) -> Column:
+        tried = F.filter(F.array(*(family(g, r) for g, r in families.items())), lambda f: F.exists(f["gates"], lambda g: F.contains(plain, g)))
+        counted = F.array_join(F.transform(F.split(F.trim(plain), " "), lambda w, i: F.concat(i.cast("string"), F.lit("#"), w)), " ")
+        return once(F.concat(F.lit(" "), counted, F.lit(" ")), lambda marked: F.flatten(F.transform(
+            F.flatten(F.transform(tried, lambda f: f["rules"])), lambda rule: matches(marked, rule)
+        )))
+
+    lowered = F.translate(words, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.array_sort(once(F.concat(F.lit(" "), lowered, F.lit(" ")), try_rules))
+
+
+def has_cue(lowered: Column) -> Column:
+    """Whether a text in lower case holds a cue, as every match of any rule does."""
+    found = F.contains(lowered, F.lit("cc")) & lowered.rlike("cc[^a-z0-9]+by")
+    for cue in CUES:
+        found = found | F.contains(lowered, F.lit(cue))
+    return found
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -180,10 +200,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     words = F.trim(F.regexp_replace(text, NOT_WORD, " "))
-    cue = "(?i)licen[sc]e|copyright|rights reserved|public domain|spdx|creative|permi|provided|redistribution|commercial|confidential|unauthori|unencumbered|gpl|mpl|epl|apache|cc0|" \
-          "cc[^a-z0-9]+by|wtfpl|0bsd|zero.clause|openrail|cecill|mulan|eupl|osl|ofl"
     none = "array<struct<first:bigint,minus_last:bigint,minus_priority:int,label:string,certainty:double,base:boolean>>"
-    found = F.when(text.rlike(cue), detections(text)).otherwise(F.array().cast(none))
+    found = F.when(has_cue(F.lower("text")), detections(F.col("words"))).otherwise(F.array().cast(none))
     start = F.struct(F.array().cast(none).alias("kept"), F.lit(-1).cast("long").alias("end"), F.lit(0).alias("priority"))
     # In order of place, a match lies within an earlier one exactly if none of those ends later.
     resolved = F.aggregate(
@@ -198,7 +216,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         lambda acc: acc["kept"],
     )
     return (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), words.alias("words"), found.alias("found"))
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), words.alias("words"))
+        .select("doc_id", "words", found.alias("found"))
         .select(
             "doc_id", F.when(F.col("words") == "", 0).otherwise(F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit(""))) + 1)
             .cast("long").alias("n_words"), F.when(F.size("found") > 0, resolved).otherwise(F.col("found")).alias("kept"),

@@ -104,6 +104,16 @@ def sign(docs: DataFrame, how: Similarity) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, SIGNED)
 
 
+def possibly_in(docs: DataFrame, chosen: DataFrame, how: str, slots: int = 1 << 20) -> DataFrame:
+    """The documents whose id may (``left_semi``) or cannot (``left_anti``) be in ``chosen``, by hash slot.
+
+    At most ``slots`` numbers go to every task, so texts that an exact join would drop need not be
+    shuffled for it.
+    """
+    taken = chosen.select(F.pmod(F.xxhash64("doc_id"), F.lit(slots)).alias("slot")).distinct()
+    return docs.join(F.broadcast(taken), F.pmod(F.xxhash64(docs["doc_id"].cast("long")), F.lit(slots)) == taken["slot"], how)
+
+
 def groups_of(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the index of the first one it is linked with through sets similar enough."""
     count = len(sets)
@@ -162,7 +172,7 @@ def verified_links(docs: DataFrame, members: DataFrame, how: Similarity) -> Data
         )
         .groupBy("doc_id", "set_key").agg(F.collect_list(F.struct("pack", "cluster")).alias("packs"))
     )
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(placed, "doc_id")
+    texts = possibly_in(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), members, "left_semi").join(placed, "doc_id")
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
@@ -228,5 +238,8 @@ def near_copies(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
     """One document of each group of near copies, with all its columns."""
-    copies = stored(near_copies(docs, how).filter("not kept").select(F.col("doc_id").alias("copy_id")).distinct(), "copies")
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    copies = stored(near_copies(docs, how).filter("not kept").select("doc_id").distinct(), "copies")
+    unsure = possibly_in(docs, copies, "left_semi")
+    return possibly_in(docs, copies, "left_anti").unionByName(
+        unsure.join(copies.withColumnRenamed("doc_id", "copy_id"), unsure["doc_id"] == F.col("copy_id"), "left_anti")
+    )
