@@ -219,7 +219,7 @@ def learn_weights(cells: np.ndarray, times: np.ndarray, n_types: int, rounds: in
     return weights
 
 
-def language_model_scores(docs: DataFrame, learn_from: Column, chunk_tokens: int = 2_000_000) -> DataFrame:
+def language_model_scores(docs: DataFrame, learn_from: Column, chunk_tokens: int = 1_000_000) -> DataFrame:
     """Log10 probability of every document (columns ``doc_id``, ``text``) under a model of the corpus.
 
     The model learns from the rows that ``learn_from`` admits. Tokens are words without regard to A-Z
