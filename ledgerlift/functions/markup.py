@@ -176,8 +176,20 @@ class _DocumentReader(HTMLParser):
             elif name in NON_TEXT_CONTAINERS:
                 self.hidden -= 1
 
+    def _end_implied(self, tag: str) -> None:
+        """Close the open cell before a new cell of the same table, and the open row before a new row."""
+        ended = CELL_TAGS if tag in CELL_TAGS else ("tr",)
+        for name, _ in reversed(self.stack):
+            if name == "table" or tag in CELL_TAGS and name == "tr":
+                return
+            if name in ended:
+                self._pop_to(name)
+                return
+
     def handle_starttag(self, tag: str, attrs) -> None:
         self._flush()
+        if tag == "tr" or tag in CELL_TAGS:
+            self._end_implied(tag)
         self._open(tag, attrs)
         if tag in VOID_ELEMENTS:
             self._pop_to(tag)

@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 from ledgerlift.functions.amounts import parse_amount
 from ledgerlift.functions.text import strip
 from ledgerlift.operators.tables import _kept_tables, _readable
-from ledgerlift.operators.lookup import checked_broadcast
 
 YEAR_CELL = r"^(19|20)[0-9]{2}$"
 LETTER = r"(?U)\p{L}"
@@ -41,7 +40,6 @@ CURRENCY_ONLY = r"^[$€£¥]$"
 AMOUNT_OR_DASH = r"^(\(?[-−]?[$€£¥]?\s*[0-9][0-9,]*(\.[0-9]+)?\s*\)?|[-–—]+)$"
 SCALE = r"(?i)\bin\s+(thousands|millions|billions)\b"
 NATIVE_CALL_TYPE = "native"
-MAX_LOOKUP_ROWS = 100_000
 
 
 def normalise_title(text: Column) -> Column:
@@ -54,16 +52,15 @@ def harvested_tables(docs: DataFrame) -> DataFrame:
     return _readable(docs).select("path", "filing_id", F.inline(_kept_tables(F.col("markup"))))
 
 
-def checked_keywords(keywords: DataFrame) -> DataFrame:
-    """Normalised keywords (``_kw``, statement), broadcast once their count is checked."""
-    normalised = keywords.select(normalise_title(F.col("keyword")).alias("_kw"), "statement")
-    return checked_broadcast(normalised, MAX_LOOKUP_ROWS, "statement_keywords")
+def normalised_keywords(keywords: DataFrame) -> DataFrame:
+    """Normalised keywords (``_kw``, statement)."""
+    return keywords.select(normalise_title(F.col("keyword")).alias("_kw"), "statement")
 
 
 def _match_keywords(df: DataFrame, text: Column, kw: DataFrame, key: list[str]) -> DataFrame:
     """Attach to each row of ``df`` the statement of its earliest keyword (rows without one go).
 
-    ``kw`` is ``checked_keywords`` output.
+    ``kw`` is ``normalised_keywords`` output.
     """
     hits = df.withColumn("_text", text).join(kw, F.instr(F.col("_text"), F.col("_kw")) > 0).withColumn(
         "_rank", F.struct(F.instr(F.col("_text"), F.col("_kw")).alias("pos"), (-F.length("_kw")).alias("neg_len"))
@@ -76,13 +73,13 @@ def _match_keywords(df: DataFrame, text: Column, kw: DataFrame, key: list[str])
 
 def query_statements(queries: DataFrame, keywords: DataFrame, checked: bool = False) -> DataFrame:
     """query_id, query and the statement its title names; queries naming none are left out."""
-    kw = keywords if checked else checked_keywords(keywords)
+    kw = keywords if checked else normalised_keywords(keywords)
     return _match_keywords(queries.select("query_id", "query"), normalise_title(F.col("query")), kw, ["query_id"])
 
 
 def table_statements(tables: DataFrame, keywords: DataFrame, checked: bool = False) -> DataFrame:
     """Harvested tables with the statement their text names; tables naming none are left out."""
-    kw = keywords if checked else checked_keywords(keywords)
+    kw = keywords if checked else normalised_keywords(keywords)
     text = F.lower(F.array_join(F.flatten(F.col("rows")), " "))
     return _match_keywords(tables, text, kw, ["path", "table_index"])
 
@@ -150,17 +147,14 @@ def table_facts(docs: DataFrame, keywords: DataFrame, queries: DataFrame) -> Dat
     ``docs`` is ``tables.markup_documents`` output. Columns: filing_id, path, query_id,
     query, statement, table_index, year, item, value, unit, amount.
     """
-    kw = checked_keywords(keywords)
+    kw = normalised_keywords(keywords)
     tables = table_statements(harvested_tables(docs), kw, checked=True)
     parsed = tables.select(
         "path", "filing_id", "table_index", "statement",
         table_unit(F.col("rows")).alias("unit"),
         F.inline(table_rows_to_facts(F.col("rows"))["facts"]),
     )
-    # At most one statement row per query, so the query count bounds this side.
     asked = query_statements(queries, kw, checked=True)
-    if queries.count() <= MAX_LOOKUP_ROWS:
-        asked = F.broadcast(asked)
     return parsed.join(asked, "statement").select(
         "filing_id", "path", "query_id", "query", "statement", "table_index", "year", "item", "value", "unit",
         parse_amount(F.col("value")).alias("amount"),
@@ -200,6 +194,6 @@ def table_fact_quality(docs: DataFrame, keywords: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "NATIVE_CALL_TYPE", "checked_keywords", "harvested_tables", "query_statements", "table_statements", "native_facts",
+    "NATIVE_CALL_TYPE", "normalised_keywords", "harvested_tables", "query_statements", "table_statements", "native_facts",
     "table_rows_to_facts", "table_unit", "table_facts", "table_fact_quality",
 ]

@@ -24,7 +24,6 @@ from ledgerlift.operators import reports as R
 from ledgerlift.operators import scoring as S
 from ledgerlift.operators import selection as SEL
 from ledgerlift.operators import tables as TB
-from ledgerlift.operators.lookup import checked_broadcast
 from ledgerlift.plans import runs
 from ledgerlift.plans.curated import CuratedFacts
 from ledgerlift.session import ship_package, work_dir
@@ -32,7 +31,6 @@ from ledgerlift.sources.tables import read_table
 from ledgerlift.streaming.ingest import IncrementalIngest
 
 RAW_ZONE_PARTITIONS = ["form_type", "year"]
-MAX_BROADCAST_PATHS = 1_000_000
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -251,20 +249,24 @@ def native_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
 def latest_filing_facts(spark: SparkSession, base_dir: str, form_type: str = "10-K") -> DataFrame:
     """Line items of each company's newest filing of one form, read natively from its tables.
 
-    The newest filing is the one ranked first among the company's staged filings of that
-    form (four-digit year, then filing id). Columns: ticker, file_year, filing_id, query,
+    The newest filing is the one ranked first among the company's filings of that form that
+    lie in a complete folder and can be read (four-digit year, then filing id). Columns: ticker, file_year, filing_id, query,
     statement, year, item, value, amount, unit.
     """
     ship_package(spark)
     submissions = _t(spark, base_dir, "submissions")
-    files = CAT.submission_files(submissions).where(P.path_form(F.col("path")) == form_type).select("path")
+    files = CAT.submission_files(submissions).where(
+        (P.path_form(F.col("path")) == form_type)
+        & P.folder_is_complete(P.path_folder(F.col("path")))
+        & CAT.decoded_content(F.col("content"))[0]
+        & (F.length("content") > 0)
+    ).select("path")
     newest = S.filing_recency(files).where(F.col("file_index") == 1).select("filing_id")
-    # Only the newest filings are parsed: their paths (one per company and layout, a size
-    # that is counted before broadcasting) select the documents ahead of the Python stage.
+    # Only the newest filings are parsed: their paths select the documents ahead of the Python stage.
     newest_paths = files.select("path", P.filing_id_of(F.col("path")).alias("filing_id")).join(
         newest, "filing_id", "left_semi"
     ).select("path")
-    wanted = submissions.join(checked_broadcast(newest_paths, MAX_BROADCAST_PATHS, "newest filings"), "path", "left_semi")
+    wanted = submissions.join(newest_paths, "path", "left_semi")
     facts = N.table_facts(
         TB.markup_documents(wanted, complete_folders_only=True),
         _t(spark, base_dir, "statement_keywords"),
@@ -556,12 +558,16 @@ def union_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def split_by_call(spark: SparkSession, base_dir: str, call_type: str = "refinement_call") -> DataFrame:
-    """Facts of one pass of the enhanced run, exported as CSV with a header and read back."""
+    """Export each pass of the enhanced run as CSV with a header; returns one pass, read back."""
     _, run = _enhanced(spark, base_dir)
-    part = run.facts.where(F.col("call_type") == call_type).select(
+    facts = sinks.write_parquet_and_read_back(spark, run.facts.select(
         "filing_id", "query", "call_type", "statement", "year", "item", "value", "model_probability"
-    )
-    return sinks.write_csv_and_read_back(spark, part, work_dir(spark, f"facts_{call_type}"))
+    ), work_dir(spark, "facts_by_call"))
+    written = {
+        name: sinks.write_csv_and_read_back(spark, facts.where(F.col("call_type") == name), work_dir(spark, f"facts_{name}"))
+        for name in ("initial_call", "refinement_call")
+    }
+    return written[call_type]
 
 
 def restatement_check(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -111,9 +111,9 @@ def enhanced_run(
     that never read ``file_index`` (status, statistics, summaries) pass
     ``with_file_index=False`` and get it as null without that work.
     """
-    kept = responses.join(filing_ids, "filing_id", "left_semi")
-    current = scored_current_calls(kept)
-    metrics = pair_metrics(current)
+    # Times count the calls of all filings, also of those whose cleaning failed later.
+    metrics = pair_metrics(scored_current_calls(responses))
+    current = scored_current_calls(responses.join(filing_ids, "filing_id", "left_semi"))
     scored = score_facts_per_call(current, threshold)
     if with_file_index:
         recency = filing_recency(files)

@@ -107,15 +107,22 @@ def test_table_facts_match_plain_rules(spark, data_dir, scale):
     assert got == expected
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def readable(content: bytes) -> bool:
+    try:
+        return bool(content.decode("utf-8"))
+    except UnicodeDecodeError:
+        return False
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_latest_filing_facts_come_from_each_companys_newest_10k(spark, data_dir, scale):
     sf = os.path.join(data_dir, scale)
     newest = {}
-    for r in pq.read_table(os.path.join(sf, "submissions.parquet"), columns=["path"]).to_pylist():
+    for r in pq.read_table(os.path.join(sf, "submissions.parquet"), columns=["path", "content"]).to_pylist():
         parts = r["path"].split("/")
-        if not r["path"].endswith("/full-submission.txt") or parts[-3] != "10-K":
-            continue
         folder = parts[-2].split("-")
+        if not r["path"].endswith("/full-submission.txt") or parts[-3] != "10-K" or len(folder) < 3 or not readable(r["content"]):
+            continue
         yy = folder[1] if len(folder) > 1 and folder[1].isdigit() and len(folder[1]) < 10 else None
         year4 = -1 if yy is None else int(yy) + (2000 if int(yy) < 70 else 1900)
         filing_id = "/".join(parts[-4:-1])
@@ -128,4 +135,4 @@ def test_latest_filing_facts_come_from_each_companys_newest_10k(spark, data_dir,
     assert sorted((r.filing_id, r.query, r.year, r.item, r.value) for r in facts) == sorted(
         (r.filing_id, r.query, r.year, r.item, r.value) for r in native
     )
-    assert {r.filing_id for r in facts} <= chosen
+    assert {r.filing_id for r in facts} == chosen

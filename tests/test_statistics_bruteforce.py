@@ -27,7 +27,7 @@ def test_filing_statistics_match_plain_aggregates(spark, data_dir, scale):
     rows = pq.read_table(os.path.join(sf, "responses.parquet")).to_pylist()
     current = {}
     for r in rows:
-        if r["error"] is None and r["response_text"] is not None and valid.get(r["filing_id"]):
+        if r["error"] is None and r["response_text"] is not None:
             key = (r["filing_id"], r["query"], r["call_type"])
             if key not in current or (r["called_at"], r["call_id"]) > (current[key]["called_at"], current[key]["call_id"]):
                 current[key] = r
@@ -36,6 +36,8 @@ def test_filing_statistics_match_plain_aggregates(spark, data_dir, scale):
     for (filing_id, _, call_type), r in current.items():
         if r["call_time_seconds"] is not None:
             seconds[filing_id] = (seconds[filing_id] or 0.0) + r["call_time_seconds"]
+        if not valid.get(filing_id):
+            continue
         _, value = repair(r["response_text"])
         rows_ = nested(value, strict=False)[0] if isinstance(value, dict) else records(value) if isinstance(value, list) else []
         p = _probability(r["logprobs"])

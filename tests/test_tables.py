@@ -140,3 +140,12 @@ def test_tables_inside_scripts_and_nested_tables():
            "<script>document.write('<table><tr><td>1</td></tr></table>')</script>")
     tables = read_markup(doc)["tables"]
     assert [(t["table_index"], t["tr_count"], t["has_digit"]) for t in tables] == [(1, 3, True), (2, 1, True)]
+
+
+def test_cells_and_rows_without_end_tags_do_not_nest():
+    """Made-up page in which the author left out the end tags that HTML lets them leave out."""
+    rows = "".join(f"<tr><td>Item {k}<td><b>{k}" for k in range(1000))
+    page = f"<p style='x'><table>{rows}</table><table><tr><td>a<table><tr><td>1<td>2</table>b<td>c</table>"
+    tables = read_markup(page)["tables"]
+    assert tables[0]["rows"] == [[f"Item {k}", str(k)] for k in range(1000)]
+    assert [t["tr_count"] for t in tables] == [1000, 2, 1]
