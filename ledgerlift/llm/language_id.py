@@ -87,15 +87,16 @@ def learn_languages(docs: DataFrame, learn_from: Column, docs_per_language: int
                     chars_per_language: int = 60_000) -> dict[str, str]:
     """Labelled text per language, for the automata: words, the most frequent first.
 
-    A bounded sample serves. Of the rows with a text and a language that ``learn_from`` admits,
-    it takes whole texts of the ``docs_per_language`` first by hash of the text, and of their
-    distinct words as many as ``chars_per_language`` characters hold.
+    A bounded sample serves. Of the distinct texts with a language that ``learn_from`` admits, it
+    takes the ``docs_per_language`` first by hash, whole, and of their distinct words as many as
+    ``chars_per_language`` characters hold.
     """
     labelled = docs.filter(learn_from & F.col("lang").isNotNull() & (F.length("text") > 0)).select(
         "lang", F.xxhash64("text").alias("draw"), "text"
     )
     order = Window.partitionBy("lang").orderBy("draw")
-    drawn = labelled.select("lang", "draw", F.row_number().over(order).alias("n")).filter(F.col("n") <= docs_per_language)
+    distinct = labelled.select("lang", "draw").distinct()
+    drawn = distinct.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= docs_per_language)
     draws = sorted({row["draw"] for row in drawn.collect()})
     counts: dict[str, Counter] = {}
     for row in labelled.filter(F.col("draw").isin(draws)).dropDuplicates(["lang", "draw"]).toLocalIterator():
