@@ -2,14 +2,13 @@
 
 For each language a suffix automaton holds labelled text. A text is parsed into the longest
 phrases that occur in that text; the language that needs the fewest phrases per letter wins.
-Parsing restarts at each word, so a word always parses alike and is parsed once per task.
+Parsing restarts at each word, so a word always parses alike; tasks parse each new word once, many at a time.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 RESULT = "doc_id long, lang_pred string, score double, n_letters long, phrases_per_letter double"
 UNKNOWN = "und"
 
@@ -65,22 +64,74 @@ class SuffixAutomaton:
         return count + 1
 
 
-class WordParses(dict):
-    """Phrases that a word needs in each language, remembered for up to ``most`` words."""
+class PhraseCounter:
+    """Counts the phrases of many words at once, by the transitions of an automaton as a sorted table.
 
-    def __init__(self, automata: list[SuffixAutomaton], most: int = 250_000):
-        super().__init__()
-        self.automata, self.most = automata, most
+    Words longer than ``long_word`` are parsed one by one instead, as each letter costs a step.
+    """
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= self.most:
-            self.clear()
-        value = self[word] = tuple(a.phrases(f" {word} ") for a in self.automata)
-        return value
+    def __init__(self, automaton: SuffixAutomaton, long_word: int = 1000):
+        self.automaton, self.long_word = automaton, long_word
+        moves = [(state << 21 | ord(char), target) for state, links in enumerate(automaton.links) for char, target in links.items()]
+        table = np.array(sorted(moves) or [(-1, 0)], np.int64)
+        self.keys, self.targets = table[:, 0].copy(), table[:, 1].copy()
+
+    def follow(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Next state for each key of state and character, and whether there is one."""
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        known = self.keys[at] == keys
+        return np.where(known, self.targets[at], 0), known
+
+    def phrases(self, words: list[str]) -> np.ndarray:
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
+        counts = np.ones(len(words), np.int64)
+        for k in np.flatnonzero(lengths > self.long_word):
+            counts[k] = self.automaton.phrases(f" {words[k]} ")
+        order = np.argsort(-lengths, kind="stable")
+        order = order[lengths[order] <= self.long_word]
+        lengths = lengths[order]
+        letters = np.frombuffer("".join(f" {words[k]} " for k in order).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        starts, states, found = np.cumsum(lengths) - lengths, np.zeros(len(order), np.int64), np.ones(len(order), np.int64)
+        for step in range(int(lengths.max(initial=0))):
+            active = int(np.searchsorted(-lengths, -step))  # words with a letter at this step
+            char = letters[starts[:active] + step]
+            following, known = self.follow(states[:active] << 21 | char)
+            ended = np.flatnonzero(~known)
+            found[ended] += 1
+            following[ended] = self.follow(char[ended])[0]
+            states[:active] = following
+        counts[order] = found
+        return counts
+
+
+class WordParses:
+    """Phrases that words need in each language, remembered for about ``most`` words."""
+
+    def __init__(self, samples: dict[str, str], most: int = 1_000_000):
+        self.counters = [PhraseCounter(SuffixAutomaton(text)) for text in samples.values()]
+        self.most = most
+        self.forget()
+
+    def forget(self) -> None:
+        self.rows: dict[str, int] = {}
+        self.counts = np.zeros((0, len(self.counters)), np.int32)
+
+    def totals(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
+        """Phrases per language of each text, given as words."""
+        words = set().union(*texts)
+        new = sorted(w for w in words if w not in self.rows)
+        if new and len(self.rows) + len(new) > self.most:
+            self.forget()
+            new = sorted(words)
+        if new:
+            self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
+            self.counts = np.concatenate([self.counts, np.column_stack([c.phrases(new) for c in self.counters]).astype(np.int32)])
+        for text in texts:
+            yield self.counts[np.fromiter(map(self.rows.__getitem__, text), np.int64, len(text))].sum(axis=0, dtype=np.int64)
 
 
 def letter_words(text: str | None) -> list[str]:
-    return NOT_LETTERS.sub(" ", text.lower()).split() if text else []
+    return WORD.findall(text.lower()) if text else []
 
 
 def learn_languages(docs: DataFrame, learn_from: Column, docs_per_language: int = 120,
@@ -108,19 +159,19 @@ def learn_languages(docs: DataFrame, learn_from: Column, docs_per_language: int
     return {lang: text for lang, text in samples.items() if text.strip()}
 
 
-def identify(texts: list[str | None], names: list[str], parses: WordParses) -> Iterator[tuple]:
+def identify(texts: pa.Array, names: list[str], parses: WordParses, at_once: int = 256) -> Iterator[tuple]:
     """(language, score, letters, phrases per letter) of each text."""
-    for text in texts:
-        words = letter_words(text)
-        if not words or not names:
-            yield UNKNOWN, 0.0, sum(map(len, words)), None
-            continue
-        totals = np.fromiter(chain.from_iterable(map(parses.__getitem__, words)), np.int64, len(words) * len(names))
-        letters = sum(map(len, words))
-        rates = totals.reshape(-1, len(names)).sum(axis=0) / (letters + len(words))
-        best = int(np.argmin(rates))
-        weights = np.exp((rates[best] - rates) * min(letters, 400) / 4)
-        yield names[best], float(1 / weights.sum()), letters, float(rates[best])
+    for start in range(0, len(texts), at_once):
+        group = [letter_words(text.as_py()) for text in texts[start : start + at_once]]
+        for words, totals in zip(group, parses.totals(group) if names else group):
+            letters = sum(map(len, words))
+            if not words or not names:
+                yield UNKNOWN, 0.0, letters, None
+                continue
+            rates = totals / (letters + len(words))
+            best = int(np.argmin(rates))
+            weights = np.exp((rates[best] - rates) * min(letters, 400) / 4)
+            yield names[best], float(1 / weights.sum()), letters, float(rates[best])
 
 
 def detect_language(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
@@ -131,9 +182,9 @@ def detect_language(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
     rows give repeated results; other columns are not read.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parses = WordParses([SuffixAutomaton(t) for t in samples.values()])
+        parses = WordParses(samples)
         for batch in batches:
-            found = list(identify((t.as_py() for t in batch.column(1)), list(samples), parses))
+            found = list(identify(batch.column(1), list(samples), parses))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64()),
                  pa.array([x[2] for x in found], pa.int64()), pa.array([x[3] for x in found], pa.float64())],
@@ -152,9 +203,9 @@ def keep_known_languages(docs: DataFrame, samples: dict[str, str], most_phrases_
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parses = WordParses([SuffixAutomaton(t) for t in samples.values()])
+        parses = WordParses(samples)
         for batch in batches:
-            found = identify((t.as_py() for t in batch.column(at)), list(samples), parses)
+            found = identify(batch.column(at), list(samples), parses)
             yield batch.filter(pa.array([x[0] != UNKNOWN and x[3] <= most_phrases_per_letter for x in found], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
