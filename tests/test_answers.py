@@ -1,4 +1,4 @@
-"""Answer parsing, repair and flattening against plain-Python statements of the same rules."""
+"""Answer parsing, repair and flattening of made-up answers, with the expected rows written by hand."""
 
 from __future__ import annotations
 
@@ -6,102 +6,86 @@ import json
 
 from pyspark.sql import functions as F
 
-from answer_rules import loads, nested, records, repair, strict_text
 from ledgerlift.operators import answers as A
 
 # Made-up model answers, including malformed ones, written for these tests.
-ANSWERS = [
-    '{"Balance Sheet": {"2023": {"Cash": {"value": "1,200", "unit": "thousands"}}}}',
-    '```json\n{"Income Statement": {"2022": {"Revenue": {"value": 5, "unit": "millions"}}}}\n```',
-    'Here is the data: {"Income Statement": {"2022": {"Revenue": {"value": "(45)", "unit": "USD"},}}} hope it helps',
-    '[{"Statement": "Balance Sheet", "Item": "Cash", "Year": "2023", "value": "10", "unit": "k"}, 1, {}]',
-    '{"Statement": "A", "Item": "x", "Year": "2020", "value": "1"}, {"Statement": "A", "Item": "y", "Year": "2020", "value": "2"}',
-    '[{"Statement": "A", "Item": "x", "Year": "2020", "value": "1"}, {"Statement": "A", "Item": "y", "Ye',
-    '{"Cash Flow": {"2021": {"Capex": {"value": "3", "unit": "k", "note": "restated"}, "Bad": 7}}}',
-    '{"Cash Flow": {"2021": {"Capex": {"Value": "3", "unit": "k"}}}',
-    'no json here at all',
-    '{"data": [{"Statement": "A", "Item": "x", "Year": "2020", "value": "1"}]}',
-    '"just a string"',
-    '',
-    '   ',
-    '{"a": NaN}',
-]
+ANSWERS = {
+    "nested": '{"Balance Sheet": {"2023": {"Cash": {"value": "1,200", "unit": "thousands"}}}}',
+    "fenced": '```json\n{"Income Statement": {"2022": {"Revenue": {"value": 5, "unit": "millions"}}}}\n```',
+    "in prose": 'Here is the data: {"Income Statement": {"2022": {"Revenue": {"value": "(45)", "unit": "USD"},}}} hope it helps',
+    "records": '[{"Statement": "Balance Sheet", "Item": "Cash", "Year": "2023", "value": "10", "unit": "k"}, 1, {}]',
+    "unwrapped": '{"Statement": "A", "Item": "x", "Year": "2020", "value": "1"}, {"Statement": "A", "Item": "y", "Year": "2020", "value": "2"}',
+    "cut off": '[{"Statement": "A", "Item": "x", "Year": "2020", "value": "1"}, {"Statement": "A", "Item": "y", "Ye',
+    "bad item": '{"Cash Flow": {"2021": {"Capex": {"value": "3", "unit": "k", "note": "restated"}, "Bad": 7}}}',
+    "open brace": '{"Cash Flow": {"2021": {"Capex": {"Value": "3", "unit": "k"}}}',
+    "renamed": '{"Cash Flow": {"2021": {"Capex": {"Item": "Capital spending", "Year": "2020", "value": "4"}}}}',
+    "no json": "no json here at all",
+    "wrapper": '{"data": [{"Statement": "A", "Item": "x", "Year": "2020", "value": "1"}]}',
+    "scalar": '"just a string"',
+    "empty": "",
+    "blank": "   ",
+    "not a number": '{"a": NaN}',
+}
+NAMES = list(ANSWERS)
+VALID = {"nested", "fenced", "records", "bad item", "renamed", "wrapper", "scalar"}
+STAGES = dict.fromkeys(VALID, 1) | {"in prose": 2, "unwrapped": 2, "cut off": 2, "open brace": 3}
+NESTED = {
+    ("nested", "Balance Sheet", "2023", "Cash", "1,200", "thousands", ""),
+    ("fenced", "Income Statement", "2022", "Revenue", "5", "millions", ""),
+    ("in prose", "Income Statement", "2022", "Revenue", "(45)", "USD", ""),
+    ("bad item", "Cash Flow", "2021", "Capex", "3", "k", "note=restated"),
+    ("open brace", "Cash Flow", "2021", "Capex", None, "k", "Value=3"),
+    ("renamed", "Cash Flow", "2020", "Capital spending", "4", None, ""),
+}
+RECORDS = {
+    ("records", "Balance Sheet", "2023", "Cash", "10", "k", ""),
+    ("unwrapped", "A", "2020", "x", "1", None, ""),
+    ("unwrapped", "A", "2020", "y", "2", None, ""),
+}
 
 
 def _responses(spark):
-    rows = [(i, f"T/10-K/000000000{i}-20-000001", "Q", "initial_call", text) for i, text in enumerate(ANSWERS)]
+    rows = [(i, f"T/10-K/000000000{i}-20-000001", "Q", "initial_call", text) for i, text in enumerate(ANSWERS.values())]
     return spark.createDataFrame(
         rows, "call_id bigint, filing_id string, query string, call_type string, response_text string"
     )
 
 
-def test_strict_validity_matches_json_loads(spark):
-    got = {r.call_id: r.valid for r in A.parse_responses(_responses(spark)).collect()}
-    for i, text in enumerate(ANSWERS):
-        try:
-            loads(strict_text(text))
-            expected = True
-        except ValueError:
-            expected = False
-        assert got[i] == expected, (i, text)
+def _facts(rows):
+    found = [
+        (NAMES[r.call_id], r.statement, r.year, r.item, r.value, r.unit, ",".join(f"{k}={v}" for k, v in (r.extras or {}).items()))
+        for r in rows
+    ]
+    assert len(found) == len(set(found))
+    return set(found)
 
 
-def test_repair_stage_matches_plain_rules(spark):
-    got = {r.call_id: r for r in A.repair_responses(_responses(spark)).collect()}
-    for i, text in enumerate(ANSWERS):
-        stage, value = repair(text)
-        assert got[i].stage == stage, (i, text, got[i].stage)
-        if stage is not None:
-            assert json.loads(got[i].json) == value
+def test_strict_validity(spark):
+    assert {NAMES[r.call_id] for r in A.parse_responses(_responses(spark)).collect() if r.valid} == VALID
 
 
-def test_flatten_lenient_matches_plain_rules(spark):
-    out = A.flatten_lenient(A.repair_responses(_responses(spark))).collect()
-    got = sorted((r.call_id, r.statement, r.year, r.item, r.value, r.unit, dict(r.extras or {})) for r in out)
-    expected = []
-    for i, text in enumerate(ANSWERS):
-        stage, value = repair(text)
-        if isinstance(value, dict):
-            rows, _ = nested(value, strict=False)
-            expected += [(i, *row[:5], row[5]) for row in rows]
-    assert got == sorted(expected)
+def test_repair_stages(spark):
+    got = {NAMES[r.call_id]: r for r in A.repair_responses(_responses(spark)).collect()}
+    assert {name: r.stage for name, r in got.items() if r.stage is not None} == STAGES
+    assert all(r.failed == (name not in STAGES) for name, r in got.items())
+    assert json.loads(got["cut off"].json) == {"Statement": "A", "Item": "x", "Year": "2020", "value": "1"}
+    assert [record["Item"] for record in json.loads(got["unwrapped"].json)] == ["x", "y"]
 
 
-def test_flatten_strict_rejects_whole_answer(spark):
+def test_lenient_flattening_skips_what_is_no_object(spark):
+    assert _facts(A.flatten_lenient(A.repair_responses(_responses(spark))).collect()) == NESTED
+
+
+def test_strict_flattening_rejects_whole_answers(spark):
     out = A.flatten_strict(A.parse_responses(_responses(spark))).collect()
-    rejected = {r.call_id for r in out if r.rejected}
-    facts = sorted((r.call_id, r.statement, r.year, r.item, r.value, r.unit) for r in out if not r.rejected)
-    exp_rejected, exp_facts = set(), []
-    for i, text in enumerate(ANSWERS):
-        try:
-            value = loads(strict_text(text))
-        except ValueError:
-            continue
-        if not isinstance(value, dict):
-            continue
-        rows, rej = nested(value, strict=True)
-        if rej:
-            exp_rejected.add(i)
-        exp_facts += [(i, *row[:5]) for row in rows]
-    assert rejected == exp_rejected
-    assert facts == sorted(exp_facts)
-
-
-def test_responses_to_facts_dispatches_on_shape(spark):
+    assert [NAMES[r.call_id] for r in out if r.rejected] == ["bad item"]
+    assert _facts(r for r in out if not r.rejected) == {f for f in NESTED if f[0] in ("nested", "fenced", "renamed")}
+
+
+def test_facts_of_every_shape(spark):
     out = A.responses_to_facts(_responses(spark)).collect()
-    errors = {r.call_id for r in out if r.error}
-    facts = sorted((r.call_id, r.statement, r.year, r.item, r.value, r.unit) for r in out if not r.error)
-    exp_errors, exp_facts = set(), []
-    for i, text in enumerate(ANSWERS):
-        stage, value = repair(text)
-        if isinstance(value, dict):
-            exp_facts += [(i, *row[:5]) for row in nested(value, strict=False)[0]]
-        elif isinstance(value, list):
-            exp_facts += [(i, *row[:5]) for row in records(value)]
-        else:
-            exp_errors.add(i)
-    assert errors == exp_errors
-    assert facts == sorted(exp_facts)
+    assert sorted(NAMES[r.call_id] for r in out if r.error) == ["blank", "empty", "no json", "not a number", "scalar"]
+    assert _facts(r for r in out if not r.error) == NESTED | RECORDS
 
 
 def test_no_error_rows_when_not_kept(spark):

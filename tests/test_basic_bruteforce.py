@@ -8,8 +8,8 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from answer_rules import loads, nested, strict_text
 from ledgerlift.plans import jobs
+from stored_facts import strict_facts
 from test_reports import _plain_amount
 
 
@@ -45,20 +45,12 @@ def test_basic_run_matches_plain_reading(spark, data_dir, scale):
         rank = (r["called_at"], r["call_id"])
         if key not in best or rank > best[key][0]:
             best[key] = (rank, r)
+    facts = strict_facts(spark, sf_mid)
     expected = Counter()
     for (filing_id, query), (_, r) in best.items():
-        try:
-            value = loads(strict_text(r["response_text"]))
-        except ValueError:
-            continue
-        if not isinstance(value, dict):
-            continue
-        facts, rejected = nested(value, strict=True)
-        if rejected:
-            continue
         ticker = filing_id.split("/")[0]
         file_year = filing_id.split("/")[-1].split("-")[1]
-        for statement, year, item, val, unit, _ in facts:
+        for statement, year, item, val, unit in facts[r["call_id"]]:
             expected[(filing_id, query, statement, year, item, val, unit, _plain_amount(val), ticker, file_year)] += 1
     got = Counter(
         (r.filing_id, r.query, r.statement, r.year, r.item, r.value, r.unit, r.amount, r.ticker, r.file_year)

@@ -11,10 +11,10 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from answer_rules import nested, records, repair
 from ledgerlift.functions.amounts import parse_amount
 from ledgerlift.operators import answers as A
 from ledgerlift.plans import jobs
+from stored_facts import repaired_facts
 
 
 def test_approx_distinct_items_within_five_percent(spark, sf_mid):
@@ -80,12 +80,12 @@ def test_response_profile_matches_plain_reading(spark, sf_mid):
     calls = {}
     for r in rows:
         calls.setdefault(r["call_id"], r)
+    read = repaired_facts(spark, sf_mid)
     expected = {}
     for cid, r in calls.items():
         if r["response_text"] is None:
             continue
-        _, value = repair(r["response_text"])
-        facts = nested(value, strict=False)[0] if isinstance(value, dict) else records(value) if isinstance(value, list) else []
+        facts = read[cid]
         distinct = [len({f[i] for f in facts if f[i] is not None}) for i in (0, 1, 2)]
         expected[cid] = (r["filing_id"], r["call_type"], len(facts), *distinct)
     got = {r.call_id: (r.filing_id, r.call_type, r.item_count, r.unique_statements, r.unique_years, r.unique_items)

@@ -1,8 +1,8 @@
 """Scored facts of the stored answers against a plain-Python reading of the same rules.
 
 The expectation re-reads the response table with pyarrow, resolves redeliveries and
-retries to the current call in Python, repairs and flattens each answer with the rules in
-``answer_rules`` and computes the call's probability directly, then compares every fact.
+retries to the current call in Python and computes the call's probability directly, then
+compares every fact.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from answer_rules import nested, records, repair
 from ledgerlift.plans import jobs
+from stored_facts import repaired_facts
 
 
 def _current_calls(rows):
@@ -49,17 +49,11 @@ def _level(p):
 def test_score_facts_per_call_matches_plain_reading(spark, data_dir, scale):
     sf_mid = os.path.join(data_dir, scale)
     rows = pq.read_table(os.path.join(sf_mid, "responses.parquet")).to_pylist()
+    facts = repaired_facts(spark, sf_mid)
     expected = defaultdict(int)
     for r in _current_calls(rows):
-        stage, value = repair(r["response_text"])
-        if isinstance(value, dict):
-            facts = nested(value, strict=False)[0]
-        elif isinstance(value, list):
-            facts = records(value)
-        else:
-            continue
         p = _probability(r["logprobs"])
-        for f in facts:
+        for f in facts[r["call_id"]]:
             key = (r["filing_id"], r["query"], r["call_type"], r["call_id"], *f[:5],
                    None if p is None else round(p, 9), _level(p), None if p is None else p < 0.7)
             expected[key] += 1

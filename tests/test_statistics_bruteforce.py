@@ -9,8 +9,8 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from answer_rules import nested, records, repair
 from ledgerlift.plans import jobs
+from stored_facts import repaired_facts
 from test_scoring_bruteforce import _probability
 from test_status_bruteforce import _expected_status, _staged
 
@@ -23,7 +23,7 @@ def _close(a, b):
 def test_filing_statistics_match_plain_aggregates(spark, data_dir, scale):
     sf = os.path.join(data_dir, scale)
     valid = _staged(sf)
-    status, _ = _expected_status(sf)
+    status, _ = _expected_status(spark, sf)
     rows = pq.read_table(os.path.join(sf, "responses.parquet")).to_pylist()
     current = {}
     for r in rows:
@@ -32,16 +32,14 @@ def test_filing_statistics_match_plain_aggregates(spark, data_dir, scale):
             if key not in current or (r["called_at"], r["call_id"]) > (current[key]["called_at"], current[key]["call_id"]):
                 current[key] = r
     seconds = defaultdict(lambda: None)
-    facts = defaultdict(list)
+    facts, read = defaultdict(list), repaired_facts(spark, sf)
     for (filing_id, _, call_type), r in current.items():
         if r["call_time_seconds"] is not None:
             seconds[filing_id] = (seconds[filing_id] or 0.0) + r["call_time_seconds"]
         if not valid.get(filing_id):
             continue
-        _, value = repair(r["response_text"])
-        rows_ = nested(value, strict=False)[0] if isinstance(value, dict) else records(value) if isinstance(value, list) else []
         p = _probability(r["logprobs"])
-        facts[(filing_id, call_type)] += [(f[0], f[1], f[2], p) for f in rows_]
+        facts[(filing_id, call_type)] += [(f[0], f[1], f[2], p) for f in read[r["call_id"]]]
     got = {r.filing_id: r for r in jobs.filing_statistics(spark, sf).collect()}
     assert set(got) == set(status)
     for filing_id, row in got.items():

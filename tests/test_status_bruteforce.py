@@ -8,8 +8,8 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from answer_rules import nested, records, repair
 from ledgerlift.plans import jobs
+from stored_facts import repaired_facts
 
 
 def _staged(sf):
@@ -27,7 +27,7 @@ def _staged(sf):
     return valid
 
 
-def _expected_status(sf):
+def _expected_status(spark, sf):
     valid = _staged(sf)
     rows = pq.read_table(os.path.join(sf, "responses.parquet")).to_pylist()
     def ok(r):
@@ -40,11 +40,9 @@ def _expected_status(sf):
             key = (r["filing_id"], r["query"], r["call_type"])
             if key not in current or (r["called_at"], r["call_id"]) > (current[key]["called_at"], current[key]["call_id"]):
                 current[key] = r
-    fact_rows = defaultdict(int)
+    facts, fact_rows = repaired_facts(spark, sf), defaultdict(int)
     for r in current.values():
-        _, value = repair(r["response_text"])
-        facts = nested(value, strict=False)[0] if isinstance(value, dict) else records(value) if isinstance(value, list) else []
-        fact_rows[r["filing_id"]] += len(facts)
+        fact_rows[r["filing_id"]] += len(facts[r["call_id"]])
     queries = defaultdict(list)
     for (filing_id, _), passes in per_query.items():
         queries[filing_id].append(passes)
@@ -64,7 +62,7 @@ def _expected_status(sf):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_filing_status_and_run_totals(spark, data_dir, scale):
     sf_mid = os.path.join(data_dir, scale)
-    expected, fact_rows = _expected_status(sf_mid)
+    expected, fact_rows = _expected_status(spark, sf_mid)
     got = {r.filing_id: (r.status, r.error) for r in jobs.filing_status(spark, sf_mid).collect()}
     assert {k: v[0] for k, v in got.items()} == expected
     assert all((v[1] is not None) == v[0].startswith("failed") for v in got.values())

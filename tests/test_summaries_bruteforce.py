@@ -9,14 +9,14 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from answer_rules import loads, nested, records, repair, strict_text
 from ledgerlift.plans import jobs
+from stored_facts import repaired_facts, strict_facts
 from test_reports import _plain_amount
 from test_scoring_bruteforce import _probability
 from test_status_bruteforce import _expected_status, _staged
 
 
-def _enhanced_rows(sf):
+def _enhanced_rows(spark, sf):
     """(filing_id, call_type, probability) per enhanced fact row, and seconds per filing."""
     valid = _staged(sf)
     current = {}
@@ -25,12 +25,11 @@ def _enhanced_rows(sf):
             key = (r["filing_id"], r["query"], r["call_type"])
             if key not in current or (r["called_at"], r["call_id"]) > (current[key]["called_at"], current[key]["call_id"]):
                 current[key] = r
+    facts = repaired_facts(spark, sf)
     rows, seconds = [], defaultdict(float)
     for (filing_id, _, call_type), r in current.items():
         seconds[filing_id] += r["call_time_seconds"] or 0.0
-        _, value = repair(r["response_text"])
-        facts = nested(value, strict=False)[0] if isinstance(value, dict) else records(value) if isinstance(value, list) else []
-        rows += [(filing_id, call_type, _probability(r["logprobs"]))] * len(facts)
+        rows += [(filing_id, call_type, _probability(r["logprobs"]))] * len(facts[r["call_id"]])
     return rows, seconds
 
 
@@ -41,7 +40,7 @@ def _close(a, b):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_confidence_bands_and_pass_comparison(spark, data_dir, scale):
     sf = os.path.join(data_dir, scale)
-    rows, _ = _enhanced_rows(sf)
+    rows, _ = _enhanced_rows(spark, sf)
     probs = [p for _, _, p in rows if p is not None]
     bands = {
         "HIGH": sum(1 for p in probs if p > 0.8),
@@ -70,8 +69,8 @@ def test_confidence_bands_and_pass_comparison(spark, data_dir, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_throughput_over_successful_filings(spark, data_dir, scale):
     sf = os.path.join(data_dir, scale)
-    rows, seconds = _enhanced_rows(sf)
-    status, _ = _expected_status(sf)
+    rows, seconds = _enhanced_rows(spark, sf)
+    status, _ = _expected_status(spark, sf)
     ok = [f for f, s in status.items() if s == "success"]
     n_rows = sum(1 for f, _, _ in rows if f in set(ok))
     total = sum(seconds[f] for f in ok)
@@ -95,18 +94,10 @@ def test_restatements_match_plain_reading(spark, data_dir, scale):
         key = (r["filing_id"], r["query"])
         if key not in best or (r["called_at"], r["call_id"]) > best[key][0]:
             best[key] = ((r["called_at"], r["call_id"]), r)
+    facts = strict_facts(spark, sf)
     per_filing = defaultdict(dict)
     for (filing_id, _), (_, r) in best.items():
-        try:
-            value = loads(strict_text(r["response_text"]))
-        except ValueError:
-            continue
-        if not isinstance(value, dict):
-            continue
-        facts, rejected = nested(value, strict=True)
-        if rejected:
-            continue
-        for statement, year, item, val, _, _ in facts:
+        for statement, year, item, val, _ in facts[r["call_id"]]:
             amount = _plain_amount(val)
             if amount is None:
                 continue
