@@ -78,6 +78,18 @@ def test_suffix_automaton_counts_longest_phrases():
         assert automaton.phrases(text) == slow(text)
 
 
+def test_words_parsed_in_bulk_equal_words_parsed_alone():
+    samples = {"aa": prose(1, 300), "bb": prose(2, 300)[::-1]}
+    words = [*prose(3, 50).split(), "é", "qqq", "balcor" * 300, "", "\ud800"]
+    for counter in language_id.WordParses(samples).counters:
+        assert counter.phrases(words).tolist() == [counter.automaton.phrases(f" {w} ") for w in words]
+
+
+def test_copies_do_not_fill_the_language_sample(spark):
+    docs = spark.createDataFrame([("x same", "aa")] * 50 + [(f"y {w}", "aa") for w in WORDS[:5]], "text string, lang string")
+    assert set(language_id.learn_languages(docs, F.lit(True), docs_per_language=6)["aa"].split()) == {"x", "same", "y", *WORDS[:5]}
+
+
 def test_language_of_held_out_texts(spark):
     other = {lang: [w[::-1] + end for w in WORDS] for lang, end in (("aa", "zy"), ("bb", "qo"))}
     rng = random.Random(3)
