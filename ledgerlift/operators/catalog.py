@@ -197,3 +197,30 @@ SELECT list(path ORDER BY path) AS paths, count(*) AS n_files,
        list(DISTINCT s[-4] || '/' || s[-3] || '/' || s[-2] ORDER BY s[-4] || '/' || s[-3] || '/' || s[-2]) AS filing_ids
 FROM f GROUP BY content HAVING count(*) >= 2
 """
+
+
+def filing_headers(submissions: DataFrame) -> DataFrame:
+    """What each readable submission file says about itself, checked against its folders.
+
+    Only the text before the first line that begins with ``<DOCUMENT>`` counts as header, and the
+    first line with a label gives its value. ``agrees`` is null where number or form is missing.
+    """
+    valid, text = decoded_content(F.col("content"))
+    files = submission_files(submissions).select(
+        "path", P.filing_id_of(F.col("path")).alias("filing_id"), valid.alias("valid"),
+        F.split(text, "(?m)^<DOCUMENT>", 2)[0].alias("header"),
+    ).where("valid")
+
+    def value(label: str) -> Column:
+        return F.nullif(F.trim(F.regexp_replace(F.regexp_extract("header", rf"(?m)^\s*{label}(.*)$", 1), r"\s", " ")), F.lit(""))
+
+    day = value("FILED AS OF DATE:")
+    number, form = F.col("accession_number"), F.col("form_type")
+    folders = F.split("filing_id", "/")
+    return files.select(
+        "path", "filing_id", value("ACCESSION NUMBER:").alias("accession_number"),
+        value("CONFORMED SUBMISSION TYPE:").alias("form_type"), value("CENTRAL INDEX KEY:").alias("cik"),
+        F.when(day.rlike("^[0-9]{8}$"), F.regexp_replace(day, "^(....)(..)(..)$", "$1-$2-$3")).try_cast("date").alias("filed_date"),
+    ).withColumn(
+        "agrees", F.when(number.isNotNull() & form.isNotNull(), (number == folders[2]) & (form == folders[1]))
+    )

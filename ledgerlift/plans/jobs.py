@@ -594,3 +594,8 @@ def enhanced_facts(spark: SparkSession, base_dir: str, threshold: float = DEFAUL
     """The enhanced run's fact rows without writing any output."""
     _, run = _enhanced(spark, base_dir, threshold, with_file_index=True)
     return run.facts
+
+
+def filing_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number, form, registrant and filing date from each filing's own header."""
+    return CAT.filing_headers(_t(spark, base_dir, "submissions"))
