@@ -13,8 +13,8 @@ Two readings exist:
 * lenient (enhanced run): staged repair, then nested objects (items that are not objects
   are skipped) or flat arrays of records; anything else is an error row.
 
-Leaf keys ``Statement``, ``Year`` and ``Item`` override the path; ``value`` and ``unit``
-are read case-sensitively; other leaf keys go to ``extras``. Object keys come back in
+Leaf keys ``Statement``, ``Year`` and ``Item`` override the path, also with null; ``value`` and
+``unit`` are read case-sensitively; other leaf keys go to ``extras``. Object keys come back in
 sorted order from Variant, so fact order inside an answer is not the document order.
 """
 
@@ -49,11 +49,16 @@ def _extras(v: Column) -> Column:
     )
 
 
+def _override(leaf: Column, key: str, path_value: Column) -> Column:
+    """The leaf's own value of ``key`` where it has that key, even a null one, else the path's."""
+    return F.when(F.map_contains_key(_obj(leaf), key), _field(leaf, key)).otherwise(path_value)
+
+
 def _leaf_fact(statement: Column, year: Column, item: Column, leaf: Column) -> Column:
     return F.struct(
-        F.coalesce(_field(leaf, "Statement"), statement).alias("statement"),
-        F.coalesce(_field(leaf, "Year"), year).alias("year"),
-        F.coalesce(_field(leaf, "Item"), item).alias("item"),
+        _override(leaf, "Statement", statement).alias("statement"),
+        _override(leaf, "Year", year).alias("year"),
+        _override(leaf, "Item", item).alias("item"),
         _field(leaf, "value").alias("value"),
         _field(leaf, "unit").alias("unit"),
         _extras(leaf).alias("extras"),

@@ -19,6 +19,7 @@ ANSWERS = {
     "bad item": '{"Cash Flow": {"2021": {"Capex": {"value": "3", "unit": "k", "note": "restated"}, "Bad": 7}}}',
     "open brace": '{"Cash Flow": {"2021": {"Capex": {"Value": "3", "unit": "k"}}}',
     "renamed": '{"Cash Flow": {"2021": {"Capex": {"Item": "Capital spending", "Year": "2020", "value": "4"}}}}',
+    "null year": '{"Cash Flow": {"2021": {"Capex": {"Year": null, "value": "6"}}}}',
     "no json": "no json here at all",
     "wrapper": '{"data": [{"Statement": "A", "Item": "x", "Year": "2020", "value": "1"}]}',
     "scalar": '"just a string"',
@@ -27,7 +28,7 @@ ANSWERS = {
     "not a number": '{"a": NaN}',
 }
 NAMES = list(ANSWERS)
-VALID = {"nested", "fenced", "records", "bad item", "renamed", "wrapper", "scalar"}
+VALID = {"nested", "fenced", "records", "bad item", "renamed", "null year", "wrapper", "scalar"}
 STAGES = dict.fromkeys(VALID, 1) | {"in prose": 2, "unwrapped": 2, "cut off": 2, "open brace": 3}
 NESTED = {
     ("nested", "Balance Sheet", "2023", "Cash", "1,200", "thousands", ""),
@@ -36,6 +37,7 @@ NESTED = {
     ("bad item", "Cash Flow", "2021", "Capex", "3", "k", "note=restated"),
     ("open brace", "Cash Flow", "2021", "Capex", None, "k", "Value=3"),
     ("renamed", "Cash Flow", "2020", "Capital spending", "4", None, ""),
+    ("null year", "Cash Flow", None, "Capex", "6", None, ""),
 }
 RECORDS = {
     ("records", "Balance Sheet", "2023", "Cash", "10", "k", ""),
@@ -79,7 +81,7 @@ def test_lenient_flattening_skips_what_is_no_object(spark):
 def test_strict_flattening_rejects_whole_answers(spark):
     out = A.flatten_strict(A.parse_responses(_responses(spark))).collect()
     assert [NAMES[r.call_id] for r in out if r.rejected] == ["bad item"]
-    assert _facts(r for r in out if not r.rejected) == {f for f in NESTED if f[0] in ("nested", "fenced", "renamed")}
+    assert _facts(r for r in out if not r.rejected) == {f for f in NESTED if f[0] in ("nested", "fenced", "renamed", "null year")}
 
 
 def test_facts_of_every_shape(spark):
