@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerlift.llm.storage import stored
 from ledgerlift.llm.words import GOLDEN, lower_words, mix
 
-CHUNKS = "chunk long, n_tokens long, n_train long, doc_ids binary, missing binary, train binary, lengths binary, words binary, tokens binary"
+CHUNKS = "n_tokens long, n_train long, doc_ids binary, missing binary, train binary, lengths binary, words binary, tokens binary"
 REQUESTS = "part long, chunk long, pairs boolean, keys binary, counts binary"
 ANSWERS = "part long, chunk long, pairs boolean, totals binary, types long"
 COUNTED = "doc_ids binary, missing binary, train binary, lengths binary, word_counts binary, pair_counts binary, cells array<long>, times array<long>"
@@ -64,12 +64,11 @@ def chunk_rows(batches: Iterator[pa.RecordBatch], most_tokens: int) -> Iterator[
         hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in numbers), np.uint64, len(numbers))
         train, sizes = np.array(learned, np.uint8), np.array([len(t) for t in tokens], np.uint32)
         row = dict(
-            chunk=xxhash.xxh3_64_intdigest(f"{ids[0]} {ids[-1]} {len(ids)} {sizes.sum()} {hashes.sum()}") >> 1,
             n_tokens=int(sizes.sum()), n_train=int(sizes[train > 0].sum()),
             doc_ids=pack(np.array([i or 0 for i in ids], np.int64)), missing=pack(np.array([i is None for i in ids], np.uint8)),
             train=pack(train), lengths=pack(sizes), words=pack(hashes), tokens=pack(np.concatenate(tokens)),
         )
-        kinds = [pa.int64()] * 3 + [pa.binary()] * 6
+        kinds = [pa.int64()] * 2 + [pa.binary()] * 6
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds)], names=list(row))
 
     numbers, ids, learned, tokens, size = Numbering(), [], [], [], 0
@@ -228,7 +227,9 @@ def language_model_scores(docs: DataFrame, learn_from: Column, chunk_tokens: int
     empty table gives an empty result; other columns are not read.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learn_from, F.lit(False)))
-    chunks = stored(rows.mapInArrow(lambda batches: chunk_rows(batches, chunk_tokens), CHUNKS), "chunks")
+    gathered = rows.mapInArrow(lambda batches: chunk_rows(batches, chunk_tokens), CHUNKS)
+    # The number is stored with its chunk, so chunks of equal rows stay apart and a repeated task finds the same number.
+    chunks = stored(gathered.withColumn("chunk", F.monotonically_increasing_id()), "chunks")
     size = chunks.agg(F.sum("n_tokens").alias("all"), F.sum("n_train").alias("train")).first()
     n_train, part_bits = size["train"] or 0, max(0, (size["all"] or 0) // (2 * chunk_tokens)).bit_length()
     asked = chunks.select("chunk", "train", "lengths", "words", "tokens").mapInArrow(lambda batches: ask(batches, part_bits), REQUESTS)

@@ -176,6 +176,18 @@ def test_likelihood_counts_and_learning(spark):
     assert sum(got[k]["score"] for k in held) > sum(got[k]["base_score"] for k in held)
 
 
+def test_likelihood_counts_equal_rows_of_separate_partitions(spark):
+    half = frame(spark, [prose(k, 50) for k in range(60)]).coalesce(1)
+    twice, learn = half.union(half), F.col("doc_id") % 7 != 2
+    many, one = (
+        sorted(map(tuple, interpolated_lm.language_model_scores(docs, learn, size).collect()))
+        for docs, size in ((twice, 500), (twice.coalesce(1), 1_000_000))
+    )
+    assert len(many) == 2 * 63
+    assert [row[:5] for row in many] == [row[:5] for row in one]
+    assert [row[5:] for row in many] == [pytest.approx(row[5:]) for row in one]
+
+
 def test_token_files_round_trip(spark, tmp_path):
     definition = token_files.tokenizer_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     plain = tokenizers.Tokenizer.from_str(definition)
