@@ -1,7 +1,7 @@
 """Licence detection by ordered signature rules, in Spark expressions alone.
 
-A text is reduced to its words. Each licence family has a gate, a phrase that all its rules need;
-only rules of families whose gate a text holds are tried on it. The words carry their numbers, so a
+A text is reduced to its words. Each licence family has gates, phrases of which all its rules need one;
+only rules of families of which a text holds a gate are tried on it. The words carry their numbers, so a
 regular expression's match tells where it stands. A match that lies within an equal or longer one of
 no lower priority is suppressed; base phrases always stay.
 """
@@ -29,7 +29,7 @@ NAMES: list[tuple[str, str, str, str]] = [
     ("lgpl-2.1", "lesser general public|library general public|lgpl", f"gnu (lesser|library) general public {LAW}( version| v) ?2( 0| 1)?", "lgpl 2 [01]( only| or later)?"),
     ("lgpl-3", "lesser general public|lgpl", f"gnu lesser general public {LAW}( version| v) ?3( 0)?", "lgpl 3 0( only| or later)?"),
     ("agpl-3", "affero|agpl", f"(gnu )?affero general public {LAW}( version| v)?( ?3( 0)?)?", "agpl 3 0( only| or later)?"),
-    ("gfdl", "free documentation", f"gnu free documentation {LAW}( version 1 [123])?", "gfdl 1 [123]( only| or later)?"),
+    ("gfdl", "free documentation|gfdl", f"gnu free documentation {LAW}( version 1 [123])?", "gfdl 1 [123]( only| or later)?"),
     ("bsd-2-clause", "bsd", f"(2 clause|simplified|freebsd) bsd {LAW}", "bsd 2 clause"),
     ("bsd-3-clause", "bsd", f"(3 clause|new|modified|revised) bsd {LAW}", "bsd 3 clause"),
     ("bsd-4-clause", "bsd", f"(4 clause|original|old) bsd {LAW}", "bsd 4 clause"),
@@ -39,15 +39,15 @@ NAMES: list[tuple[str, str, str, str]] = [
     ("mpl-2", "mozilla public|mpl", f"mozilla public {LAW}( version| v)? ?2( 0)?", "mpl 2 0"),
     ("epl-1", "eclipse public|epl", f"eclipse public {LAW}( version| v)? ?1( 0)?", "epl 1 0"),
     ("epl-2", "eclipse public|epl", f"eclipse public {LAW}( version| v)? ?2( 0)?", "epl 2 0"),
-    ("edl-1", "eclipse distribution", f"eclipse distribution {LAW}( version| v)?( ?1 0)?", "edl 1 0"),
+    ("edl-1", "eclipse distribution|edl", f"eclipse distribution {LAW}( version| v)?( ?1 0)?", "edl 1 0"),
     ("cddl", "common development and distribution|cddl", f"common development and distribution {LAW}( version)?( 1 [01])?", "cddl 1 [01]"),
-    ("cpl-1", "common public", f"common public {LAW}( version)?( 1 0)?", "cpl 1 0"),
+    ("cpl-1", "common public|cpl", f"common public {LAW}( version)?( 1 0)?", "cpl 1 0"),
     ("eupl", "european union public|eupl", f"european union public {LAW}( version| v)?( 1 [012])?", "eupl 1 [012]"),
     ("artistic-2", "artistic", f"artistic {LAW}( version)? 2( 0)?", "artistic 2 0"),
     ("artistic-1", "artistic", f"(perl |clarified )?artistic {LAW}", "artistic 1 0"),
     ("boost", "boost software|bsl", f"boost software {LAW}( version)?( 1 0)?", "bsl 1 0"),
     ("zlib", "zlib", f"zlib( libpng)? {LAW}", "zlib"),
-    ("libpng", "libpng", f"(png reference library|libpng) {LAW}( version 2)?", "libpng 2 0"),
+    ("libpng", "libpng|png reference library", f"(png reference library|libpng) {LAW}( version 2)?", "libpng 2 0"),
     ("openssl", "openssl", f"openssl {LAW}", "openssl"),
     ("php-3", "php", f"php {LAW}( version)?( 3 0?1?)?", "php 3 01"),
     ("python-2", "python software foundation|psf", f"python software foundation {LAW}( version)?( 2)?", "psf 2 0"),
@@ -67,12 +67,12 @@ NAMES: list[tuple[str, str, str, str]] = [
     ("busl", "business source|busl", f"business source {LAW}( version)?( 1 1)?", "busl 1 1"),
     ("elastic-2", "elastic", f"elastic {LAW}( version| v)?( 2 0)?", "elastic 2 0"),
     ("cecill", "cecill", f"cecill( [abc])?( free software)?( {LAW})?( agreement)?( version)?( 2 [01])?", "cecill 2 [01]"),
-    ("mulan-psl", "mulan", f"mulan( permissive software| psl)( {LAW})?( v)?( ?2)?", "mulanpsl 2 0"),
+    ("mulan-psl", "mulan|mulanpsl", f"mulan( permissive software| psl)( {LAW})?( v)?( ?2)?", "mulanpsl 2 0"),
     ("openrail", "openrail|responsible ai", f"(open )?(responsible ai {LAW}|openrail( m)?)", "openrail"),
-    ("odbl", "open database|odbl", f"open( data commons)?( open)? database {LAW}( odbl)?( v)?( ?1 0)?", "odbl 1 0"),
-    ("odc-by", "open data commons", f"open data commons attribution {LAW}( v)?( ?1 0)?", "odc by 1 0"),
-    ("pddl", "public domain dedication", f"open data commons public domain dedication and {LAW}", "pddl 1 0"),
-    ("cdla-permissive", "community data", f"community data {LAW} agreement permissive( version)?( [12] 0)?", "cdla permissive [12] 0"),
+    ("odbl", "open database|open data commons|odbl", f"open( data commons)?( open)? database {LAW}( odbl)?( v)?( ?1 0)?", "odbl 1 0"),
+    ("odc-by", "open data commons|odc by", f"open data commons attribution {LAW}( v)?( ?1 0)?", "odc by 1 0"),
+    ("pddl", "public domain dedication|pddl", f"open data commons public domain dedication and {LAW}", "pddl 1 0"),
+    ("cdla-permissive", "community data|cdla", f"community data {LAW} agreement permissive( version)?( [12] 0)?", "cdla permissive [12] 0"),
     ("cc0", "cc0|creative commons zero", "(cc0|creative commons zero)( 1 0)?( universal)?", "cc0 1 0"),
     *(
         (label, f"{short}|creative commons", rf"({short}(?! (nc|nd|sa))|creative commons {long}(?! (noncommercial|non|noderiv|no|share)))( {LAW})?( [1234] [05])?( international| unported)?", f"{short} [1234] [05]")
@@ -105,7 +105,7 @@ NOTICES: list[tuple[str, str, str, int, float]] = [
     ("boost", "permission is hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software", 5, 1.0),
     ("unlicense", "free and unencumbered", "this is free and unencumbered software released into the public domain", 5, 1.0),
     ("proprietary", "confidential", "(proprietary and confidential|confidential and proprietary)( information)?", 3, 0.7),
-    ("proprietary", "reproduction", "(no part of this|unauthori[sz]ed) [^ ]+ ?(may be reproduced|reproduction)( or distribution)?( is)?( strictly)?( prohibited)?", 3, 0.6),
+    ("proprietary", "no part of this|unauthorized|unauthorised", "(no part of this|unauthori[sz]ed) [^ ]+ ?(may be reproduced|reproduction)( or distribution)?( is)?( strictly)?( prohibited)?", 3, 0.6),
     ("non-commercial", "commercial use", "(for )?(non commercial use only|not for commercial use|no commercial use)", 3, 0.6),
 ]
 # Every match of a rule holds one of these, or "cc" and "by" as neighbours.

@@ -9,6 +9,8 @@ import math
 import os
 import random
 from collections import Counter
+from dataclasses import replace
+from re import _parser as sre
 
 import numpy as np
 import pytest
@@ -256,6 +258,45 @@ def test_licences(spark):
     assert got[900]["n_words"] == 0 and got[900]["first_word"] is None and got[4]["n_base"] == 0
 
 
+def wordings(pattern: str) -> list[str]:
+    """Texts that a pattern over words matches: the shortest, and one for each other alternative or optional part."""
+    def vary(parts) -> list[str]:
+        found = [""]
+        for kind, value in parts:
+            if kind in (sre.MAX_REPEAT, sre.MIN_REPEAT):
+                least, most, inner = value
+                texts = [vary(inner)[0] * least, *(t * max(least, 1) for t in vary(inner))]
+            elif kind is sre.SUBPATTERN:
+                texts = vary(value[3])
+            elif kind is sre.BRANCH:
+                texts = [t for branch in value[1] for t in vary(branch)]
+            elif kind is sre.IN:
+                texts = [chr(v if k is sre.LITERAL else v[0]) for k, v in value]
+            else:
+                texts = [{sre.LITERAL: chr, sre.NOT_LITERAL: lambda _: "x"}.get(kind, lambda _: "")(value)]
+            found = [found[0] + t for t in texts] + [f + texts[0] for f in found[1:]]
+        return list(dict.fromkeys(found))
+
+    return vary(sre.parse(pattern))
+
+
+def rule_wordings() -> list[str]:
+    names = [text for _, _, name, spdx in license_rules.NAMES for text in wordings(name) + [f"spdx license identifier {t}" for t in wordings(spdx)]]
+    others = [notice[2] for notice in license_rules.NOTICES] + list(license_rules.BASE) + [form.replace("NAME", "mit license") for form, *_ in license_rules.FORMS[:3]]
+    return list(dict.fromkeys(" ".join(t.split()) for t in names + [t for pattern in others for t in wordings(pattern)]))
+
+
+def test_licence_gates_let_every_wording_through(spark, monkeypatch):
+    texts = [f"{text} end" for text in rule_wordings()]
+    docs = frame(spark, texts).repartition(8)
+    gated = by_id(license_rules.scan_licenses(docs))
+    rules = [replace(rule, gate="end") for rule in license_rules.signature_rules()]
+    monkeypatch.setattr(license_rules, "signature_rules", lambda: rules)
+    free = by_id(license_rules.scan_licenses(docs))
+    assert [(texts[k], free[k]["labels"]) for k in range(len(texts)) if gated[k] != free[k]] == []
+    assert sum(free[k]["labels"] != "" for k in range(len(texts))) > 0.9 * len(texts)
+
+
 def test_pipeline_keeps_clean_documents(spark, sf_small):
     result = corpus_pipeline.run(spark, sf_small)
     assert result.count() > 50 and set(result.columns) == {"doc_id", "n_tokens", "ids_sha256", "decoded_sha256"}
