@@ -108,10 +108,11 @@ NOTICES: list[tuple[str, str, str, int, float]] = [
     ("proprietary", "no part of this|unauthorized|unauthorised", "(no part of this|unauthori[sz]ed) [^ ]+ ?(may be reproduced|reproduction)( or distribution)?( is)?( strictly)?( prohibited)?", 3, 0.6),
     ("non-commercial", "commercial use", "(for )?(non commercial use only|not for commercial use|no commercial use)", 3, 0.6),
 ]
-# Every match of a rule holds one of these, or "cc" and "by" as neighbours.
+# Every match of a rule holds one of these, or "cc" and "by" as neighbours. Each lies within one word, so it
+# stands in the raw text too, whatever separates the words.
 CUES = (
-    "license", "licence", "rights reserved", "public domain", "public", "creative", "permission", "provided", "redistribution",
-    "commercial", "confidential", "unauthori", "no part of this", "gplv", "gnu", "cc0", "wtfpl", "0bsd", "zero", "openrail", "cecill", "affero", "mulan",
+    "license", "licence", "reserved", "public", "creative", "permission", "provided", "redistribution",
+    "commercial", "confidential", "reproduc", "gplv", "gnu", "cc0", "wtfpl", "0bsd", "zero", "openrail", "cecill", "affero", "mulan",
 )
 
 

@@ -297,6 +297,16 @@ def test_licence_gates_let_every_wording_through(spark, monkeypatch):
     assert sum(free[k]["labels"] != "" for k in range(len(texts))) > 0.9 * len(texts)
 
 
+def test_licence_cues_are_found_in_wrapped_notices(spark, monkeypatch):
+    texts = ["(c) Acme. All rights\n * reserved.", "No part  of\n// this book may be reproduced.", *(t.replace(" ", "\n # ") for t in rule_wordings())]
+    docs = frame(spark, texts).repartition(8)
+    cued = by_id(license_rules.scan_licenses(docs))
+    assert (cued[0]["labels"], cued[1]["labels"]) == ("all-rights-reserved", "proprietary")
+    monkeypatch.setattr(license_rules, "has_cue", lambda lowered: F.lit(True))
+    free = by_id(license_rules.scan_licenses(docs))
+    assert [(texts[k], free[k]["labels"]) for k in range(len(texts)) if cued[k] != free[k]] == []
+
+
 def test_pipeline_keeps_clean_documents(spark, sf_small):
     result = corpus_pipeline.run(spark, sf_small)
     assert result.count() > 50 and set(result.columns) == {"doc_id", "n_tokens", "ids_sha256", "decoded_sha256"}
