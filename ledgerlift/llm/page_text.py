@@ -2,7 +2,7 @@
 
 Every container element of a page is hashed with all it holds. Containers that occur on many
 different pages of one host are its template (menus, notices, share bars) and are deleted
-wherever they stand. Elements whose tag or class names their purpose are left out too, which
+wherever they stand. Elements whose tag or whole class name tells their purpose are left out too, which
 covers hosts with few pages. If a page marks an article, only its text counts.
 """
 
@@ -31,10 +31,16 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 CONTAINERS = frozenset("div ul ol dl section aside nav header footer table form figure".split())
 CHROME_TAGS = frozenset("nav footer aside form button dialog menu".split())
 MAIN_TAGS = frozenset(["article", "main"])
-CHROME_NAMES = frozenset(
+CHROME_NAMES = "|".join(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies
     disqus footer login masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted related
-    search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    search share sharing sidebar signup social sponsor sponsored subscribe toolbar""".split()
+)
+# A whole class name or id: one of these names or several, perhaps with a place before and a kind of part behind. Others,
+# such as has-sidebar or text-widget, may hold the text itself; what a site repeats in them is found by counting.
+CHROME_NAME = re.compile(
+    rf"(?:(?:site|main|top|bottom|primary|secondary)[_-]+)?(?:{CHROME_NAMES})(?:[_-]+(?:{CHROME_NAMES}))*"
+    r"(?:[_-]+(?:bar|box|buttons|icons|links|list|slot|unit|\d+(?:x\d+)?))?"
 )
 
 
@@ -50,7 +56,7 @@ class Element:
 
 def chrome_by_name(attributes: str) -> bool:
     return bool(attributes) and any(
-        part in CHROME_NAMES for m in PURPOSE.finditer(attributes) for part in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())
+        CHROME_NAME.fullmatch(name) for m in PURPOSE.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").lower().split()
     )
 
 

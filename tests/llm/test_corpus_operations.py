@@ -249,6 +249,16 @@ def test_page_text_without_template(spark):
     assert (got[100], got[101], got[102]) == ("T\nOne two", "", "open bold")
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article><div class='elementor-widget elementor-widget-text-editor'><p>Body</p></div></article>", "Body"),
+    ("<div class='content has-sidebar'><p>Body</p><div class='sidebar'>Links</div></div>", "Body"),
+    ("<div class='widget'>Body</div><div class='box site-footer'>F</div><div id='ad-slot'>A</div><div class='ad_300x250'>A</div>", "Body"),
+    ("<div class='ad-free no-comments'>Body</div><div class='cookie-notice'>C</div><ul class='share-buttons'><li>S</ul>", "Body"),
+])
+def test_only_whole_class_names_mark_page_furniture(page, text):
+    assert [t for t, good in page_text.read_page(page)[0] if good] == [text]
+
+
 def test_licences(spark):
     texts = ["Licensed UNDER the-MIT license. Later: under the mit license", "Apache License, Version 2.0", "see CC BY-NC 4.0", "mit der Zeit",
              "This program is distributed under the terms of the GNU General Public License, version 3.", "All rights reserved."]
