@@ -237,7 +237,15 @@ def near_copies(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
-    """One document of each group of near copies, with all its columns."""
+    """One row of each group of near copies, with all its columns.
+
+    It is the row with the smallest id. If ids are repeated or null, every row counts as a document of its own,
+    and the first row of each group stays. Texts without words all stay.
+    """
+    ids = docs.groupBy(F.col("doc_id").cast("long").alias("id")).count()
+    if ids.filter("id is null or count > 1").count():
+        numbered = stored(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("row")), "numbered")
+        return drop_near_copies(numbered.select("doc_id", "row.text", "row"), how).select("row.*")
     copies = stored(near_copies(docs, how).filter("not kept").select("doc_id").distinct(), "copies")
     unsure = possibly_in(docs, copies, "left_semi")
     return possibly_in(docs, copies, "left_anti").unionByName(

@@ -159,6 +159,18 @@ def test_near_copies_equal_an_exact_join(spark):
     assert near_copies.drop_near_copies(frame(spark, [texts[0]] * 5 + [prose(77, 50)])).count() == 5
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    copied, other, third = (prose(k, 50) for k in (1, 2, 3))
+    for rows, left in (
+        ([(1, copied), (2, copied), (2, other)], [copied, other]),
+        ([(1, copied), (1, copied), (3, ""), (3, "")], ["", "", copied]),
+        ([(None, copied), (None, copied), (None, third), (7, copied)], [copied, third]),
+    ):
+        kept = near_copies.drop_near_copies(spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, row string"))
+        assert kept.columns == ["doc_id", "text", "row"]
+        assert sorted(row["text"] for row in kept.collect()) == sorted(left)
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(0, 60)] + [(100, 101), (5, 5), (None, 3)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(links).collect()}
