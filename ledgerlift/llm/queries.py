@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlift.llm import bpe_tree, interpolated_lm, language_id, leak_search, license_rules, line_quality, near_copies, page_text, token_files, toxic_passages
+from ledgerlift.llm import (
+    bpe_tree, interpolated_lm, language_id, leak_search, license_rules, line_quality, near_copies, page_text, personal_data, target_resampling,
+    token_alignment, token_files, toxic_passages,
+)
 from ledgerlift.llm.storage import corpus_table
 
 
@@ -81,3 +84,22 @@ def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log probability of every document under a language model; part 2 of 7 is held out from learning."""
     scored = interpolated_lm.language_model_scores(corpus_table(spark, sf_dir, "documents"), fold(7) != 2)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers of every document."""
+    return personal_data.detect_personal_data(corpus_table(spark, sf_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quarter of the documents drawn for their likeness to the benchmark texts, with every document's weight."""
+    drawn = target_resampling.resample(corpus_table(spark, sf_dir, "documents"), corpus_table(spark, sf_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Groups and links of a byte-level and a piece tokenizer for every document, with corpus-wide pair counts."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    definition = token_files.tokenizer_definition(os.path.join(folder, "byte_bpe_50k.json"))
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as model:
+        return token_alignment.align_tokenizers(corpus_table(spark, sf_dir, "documents"), definition, model.read())
