@@ -9,7 +9,6 @@ from ledgerlift.functions.text import WS
 
 AMOUNT_TYPE = "decimal(38,6)"
 PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
-JSON_NUMBER_WITH_EXPONENT = r"^-?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+$"
 
 
 def parse_amount(value: Column) -> Column:
@@ -17,8 +16,7 @@ def parse_amount(value: Column) -> Column:
 
     The text is stripped and ``$``, ``,`` and white space are removed; an outer pair of
     parentheses or a leading minus makes it negative; the rest must be a plain decimal
-    number, else the amount is null. JSON numbers written with an exponent are read as
-    numbers. The unit never scales the amount.
+    number, else the amount is null. The unit never scales the amount.
     """
     compact = F.regexp_replace(value, rf"(?U)[$,]|{WS}", "")
     paren = compact.rlike(r"^\(.*\)$")
@@ -30,6 +28,4 @@ def parse_amount(value: Column) -> Column:
     )
     magnitude = F.when(body.rlike(PLAIN_NUMBER), body.try_cast(AMOUNT_TYPE))
     signed = F.when(paren | minus, -magnitude).otherwise(magnitude)
-    return F.when(value.rlike(JSON_NUMBER_WITH_EXPONENT), value.try_cast("double").try_cast(AMOUNT_TYPE)).otherwise(
-        signed
-    ).cast(AMOUNT_TYPE)
+    return signed.cast(AMOUNT_TYPE)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 SUBMISSION_FILE = "/full-submission.txt"
 WRAPPER_FOLDER = "sec-edgar-filings"
+AMENDED_FOLDER = "A"
 
 
 def _seg(path: Column, idx: int) -> Column:
@@ -23,12 +24,19 @@ def is_submission_file(path: Column) -> Column:
     return path.endswith(SUBMISSION_FILE)
 
 
+def _in_amended_form(path: Column) -> Column:
+    """Amended forms are staged in two folders: ``10-K/A``."""
+    return _seg(path, -3) == AMENDED_FOLDER
+
+
 def path_ticker(path: Column) -> Column:
-    return _seg(path, -4)
+    """The company folder, also above the two folders of an amended form."""
+    return F.when(_in_amended_form(path), _seg(path, -5)).otherwise(_seg(path, -4))
 
 
 def path_form(path: Column) -> Column:
-    return _seg(path, -3)
+    """The form as filed: ``10-K``, or ``10-K/A`` for an amended one."""
+    return F.when(_in_amended_form(path), F.concat_ws("/", _seg(path, -4), _seg(path, -3))).otherwise(_seg(path, -3))
 
 
 def path_folder(path: Column) -> Column:
@@ -36,10 +44,15 @@ def path_folder(path: Column) -> Column:
 
 
 def filing_id_of(path: Column) -> Column:
-    """``ticker/form/folder``: the three folder names before the file name."""
+    """``ticker/form/folder`` with the form as filed, as the response store names filings."""
     return F.concat_ws("/", path_ticker(path), path_form(path), path_folder(path))
 
 
+def zone_filing_id(path: Column) -> Column:
+    """The three folder names before the file name, by which raw zone and passage tables name filings."""
+    return F.concat_ws("/", _seg(path, -4), _seg(path, -3), _seg(path, -2))
+
+
 def folder_parts(folder: Column) -> Column:
     return F.split(folder, "-")
 
@@ -67,6 +80,14 @@ def catalog_columns(path: Column) -> list[Column]:
     ]
 
 
+def zone_columns(path: Column) -> list[Column]:
+    """The columns of ``catalog_columns`` for the raw zone, where each folder is one column as it stands."""
+    return [
+        zone_filing_id(path).alias("filing_id"), _seg(path, -4).alias("ticker"), _seg(path, -3).alias("form_type"),
+        *catalog_columns(path)[3:],
+    ]
+
+
 def year4(yy: Column, century_pivot: int | None = 70, digits: str = "+") -> Column:
     """Four-digit year from a two-digit one: 2000+yy below the pivot, else 1900+yy.
 
@@ -90,6 +111,11 @@ def filing_ticker_of(filing_id: Column) -> Column:
     return F.try_element_at(F.split(filing_id, "/"), F.lit(1))
 
 
+def filing_form_of(filing_id: Column) -> Column:
+    """What stands between ticker and folder: ``10-K``, or ``10-K/A`` for an amended filing."""
+    return F.regexp_extract(filing_id, "^[^/]*/(.*)/[^/]*$", 1)
+
+
 def filing_file_year_of(filing_id: Column) -> Column:
     """The folder's second dash part, null when the folder has fewer than three parts."""
     folder = F.try_element_at(F.split(filing_id, "/"), F.lit(-1))

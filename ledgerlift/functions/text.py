@@ -31,3 +31,8 @@ def split_lines(col: Column) -> Column:
 def normalize_newlines(col: Column) -> Column:
     """Turn ``\\r\\n`` and lone ``\\r`` into ``\\n`` (universal newlines)."""
     return F.regexp_replace(col, r"\r\n?", "\n")
+
+
+def normalise_title(text: Column) -> Column:
+    """Lower case with runs of white space collapsed to one space and ends stripped."""
+    return strip(F.regexp_replace(F.lower(text), rf"(?U){WS}+", " "))

@@ -14,8 +14,12 @@ Two readings exist:
   are skipped) or flat arrays of records; anything else is an error row.
 
 Leaf keys ``Statement``, ``Year`` and ``Item`` override the path, also with null; ``value`` and
-``unit`` are read case-sensitively; other leaf keys go to ``extras``. Object keys come back in
-sorted order from Variant, so fact order inside an answer is not the document order.
+``unit`` are read case-sensitively; other leaf keys go to ``extras`` as JSON text. Object keys
+come back in sorted order from Variant, so fact order inside an answer is not the document order.
+
+Numbers stay as written (``1250.0``, ``1e5``, any number of digits). Variant would store them as
+decimals or doubles, so before parsing they become strings that begin with a control character,
+which no JSON text holds as such. The mark also tells a JSON number from the same digits in quotes.
 """
 
 from __future__ import annotations
@@ -23,11 +27,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.amounts import parse_amount
+from ledgerlift.functions.amounts import AMOUNT_TYPE, parse_amount
 from ledgerlift.functions.jsontext import is_strict_json, json_shape, with_repair, without_fence_lines
 
 LEAF_KEYS = ["Statement", "Year", "Item", "value", "unit"]
 FACT_FIELDS = ["statement", "year", "item", "value", "unit", "extras"]
+NUMBER_MARK = "\x01"
+JSON_NUMBER = r"(-?[0-9][0-9.eE+-]*)"
 
 
 def distinct_calls(responses: DataFrame) -> DataFrame:
@@ -35,18 +41,37 @@ def distinct_calls(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["call_id"])
 
 
+def parsed_answer(text: Column) -> Column:
+    """The answer as Variant, its numbers as marked strings.
+
+    Cut at its quotes, a JSON text alternates between structure and string contents once escaped
+    quotes are out of the way; only the structure's numbers are marked.
+    """
+    backslash, quote = "\x02", "\x03"
+    plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit(backslash)), F.lit('\\"'), F.lit(quote))
+    marked = F.transform(
+        F.split(plain, '"', -1),
+        lambda part, at: F.when(at % 2 == 0, F.regexp_replace(part, JSON_NUMBER, r'"\\u0001$1"')).otherwise(part),
+    )
+    joined = F.replace(F.array_join(marked, '"'), F.lit(quote), F.lit('\\"'))
+    return F.try_parse_json(F.replace(joined, F.lit(backslash), F.lit("\\\\")))
+
+
 def _obj(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
-def _field(v: Column, key: str) -> Column:
+def _marked_field(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", "string")
 
 
+def _field(v: Column, key: str) -> Column:
+    return F.translate(_marked_field(v, key), NUMBER_MARK, "")
+
+
 def _extras(v: Column) -> Column:
-    return F.map_filter(
-        F.try_variant_get(v, "$", "map<string,string>"), lambda k, _: ~k.isin(*LEAF_KEYS)
-    )
+    others = F.map_filter(_obj(v), lambda k, _: ~k.isin(*LEAF_KEYS))
+    return F.transform_values(others, lambda _, x: F.regexp_replace(F.to_json(x), r'"\\u0001([^"]*)"', "$1"))
 
 
 def _override(leaf: Column, key: str, path_value: Column) -> Column:
@@ -59,7 +84,7 @@ def _leaf_fact(statement: Column, year: Column, item: Column, leaf: Column) -> C
         _override(leaf, "Statement", statement).alias("statement"),
         _override(leaf, "Year", year).alias("year"),
         _override(leaf, "Item", item).alias("item"),
-        _field(leaf, "value").alias("value"),
+        _marked_field(leaf, "value").alias("value"),
         _field(leaf, "unit").alias("unit"),
         _extras(leaf).alias("extras"),
     )
@@ -111,7 +136,7 @@ def record_facts(v: Column) -> Column:
             _field(e, "Statement").alias("statement"),
             _field(e, "Year").alias("year"),
             _field(e, "Item").alias("item"),
-            _field(e, "value").alias("value"),
+            _marked_field(e, "value").alias("value"),
             _field(e, "unit").alias("unit"),
             _extras(e).alias("extras"),
         ),
@@ -150,20 +175,18 @@ def repair_responses(responses: DataFrame) -> DataFrame:
 def flatten_strict(parsed: DataFrame) -> DataFrame:
     """Fact rows of strictly valid nested answers; a rejected answer gives one marker row.
 
-    Input is ``parse_responses`` output. Columns: call_id, the fact fields and rejected;
+    Input is ``parse_responses`` output. Columns: call_id, the fact fields, rejected and amount;
     a rejected answer yields a single row with null fact fields and rejected true.
     """
-    objects = parsed.where(F.col("valid") & (F.col("shape") == "object")).withColumn(
-        "_v", F.try_parse_json("text")
-    )
+    objects = parsed.where(F.col("valid") & (F.col("shape") == "object")).withColumn("_v", parsed_answer(F.col("text")))
     rejected = nested_rejected(F.col("_v"))
     marker = F.array(F.struct(*[F.lit(None).cast(t).alias(n) for n, t in _FACT_TYPES]))
     facts = F.when(rejected, marker).otherwise(nested_facts(F.col("_v")))
-    return objects.select(
+    return _with_amount(objects.select(
         *[c for c in parsed.columns if c in ("call_id", "filing_id", "query", "call_type")],
         F.inline(facts),
         rejected.alias("rejected"),
-    )
+    ))
 
 
 _FACT_TYPES = [
@@ -172,18 +195,25 @@ _FACT_TYPES = [
 ]
 
 
+def _with_amount(facts: DataFrame) -> DataFrame:
+    """Add ``amount`` and take the mark of JSON numbers off ``value``: those count as they are, text by its format."""
+    written = F.translate("value", NUMBER_MARK, "")
+    amount = F.when(F.startswith("value", F.lit(NUMBER_MARK)), written.try_cast(AMOUNT_TYPE)).otherwise(parse_amount(written))
+    return facts.withColumn("amount", amount).withColumn("value", written)
+
+
 def flatten_lenient(repaired: DataFrame) -> DataFrame:
     """Fact rows of repaired answers that are objects; non-object parts are skipped."""
     # The object test sits inside the generator: a filter on the repaired text would be
     # pushed below the repair projections and inline the whole repair chain into itself.
-    objects = repaired.withColumn("_v", F.try_parse_json("repaired"))
+    objects = repaired.withColumn("_v", parsed_answer(F.col("repaired")))
     v = F.col("_v")
     keep = [c for c in repaired.columns if c in ("call_id", "filing_id", "query", "call_type")]
-    return objects.select(*keep, F.inline(F.when(_obj(v).isNotNull(), nested_facts(v))))
+    return _with_amount(objects.select(*keep, F.inline(F.when(_obj(v).isNotNull(), nested_facts(v)))))
 
 
 def answer_facts(df: DataFrame, text: str = "response_text", keep_errors: bool = True) -> DataFrame:
-    """Repair and read every answer by shape; adds the fact fields and ``error``.
+    """Repair and read every answer by shape; adds the fact fields, ``error`` and ``amount``.
 
     Objects are flattened leniently and arrays read as records; a failed repair or a
     scalar gives one row with null fact fields and ``error`` true (no row at all with
@@ -195,7 +225,7 @@ def answer_facts(df: DataFrame, text: str = "response_text", keep_errors: bool =
     repair projections, where it would inline the repair chain many times over.
     """
     repaired = with_repair(df, text, stage="_stage", text="_repaired").withColumn(
-        "_v", F.try_parse_json("_repaired")
+        "_v", parsed_answer(F.col("_repaired"))
     )
     v = F.col("_v")
     is_object = _obj(v).isNotNull()
@@ -213,7 +243,7 @@ def answer_facts(df: DataFrame, text: str = "response_text", keep_errors: bool =
     if keep_errors:
         facts = facts.otherwise(marker)
     keep = [c for c in df.columns if c != text]
-    return repaired.select(*keep, F.inline(facts))
+    return _with_amount(repaired.select(*keep, F.inline(facts)))
 
 
 def responses_to_facts(responses: DataFrame, keep_errors: bool = True) -> DataFrame:
@@ -222,8 +252,3 @@ def responses_to_facts(responses: DataFrame, keep_errors: bool = True) -> DataFr
         "call_id", "filing_id", "query", "call_type", "response_text"
     )
     return answer_facts(calls, keep_errors=keep_errors)
-
-
-def with_amount(facts: DataFrame) -> DataFrame:
-    """Add ``amount decimal(38,6)`` parsed from ``value``."""
-    return facts.withColumn("amount", parse_amount(F.col("value")))

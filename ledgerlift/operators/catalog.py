@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.functions import paths as P
-from ledgerlift.functions.text import normalize_newlines
+from ledgerlift.functions.text import normalize_newlines, strip
 
 
 def decoded_content(content: Column) -> tuple[Column, Column]:
@@ -93,7 +93,7 @@ def ingest_outcomes(submissions: DataFrame) -> DataFrame:
     valid, text = decoded_content(F.col("content"))
     checked = submission_files(submissions).select(
         "path",
-        *P.catalog_columns(path),
+        *P.zone_columns(path),
         P.folder_is_complete(P.path_folder(path)).alias("_complete"),
         valid.alias("_valid"),
         text.alias("content"),
@@ -145,6 +145,11 @@ def duplicate_staged_content(submissions: DataFrame) -> DataFrame:
     )
 
 
+# Ticker and form of a staged path cut into folders ``s``; amended forms take two folders.
+LISTED_TICKER_SQL = "CASE WHEN s[-3] = 'A' THEN s[-5] ELSE s[-4] END"
+LISTED_FORM_SQL = "CASE WHEN s[-3] = 'A' THEN s[-4] || '/A' ELSE s[-3] END"
+LISTED_ID_SQL = f"{LISTED_TICKER_SQL} || '/' || {LISTED_FORM_SQL} || '/' || s[-2]"
+
 # DuckDB statements of the directory and catalog over the stored tables, used to test the jobs above.
 COMPANY_DIRECTORY_SQL = """
 SELECT entry_key,
@@ -154,24 +159,24 @@ SELECT entry_key,
 FROM company_tickers
 """
 
-FILING_CATALOG_SQL = """
+FILING_CATALOG_SQL = f"""
 WITH parts AS (SELECT string_split(path, '/') AS s FROM submissions),
-folders AS (SELECT s[-4] AS ticker, s[-3] AS form_type, string_split(s[-2], '-') AS f FROM parts)
+folders AS (SELECT {LISTED_TICKER_SQL} AS ticker, {LISTED_FORM_SQL} AS form_type, string_split(s[-2], '-') AS f FROM parts)
 SELECT DISTINCT ticker, form_type, f[1] AS cik, f[2] AS year, f[3] AS filer_number
 FROM folders WHERE len(f) >= 3
 """
 
-STAGED_FILING_IDS_SQL = """
-SELECT DISTINCT s[-4] || '/' || s[-3] || '/' || s[-2] AS filing_id
+STAGED_FILING_IDS_SQL = f"""
+SELECT DISTINCT {LISTED_ID_SQL} AS filing_id
 FROM (SELECT string_split(path, '/') AS s FROM submissions WHERE ends_with(path, '/full-submission.txt'))
 """
 
-SCAN_FILINGS_SQL = """
+SCAN_FILINGS_SQL = f"""
 WITH f AS (
   SELECT path, TRY(decode(content)) AS text, string_split(path, '/') AS s
   FROM submissions WHERE ends_with(path, '/full-submission.txt')
 )
-SELECT path, s[-4] || '/' || s[-3] || '/' || s[-2] AS filing_id, text IS NOT NULL AS valid,
+SELECT path, {LISTED_ID_SQL} AS filing_id, text IS NOT NULL AS valid,
        regexp_replace(text, '\\r\\n?', chr(10), 'g') AS content
 FROM f
 """
@@ -188,39 +193,73 @@ SELECT path, s[-4] || '/' || s[-3] || '/' || s[-2] AS filing_id, s[-4] AS ticker
 FROM g WHERE len(parts) >= 3 AND text IS NOT NULL
 """
 
-DUPLICATE_STAGED_CONTENT_SQL = """
+DUPLICATE_STAGED_CONTENT_SQL = f"""
 WITH f AS (
   SELECT path, content, string_split(path, '/') AS s
   FROM submissions WHERE ends_with(path, '/full-submission.txt') AND length > 0
 )
 SELECT list(path ORDER BY path) AS paths, count(*) AS n_files,
-       list(DISTINCT s[-4] || '/' || s[-3] || '/' || s[-2] ORDER BY s[-4] || '/' || s[-3] || '/' || s[-2]) AS filing_ids
+       list(DISTINCT {LISTED_ID_SQL} ORDER BY {LISTED_ID_SQL}) AS filing_ids
 FROM f GROUP BY content HAVING count(*) >= 2
 """
 
 
+def _tag_value(text: Column, pattern: str) -> Column:
+    """Trimmed first group of the first match, null when missing or empty."""
+    return F.nullif(strip(F.regexp_extract(text, pattern, 1)), F.lit(""))
+
+
 def filing_headers(submissions: DataFrame) -> DataFrame:
     """What each readable submission file says about itself, checked against its folders.
 
     Only the text before the first line that begins with ``<DOCUMENT>`` counts as header, and the
     first line with a label gives its value. ``agrees`` is null where number or form is missing.
     """
-    valid, text = decoded_content(F.col("content"))
-    files = submission_files(submissions).select(
-        "path", P.filing_id_of(F.col("path")).alias("filing_id"), valid.alias("valid"),
-        F.split(text, "(?m)^<DOCUMENT>", 2)[0].alias("header"),
-    ).where("valid")
+    files = scan_filings(submissions).where("valid").select(
+        "path", "filing_id", F.substring_index(F.concat(F.lit("\n"), F.col("content")), "\n<DOCUMENT>", 1).alias("header")
+    )
 
     def value(label: str) -> Column:
-        return F.nullif(F.trim(F.regexp_replace(F.regexp_extract("header", rf"(?m)^\s*{label}(.*)$", 1), r"\s", " ")), F.lit(""))
+        return _tag_value(F.col("header"), rf"\n[^\S\n]*{label}([^\n]*)")
 
     day = value("FILED AS OF DATE:")
     number, form = F.col("accession_number"), F.col("form_type")
-    folders = F.split("filing_id", "/")
+    folder, filed_form = F.substring_index("filing_id", "/", -1), P.filing_form_of(F.col("filing_id"))
     return files.select(
         "path", "filing_id", value("ACCESSION NUMBER:").alias("accession_number"),
         value("CONFORMED SUBMISSION TYPE:").alias("form_type"), value("CENTRAL INDEX KEY:").alias("cik"),
         F.when(day.rlike("^[0-9]{8}$"), F.regexp_replace(day, "^(....)(..)(..)$", "$1-$2-$3")).try_cast("date").alias("filed_date"),
     ).withColumn(
-        "agrees", F.when(number.isNotNull() & form.isNotNull(), (number == folders[2]) & (form == folders[1]))
+        "agrees", F.when(number.isNotNull() & form.isNotNull(), (number == folder) & (form == filed_form))
+    )
+
+
+def submission_documents(submissions: DataFrame) -> DataFrame:
+    """The documents that each readable submission file bundles: the report, exhibits, attachments.
+
+    A document runs from a line that begins with ``<DOCUMENT>`` to one that begins with
+    ``</DOCUMENT>``, to the next document or to the end of the file. Its ``text`` stands between
+    the lines ``<TEXT>`` and the last ``</TEXT>``. Each file is split within its row, so a file of many
+    exhibits causes no shuffle. Columns: path, position (from 1), filing_id, type, file_name, description, text.
+    """
+    parts = F.split(F.concat(F.lit("\n"), F.col("content")), "\n<DOCUMENT>", -1)
+    documents = scan_filings(submissions).where("valid").select(
+        "path", "filing_id", F.posexplode(F.slice(parts, 2, F.size(parts))).alias("at", "part")
+    ).select("path", "filing_id", "at", F.substring_index("part", "\n</DOCUMENT>", 1).alias("document"))
+    split = documents.select(
+        "path", "filing_id", "at", F.substring_index("document", "\n<TEXT>", 1).alias("head"), "document"
+    ).withColumn("body", F.when(F.length("head") < F.length("document"), F.expr("substring(document, length(head) + 8)")))
+    closing = "\n</TEXT>"
+    kept = F.when(
+        F.contains("body", F.lit(closing)),
+        F.expr(f"left(body, length(body) - length(substring_index(body, '{closing}', -1)) - {len(closing)})"),
+    ).otherwise(F.col("body"))
+    return split.withColumn("body", kept).select(
+        "path", (F.col("at") + 1).alias("position"), "filing_id",
+        _tag_value(F.col("head"), r"\n<TYPE>([^\n]*)").alias("type"),
+        _tag_value(F.col("head"), r"\n<FILENAME>([^\n]*)").alias("file_name"),
+        _tag_value(F.col("head"), r"\n<DESCRIPTION>([^\n]*)").alias("description"),
+        # The rest of the <TEXT> line itself is no text.
+        F.when(F.contains("body", F.lit("\n")), F.expr("substring(body, instr(body, '\n') + 1)"))
+        .when(F.col("body").isNotNull(), F.lit("")).alias("text"),
     )

@@ -31,8 +31,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.amounts import parse_amount
-from ledgerlift.functions.text import strip
-from ledgerlift.operators.tables import _kept_tables, _readable
+from ledgerlift.functions.text import normalise_title, strip
+from ledgerlift.operators.tables import kept_tables, readable_documents
 
 YEAR_CELL = r"^(19|20)[0-9]{2}$"
 LETTER = r"(?U)\p{L}"
@@ -42,14 +42,9 @@ SCALE = r"(?i)\bin\s+(thousands|millions|billions)\b"
 NATIVE_CALL_TYPE = "native"
 
 
-def normalise_title(text: Column) -> Column:
-    """Lower case with runs of white space collapsed to one space and ends stripped."""
-    return strip(F.regexp_replace(F.lower(text), r"(?U)\s+", " "))
-
-
 def harvested_tables(docs: DataFrame) -> DataFrame:
     """One row per kept table of each readable document: path, filing_id, table_index, rows."""
-    return _readable(docs).select("path", "filing_id", F.inline(_kept_tables(F.col("markup"))))
+    return readable_documents(docs).select("path", "filing_id", F.inline(kept_tables(F.col("markup"))))
 
 
 def normalised_keywords(keywords: DataFrame) -> DataFrame:

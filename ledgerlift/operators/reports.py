@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlift.functions import paths as P
 from ledgerlift.functions.confidence import DEFAULT_REVIEW_THRESHOLD, HIGH_ABOVE, MEDIUM_ABOVE
 from ledgerlift.operators.calls import INITIAL, REFINEMENT, succeeded
+from ledgerlift.operators.catalog import LISTED_ID_SQL
 
 FAILED_CLEANING = "failed_cleaning"
 FAILED_EXTRACTION = "failed_extraction"
@@ -286,10 +287,10 @@ def orphan_responses(responses: DataFrame, staged_ids: DataFrame) -> DataFrame:
 
 
 # DuckDB statement of the orphan report over the stored tables, used to test the job above.
-ORPHAN_RESPONSES_SQL = """
+ORPHAN_RESPONSES_SQL = f"""
 WITH calls AS (SELECT * FROM responses QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY call_id) = 1),
 staged AS (
-  SELECT DISTINCT s[-4] || '/' || s[-3] || '/' || s[-2] AS filing_id
+  SELECT DISTINCT {LISTED_ID_SQL} AS filing_id
   FROM (SELECT string_split(path, '/') AS s FROM submissions WHERE ends_with(path, '/full-submission.txt'))
 )
 SELECT call_id, filing_id, query, call_type FROM calls c

@@ -46,7 +46,7 @@ def score_facts_per_call(current: DataFrame, threshold: float = DEFAULT_REVIEW_T
     prob = F.col("avg_probability")
     return facts.select(
         "filing_id", "query", "call_type", "call_id",
-        "statement", "year", "item", "value", "unit", "extras",
+        "statement", "year", "item", "value", "unit", "extras", "amount",
         prob.alias("model_probability"),
         confidence_level(prob, unknown=None).alias("confidence_level"),
         needs_review(prob, threshold).alias("needs_review"),

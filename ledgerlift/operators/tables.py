@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlift.functions import paths as P
-from ledgerlift.functions.markup import MARKUP_DDL, MIN_NUMERIC_ROWS, read_markup_batches
-from ledgerlift.functions.text import CELL_GAP, RULER, split_lines, strip
-from ledgerlift.operators.catalog import decoded_content, submission_files
+from ledgerlift.functions.markup import MARKUP_DDL, MIN_NUMERIC_ROWS, read_heading_batches, read_markup_batches
+from ledgerlift.functions.text import CELL_GAP, RULER, normalise_title, split_lines, strip
+from ledgerlift.operators.catalog import decoded_content, scan_filings, submission_files
 
 
 def markup_documents(submissions: DataFrame, complete_folders_only: bool = False) -> DataFrame:
@@ -40,34 +40,22 @@ def markup_documents(submissions: DataFrame, complete_folders_only: bool = False
         text.alias("content"),
     )
     schema = T.StructType.fromDDL(f"path string, filing_id string, valid boolean, markup {MARKUP_DDL}")
-    return spread_for_parsing(docs).mapInArrow(read_markup_batches, schema)
+    return docs.mapInArrow(read_markup_batches, schema)
 
 
-def spread_for_parsing(docs: DataFrame) -> DataFrame:
-    """Spread documents over all cores when the scan yields fewer splits than cores.
-
-    Parsing is CPU-bound Python, so a listing stored as one large file (one split) would
-    otherwise parse in one task. A large archive already arrives in many splits and is
-    left as it is, so its documents are not shuffled.
-    """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() >= cores:
-        return docs
-    return docs.repartition(cores * 2, "path")
-
-
-def _readable(docs: DataFrame) -> DataFrame:
+def readable_documents(docs: DataFrame) -> DataFrame:
+    """Documents that are valid UTF-8 and whose markup could be read."""
     return docs.where(F.col("valid") & F.col("markup").isNotNull() & F.col("markup.error").isNull())
 
 
 def classify_markup(docs: DataFrame) -> DataFrame:
     """path, is_styled for every readable document."""
-    return _readable(docs).select("path", F.col("markup.is_styled").alias("is_styled"))
+    return readable_documents(docs).select("path", F.col("markup.is_styled").alias("is_styled"))
 
 
 def explode_tables(docs: DataFrame) -> DataFrame:
     """One row per table element: path, table_index, tr_count, has_digit."""
-    return _readable(docs).select(
+    return readable_documents(docs).select(
         "path", F.col("markup.is_styled").alias("is_styled"), F.inline("markup.tables")
     ).select("path", "table_index", "tr_count", "has_digit")
 
@@ -79,7 +67,7 @@ def _is_numeric(table: Column) -> Column:
 def filter_numeric_tables(docs: DataFrame) -> DataFrame:
     """Tables of styled documents with a digit and more than five rows; indexes keep gaps."""
     return (
-        _readable(docs)
+        readable_documents(docs)
         .where("markup.is_styled")
         .select("path", F.inline("markup.tables"))
         .where(F.col("has_digit") & (F.col("tr_count") >= MIN_NUMERIC_ROWS))
@@ -94,7 +82,7 @@ def plain_rows(text: Column) -> Column:
     return F.transform(kept, lambda line: F.split(line, CELL_GAP, -1))
 
 
-def _kept_tables(markup: Column) -> Column:
+def kept_tables(markup: Column) -> Column:
     """Array of (table_index, rows) for the tables the document's route keeps."""
     styled = markup["is_styled"]
     kept = F.filter(markup["tables"], lambda t: ~styled | _is_numeric(t))
@@ -129,7 +117,7 @@ def markdown(rows: Column) -> Column:
 def html_table_rows(docs: DataFrame) -> DataFrame:
     """Rows with cells of the numeric tables of styled documents."""
     tables = (
-        _readable(docs)
+        readable_documents(docs)
         .where("markup.is_styled")
         .select("path", F.inline("markup.tables"))
         .where(F.col("has_digit") & (F.col("tr_count") >= MIN_NUMERIC_ROWS))
@@ -141,7 +129,7 @@ def html_table_rows(docs: DataFrame) -> DataFrame:
 
 def text_table_rows(docs: DataFrame) -> DataFrame:
     """Lines and cells of every table of plain documents."""
-    tables = _readable(docs).where("NOT markup.is_styled").select("path", F.inline("markup.tables"))
+    tables = readable_documents(docs).where("NOT markup.is_styled").select("path", F.inline("markup.tables"))
     return tables.select(
         "path", "table_index", F.posexplode(plain_rows(F.col("text"))).alias("pos", "cells")
     ).select("path", "table_index", (F.col("pos") + 1).alias("row_index"), "cells")
@@ -150,7 +138,7 @@ def text_table_rows(docs: DataFrame) -> DataFrame:
 def markdown_tables(markup: Column) -> Column:
     """Array of (table_index, markdown) for the kept tables that have at least one row."""
     rendered = F.transform(
-        _kept_tables(markup),
+        kept_tables(markup),
         lambda t: F.struct(t["table_index"].alias("table_index"), markdown(t["rows"]).alias("markdown")),
     )
     return F.filter(rendered, lambda t: t["markdown"].isNotNull())
@@ -158,12 +146,12 @@ def markdown_tables(markup: Column) -> Column:
 
 def render_markdown(docs: DataFrame) -> DataFrame:
     """One row per kept table with rows: path, table_index, markdown."""
-    return _readable(docs).select("path", F.inline(markdown_tables(F.col("markup"))))
+    return readable_documents(docs).select("path", F.inline(markdown_tables(F.col("markup"))))
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
     """path, is_styled and the array of (table_index, markdown) of each readable document."""
-    return _readable(docs).select(
+    return readable_documents(docs).select(
         "path",
         F.col("markup.is_styled").alias("is_styled"),
         markdown_tables(F.col("markup")).alias("tables"),
@@ -183,7 +171,7 @@ def assemble_passages(cleaned: DataFrame) -> DataFrame:
     """path, filing_id, table_count, passage from ``clean_documents`` output."""
     return cleaned.select(
         "path",
-        P.filing_id_of(F.col("path")).alias("filing_id"),
+        P.zone_filing_id(F.col("path")).alias("filing_id"),
         F.size("tables").alias("table_count"),
         passage_of(F.col("tables")).alias("passage"),
     )
@@ -208,3 +196,22 @@ def filing_cleaning(docs: DataFrame) -> DataFrame:
         .when(~ok, markup["error"])
         .alias("error"),
     )
+
+
+def titled_tables(submissions: DataFrame, queries: DataFrame) -> DataFrame:
+    """Outermost tables that stand under a query's title: path, table_index, query_id, query.
+
+    A title is a line in the table's caption or between the table before it and the table itself, equal to
+    the query but for case and white space. Lines longer than any query are dropped while reading, so
+    the prose between tables never leaves the reader; the rest is an equality join.
+    """
+    asked = queries.select("query_id", "query", normalise_title(F.col("query")).alias("title")).where("title <> ''")
+    longest = asked.agg(F.max(F.length("title"))).first()[0]
+    # Lower-casing can lengthen a letter, so headings may be a little shorter than their titles.
+    most_chars = 2 * (longest or 0)
+    texts = scan_filings(submissions).where("valid").select("path", "content")
+    headings = texts.mapInArrow(
+        lambda batches: read_heading_batches(batches, most_chars), "path string, table_index int, heading string"
+    )
+    named = headings.select("path", "table_index", normalise_title(F.col("heading")).alias("title"))
+    return named.join(asked, "title").select("path", "table_index", "query_id", "query").distinct()

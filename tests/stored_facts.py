@@ -27,3 +27,9 @@ def repaired_facts(spark, sf):
 def strict_facts(spark, sf):
     parsed = A.parse_responses(spark.read.parquet(os.path.join(sf, "responses.parquet")))
     return _by_call(A.flatten_strict(parsed).where("not rejected"))
+
+
+def staged_filing_id(path):
+    """``ticker/form/folder`` of a staged file; the form of an amended filing takes two folders."""
+    folders = path.split("/")[:-1]
+    return "/".join(folders[-4 if folders[-2] == "A" else -3:])

@@ -20,6 +20,8 @@ ANSWERS = {
     "open brace": '{"Cash Flow": {"2021": {"Capex": {"Value": "3", "unit": "k"}}}',
     "renamed": '{"Cash Flow": {"2021": {"Capex": {"Item": "Capital spending", "Year": "2020", "value": "4"}}}}',
     "null year": '{"Cash Flow": {"2021": {"Capex": {"Year": null, "value": "6"}}}}',
+    "as written": '{"A": {"2020": {"x": {"value": 1250.0, "unit": 1e3, "note": {"n": [1.50, null, "7"]}}, "y \\\\": {"value": "1e5"}, "z\\": 4": {"value": -2.5E2}}}}',
+    "many digits": '[{"Item": "9, 8", "Year": 2020, "value": 1234567890123456789012345678901234567890123}]',
     "no json": "no json here at all",
     "wrapper": '{"data": [{"Statement": "A", "Item": "x", "Year": "2020", "value": "1"}]}',
     "scalar": '"just a string"',
@@ -28,19 +30,23 @@ ANSWERS = {
     "not a number": '{"a": NaN}',
 }
 NAMES = list(ANSWERS)
-VALID = {"nested", "fenced", "records", "bad item", "renamed", "null year", "wrapper", "scalar"}
+VALID = {"as written", "many digits", "nested", "fenced", "records", "bad item", "renamed", "null year", "wrapper", "scalar"}
 STAGES = dict.fromkeys(VALID, 1) | {"in prose": 2, "unwrapped": 2, "cut off": 2, "open brace": 3}
 NESTED = {
     ("nested", "Balance Sheet", "2023", "Cash", "1,200", "thousands", ""),
     ("fenced", "Income Statement", "2022", "Revenue", "5", "millions", ""),
     ("in prose", "Income Statement", "2022", "Revenue", "(45)", "USD", ""),
-    ("bad item", "Cash Flow", "2021", "Capex", "3", "k", "note=restated"),
-    ("open brace", "Cash Flow", "2021", "Capex", None, "k", "Value=3"),
+    ("bad item", "Cash Flow", "2021", "Capex", "3", "k", 'note="restated"'),
+    ("open brace", "Cash Flow", "2021", "Capex", None, "k", 'Value="3"'),
     ("renamed", "Cash Flow", "2020", "Capital spending", "4", None, ""),
     ("null year", "Cash Flow", None, "Capex", "6", None, ""),
+    ("as written", "A", "2020", "x", "1250.0", "1e3", 'note={"n":[1.50,null,"7"]}'),
+    ("as written", "A", "2020", "y \\", "1e5", None, ""),
+    ("as written", "A", "2020", 'z": 4', "-2.5E2", None, ""),
 }
 RECORDS = {
     ("records", "Balance Sheet", "2023", "Cash", "10", "k", ""),
+    ("many digits", None, "2020", "9, 8", "1234567890123456789012345678901234567890123", None, ""),
     ("unwrapped", "A", "2020", "x", "1", None, ""),
     ("unwrapped", "A", "2020", "y", "2", None, ""),
 }
@@ -81,7 +87,7 @@ def test_lenient_flattening_skips_what_is_no_object(spark):
 def test_strict_flattening_rejects_whole_answers(spark):
     out = A.flatten_strict(A.parse_responses(_responses(spark))).collect()
     assert [NAMES[r.call_id] for r in out if r.rejected] == ["bad item"]
-    assert _facts(r for r in out if not r.rejected) == {f for f in NESTED if f[0] in ("nested", "fenced", "renamed", "null year")}
+    assert _facts(r for r in out if not r.rejected) == {f for f in NESTED if f[0] in ("nested", "fenced", "renamed", "null year", "as written")}
 
 
 def test_facts_of_every_shape(spark):
@@ -90,6 +96,14 @@ def test_facts_of_every_shape(spark):
     assert _facts(r for r in out if not r.error) == NESTED | RECORDS
 
 
+def test_amounts_of_numbers_and_text(spark):
+    out = A.responses_to_facts(_responses(spark)).where("not error").collect()
+    amounts = {(NAMES[r.call_id], r.item): r.amount for r in out}
+    assert (amounts["as written", "x"], amounts["as written", 'z": 4']) == (1250, -250)
+    assert amounts["as written", "y \\"] is None and amounts["many digits", "9, 8"] is None
+    assert (amounts["nested", "Cash"], amounts["in prose", "Revenue"], amounts["fenced", "Revenue"]) == (1200, -45, 5)
+
+
 def test_no_error_rows_when_not_kept(spark):
     out = A.responses_to_facts(_responses(spark), keep_errors=False)
     assert out.where(F.col("error")).count() == 0

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerlift.plans import jobs
-from stored_facts import strict_facts
+from stored_facts import strict_facts, staged_filing_id
 from test_reports import _plain_amount
 
 
@@ -26,7 +26,7 @@ def _ingested_filing_ids(sf):
             r["content"].decode("utf-8")
         except UnicodeDecodeError:
             continue
-        ids.add("/".join(parts[-4:-1]))
+        ids.add(staged_filing_id(r["path"]))
     return ids
 
 

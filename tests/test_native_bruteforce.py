@@ -9,6 +9,8 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from stored_facts import staged_filing_id
+
 from ledgerlift.functions.markup import read_markup
 from ledgerlift.plans import jobs
 
@@ -82,7 +84,7 @@ def test_table_facts_match_plain_rules(spark, data_dir, scale):
         markup = read_markup(text)
         if markup["error"] is not None:
             continue
-        filing_id = "/".join(parts[-4:-1])
+        filing_id = staged_filing_id(r["path"])
         for t in markup["tables"]:
             if markup["is_styled"]:
                 if not (t["has_digit"] and t["tr_count"] >= 6):
@@ -125,7 +127,7 @@ def test_latest_filing_facts_come_from_each_companys_newest_10k(spark, data_dir,
             continue
         yy = folder[1] if len(folder) > 1 and folder[1].isdigit() and len(folder[1]) < 10 else None
         year4 = -1 if yy is None else int(yy) + (2000 if int(yy) < 70 else 1900)
-        filing_id = "/".join(parts[-4:-1])
+        filing_id = staged_filing_id(r["path"])
         ticker = parts[-4]
         if ticker not in newest or (year4, filing_id) > newest[ticker]:
             newest[ticker] = (year4, filing_id)

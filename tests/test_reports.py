@@ -53,8 +53,6 @@ def test_approx_quantiles_rank_within_one_percent(spark, sf_mid):
 def _plain_amount(value):
     if value is None:
         return None
-    if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+", value):
-        return Decimal(str(float(value))).quantize(Decimal("0.000001"))
     text = re.sub(r"[$,\s]", "", value)
     negative = False
     if re.fullmatch(r"\(.*\)", text):

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerlift.plans import jobs
-from stored_facts import repaired_facts
+from stored_facts import repaired_facts, staged_filing_id
 
 
 def _staged(sf):
@@ -18,7 +18,7 @@ def _staged(sf):
         parts = r["path"].split("/")
         if not r["path"].endswith("/full-submission.txt") or len(parts[-2].split("-")) < 3:
             continue
-        filing_id = "/".join(parts[-4:-1])
+        filing_id = staged_filing_id(r["path"])
         try:
             r["content"].decode("utf-8")
             valid[filing_id] |= True
