@@ -13,24 +13,30 @@ from pyspark.sql import functions as F
 
 from ledgerlift import sinks
 from ledgerlift.functions import paths as P
-from ledgerlift.functions.amounts import parse_amount
 from ledgerlift.functions.confidence import DEFAULT_REVIEW_THRESHOLD
 from ledgerlift.operators import answers as A
 from ledgerlift.operators import calls as C
 from ledgerlift.operators import catalog as CAT
+from ledgerlift.operators import history as H
 from ledgerlift.operators import native as N
 from ledgerlift.operators import requests as RQ
 from ledgerlift.operators import reports as R
 from ledgerlift.operators import scoring as S
 from ledgerlift.operators import selection as SEL
 from ledgerlift.operators import tables as TB
+from ledgerlift.operators import tracing as TR
+from ledgerlift.operators.inference import Model, RetryPolicy, call_ids, stored_answers_model
 from ledgerlift.plans import runs
+from ledgerlift.plans.commits import Commits
 from ledgerlift.plans.curated import CuratedFacts
-from ledgerlift.session import ship_package, work_dir
+from ledgerlift.plans.requested import RequestedRun
+from ledgerlift.session import ensure_checkpoint_dir, ship_package, work_dir
 from ledgerlift.sources.tables import read_table
 from ledgerlift.streaming.ingest import IncrementalIngest
 
 RAW_ZONE_PARTITIONS = ["form_type", "year"]
+# Stored answers need no waits between attempts.
+REPLAY = RetryPolicy(waits=())
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -98,13 +104,8 @@ def select_filings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def request_selection(spark: SparkSession, base_dir: str, k: int = 1, century_pivot: int = 70) -> DataFrame:
     """Requested filings, newest k per ticker and form."""
-    submissions = _t(spark, base_dir, "submissions")
-    ids = CAT.staged_filing_ids(submissions)
-    selected = SEL.select_filings(_t(spark, base_dir, "filing_requests"), ids).join(
-        ids.select("filing_id", "year"), "filing_id"
-    )
-    ranked = SEL.newest_per_company(selected, k, century_pivot, digits="{2}")
-    return ranked.select("filing_id", "ticker", "form_type", "cik", "year4", "file_index")
+    ids = CAT.staged_filing_ids(_t(spark, base_dir, "submissions"))
+    return SEL.newest_requested(_t(spark, base_dir, "filing_requests"), ids, k, century_pivot)
 
 
 def unresolved_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -308,6 +309,24 @@ def refinement_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return RQ.refinement_requests(_passages(spark, base_dir), _t(spark, base_dir, "responses"))
 
 
+def batch_inference(spark: SparkSession, base_dir: str, model: Model | None = None) -> DataFrame:
+    """First-pass answers to every passage and query, stored once; without a model the stored answers are replayed."""
+    asked = model or stored_answers_model(_responses(spark, base_dir))
+    scored = asked.score(initial_requests(spark, base_dir), RetryPolicy() if model else REPLAY)
+    answers = call_ids(scored).select(
+        "call_id", "filing_id", "path", "query_id", "query", "call_type", "response_text", "logprobs", "attempts", "error", "model"
+    )
+    return sinks.write_parquet_and_read_back(spark, answers, work_dir(spark, "batch_inference"))
+
+
+def two_pass_extract(spark: SparkSession, base_dir: str, model: Model | None = None) -> DataFrame:
+    """Both passes for every passage and query in the shape of the response store; replays stored answers without a model."""
+    return runs.two_pass_extract(
+        spark, _passages(spark, base_dir), _t(spark, base_dir, "extraction_queries"),
+        model or stored_answers_model(_responses(spark, base_dir)), work_dir(spark, "two_pass_extract"), policy=None if model else REPLAY,
+    )
+
+
 # --- answers -------------------------------------------------------------------------
 
 def _responses(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -338,13 +357,13 @@ def flatten_lenient(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def responses_to_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Facts of every repaired answer read by its shape, with an error row for answers of no usable shape."""
-    return A.responses_to_facts(_responses(spark, base_dir))
+    return A.responses_to_facts(_responses(spark, base_dir)).drop("amount")
 
 
 def parse_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Signed decimal amounts of all extracted fact values, accepting parentheses and minus signs."""
     facts = A.responses_to_facts(_responses(spark, base_dir), keep_errors=False)
-    return facts.select("call_id", "statement", "year", "item", "value", parse_amount(F.col("value")).alias("amount"))
+    return facts.select("call_id", "statement", "year", "item", "value", "amount")
 
 
 def approx_distinct_items(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -417,7 +436,7 @@ def approx_call_time_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_facts_per_call(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_REVIEW_THRESHOLD) -> DataFrame:
     """Facts of each pass's current call stamped with that call's confidence figures."""
     current = S.scored_current_calls(_responses(spark, base_dir))
-    return S.score_facts_per_call(current, threshold).drop("call_time_seconds")
+    return S.score_facts_per_call(current, threshold).drop("amount", "call_time_seconds")
 
 
 def score_facts_final(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_REVIEW_THRESHOLD) -> DataFrame:
@@ -446,8 +465,7 @@ def attach_provenance(spark: SparkSession, base_dir: str) -> DataFrame:
 def pass_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Facts on which the two passes of one filing and query disagree, or which only one pass has."""
     current = S.scored_current_calls(_responses(spark, base_dir))
-    facts = S.score_facts_per_call(current).withColumn("amount", parse_amount(F.col("value")))
-    return R.pass_disagreement(facts)
+    return R.pass_disagreement(S.score_facts_per_call(current))
 
 
 # --- runs ----------------------------------------------------------------------------
@@ -478,25 +496,58 @@ def basic_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored
 
 
-def enhanced_extraction(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_REVIEW_THRESHOLD, run_id: str = "enhanced") -> DataFrame:
-    """Enhanced run with all of its outputs.
+def enhanced_extraction(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_REVIEW_THRESHOLD,
+                        run_dir: str | None = None) -> DataFrame:
+    """Enhanced run with all of its outputs, resumable under a ``run_dir`` that the caller names.
 
     Stores the facts once (Parquet) and exports from that copy: pass 1, pass 2 and the
     combined facts as CSV, filing status and statistics as CSV (written even when no
-    filing yields rows), and the run's call log appended to the history. A rerun
-    overwrites its own folder, so a stopped run resumes by running again.
+    filing yields rows). The run's call log joins the history that all runs under the session's
+    shared folder have in common, as the partition named like the run's folder. Each output gets a mark when it is
+    finished; a stopped run that starts again with the same folder goes on with the first one
+    without a mark, and a finished one only reads its facts. Without ``run_dir`` each call is a run of its own.
     """
-    validity, run = _enhanced(spark, base_dir, threshold, with_file_index=True)
-    out = work_dir(spark, "enhanced_extraction")
-    facts = sinks.write_parquet_and_read_back(spark, run.facts, f"{out}/facts")
-    sinks.write_facts(facts, f"{out}/csv", by=["call_type"])
+    out = (run_dir or work_dir(spark, "enhanced_extraction")).rstrip("/")
+    commits = Commits(spark, f"{out}/commits")
+    validity, run = _enhanced(spark, base_dir, threshold, with_file_index="facts" not in commits.finished())
+    commits.once("facts", lambda: sinks.write_parquet(run.facts, f"{out}/facts"))
+    facts = sinks.read_parquet(spark, f"{out}/facts", run.facts.schema)
+    commits.once("csv", lambda: sinks.write_facts(facts, f"{out}/csv", by=["call_type"]))
     status, stats = runs.enhanced_reports(validity, _responses(spark, base_dir), runs.EnhancedRun(facts, run.current, run.metrics), threshold)
-    sinks.write_statistics(status, f"{out}/filing_status")
-    sinks.write_statistics(stats, f"{out}/filing_statistics")
-    sinks.write_call_log(C.call_log(_responses(spark, base_dir)), f"{out}/call_log_history", run_id)
+    commits.once("filing_status", lambda: sinks.write_statistics(status, f"{out}/filing_status"))
+    commits.once("filing_statistics", lambda: sinks.write_statistics(stats, f"{out}/filing_statistics"))
+    history = f"{ensure_checkpoint_dir(spark).rstrip('/')}/ledgerlift/call_log_history"
+    commits.once("call_log", lambda: sinks.write_call_log(C.call_log(_responses(spark, base_dir)), history, out.rsplit("/", 1)[-1]))
     return facts
 
 
+def requested_extraction(spark: SparkSession, base_dir: str, k: int = 1, threshold: float = DEFAULT_REVIEW_THRESHOLD,
+                         model: Model | None = None, run_dir: str | None = None) -> DataFrame:
+    """From user requests to scored facts: newest k filings per company and form, both passes, every stored query.
+
+    ``model`` is any model; by default the stored answers are replayed. With a ``run_dir`` a stopped run resumes.
+    """
+    ship_package(spark)
+    run = RequestedRun(
+        spark, run_dir or work_dir(spark, "requested_extraction"), model or stored_answers_model(_responses(spark, base_dir)),
+        RetryPolicy() if model else REPLAY,
+    )
+    return run.run(
+        lambda: request_selection(spark, base_dir, k), _t(spark, base_dir, "submissions"), _t(spark, base_dir, "extraction_queries"), threshold
+    )
+
+
+def pending_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model calls still to be made for the requested filings that have tables, with earlier failures."""
+    submissions = _t(spark, base_dir, "submissions")
+    chosen = sinks.write_parquet_and_read_back(spark, select_filings(spark, base_dir).select("filing_id"), work_dir(spark, "chosen"))
+    ship_package(spark)
+    files = CAT.submission_files(submissions).withColumn("filing_id", P.filing_id_of(F.col("path"))).join(chosen, "filing_id", "left_semi")
+    with_tables = TB.filing_cleaning(TB.markup_documents(files.drop("filing_id"))).where("table_count > 0").select("filing_id").distinct()
+    wanted = with_tables.crossJoin(_t(spark, base_dir, "extraction_queries").select("query").distinct())
+    return RQ.pending_calls(wanted, _responses(spark, base_dir))
+
+
 def _reports(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_REVIEW_THRESHOLD):
     validity, run = _enhanced(spark, base_dir, threshold)
     status, stats = runs.enhanced_reports(validity, _responses(spark, base_dir), run, threshold)
@@ -599,3 +650,51 @@ def enhanced_facts(spark: SparkSession, base_dir: str, threshold: float = DEFAUL
 def filing_headers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number, form, registrant and filing date from each filing's own header."""
     return CAT.filing_headers(_t(spark, base_dir, "submissions"))
+
+
+def submission_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report, exhibits and attachments that each submission file bundles, one row each."""
+    return CAT.submission_documents(_t(spark, base_dir, "submissions"))
+
+
+def titled_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tables that stand under a stored query's title."""
+    ship_package(spark)
+    return TB.titled_tables(_t(spark, base_dir, "submissions"), _t(spark, base_dir, "extraction_queries"))
+
+
+# --- trust and history ---------------------------------------------------------------
+
+def _traced(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_REVIEW_THRESHOLD) -> tuple[DataFrame, DataFrame]:
+    """Enhanced facts and their sources; facts and the index of table numbers are stored once."""
+    _, run = _enhanced(spark, base_dir, threshold)
+    facts = sinks.write_parquet_and_read_back(spark, run.facts, work_dir(spark, "traced_facts"))
+    numbers = TR.table_numbers(_docs(spark, base_dir, complete_only=True))
+    return facts, TR.fact_sources(facts, sinks.write_parquet_and_read_back(spark, numbers, work_dir(spark, "table_numbers")))
+
+
+def fact_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every extracted figure with the tables of its filing that hold it; none means it may be invented."""
+    return _traced(spark, base_dir)[1]
+
+
+def confidence_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per pass and confidence level, the share of extracted figures that stand in the filing."""
+    return TR.confidence_calibration(_traced(spark, base_dir)[1])
+
+
+def review_list(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_REVIEW_THRESHOLD) -> DataFrame:
+    """Extracted figures that a person should check, with the reasons."""
+    return TR.review_list(*_traced(spark, base_dir, threshold))
+
+
+def fact_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every reported version of each company figure with the days on which it was the latest known."""
+    _, run = _enhanced(spark, base_dir)
+    dates = H.filing_dates(CAT.filing_headers(_t(spark, base_dir, "submissions")))
+    return H.fact_history(run.facts.where(F.col("call_type") == C.REFINEMENT), dates)
+
+
+def year_over_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change of every company's line items against the year before, each at its latest reported amount."""
+    return H.year_over_year(fact_history(spark, base_dir))

@@ -17,14 +17,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlift import sinks
 from ledgerlift.functions import paths as P
-from ledgerlift.functions.amounts import parse_amount
 from ledgerlift.functions.confidence import DEFAULT_REVIEW_THRESHOLD
 from ledgerlift.functions.jsontext import is_strict_json, json_shape, without_fence_lines
 from ledgerlift.operators import reports as R
 from ledgerlift.operators.answers import flatten_strict
 from ledgerlift.operators.calls import REFINEMENT, current_call_rows
 from ledgerlift.operators.catalog import decoded_content, submission_files
+from ledgerlift.operators.inference import Model, RetryPolicy, call_ids
+from ledgerlift.operators.requests import initial_requests, refinement_requests
 from ledgerlift.operators.scoring import (
     attach_provenance,
     filing_recency,
@@ -78,7 +80,6 @@ def basic_run(filing_ids: DataFrame, responses: DataFrame) -> tuple[DataFrame, D
     flat = flatten_strict(readings)
     facts = (
         flat.where(~F.col("rejected"))
-        .withColumn("amount", parse_amount(F.col("value")))
         .withColumn("ticker", P.filing_ticker_of(F.col("filing_id")))
         .withColumn("file_year", P.filing_file_year_of(F.col("filing_id")))
         .select(*BASIC_COLUMNS)
@@ -119,7 +120,7 @@ def enhanced_run(
         recency = filing_recency(files)
     else:
         recency = files.sparkSession.createDataFrame([], "filing_id string, file_index int")
-    facts = attach_provenance(scored, recency, metrics).withColumn("amount", parse_amount(F.col("value")))
+    facts = attach_provenance(scored, recency, metrics)
     return EnhancedRun(facts=facts.select(*ENHANCED_COLUMNS), current=current, metrics=metrics)
 
 
@@ -150,8 +151,7 @@ def two_pass_extract(
     spark,
     passages: DataFrame,
     queries: DataFrame,
-    backend_factory,
-    model: str,
+    model: Model,
     out_dir: str,
     shape: str = "flat",
     policy=None,
@@ -164,17 +164,9 @@ def two_pass_extract(
     follow. The result has the columns of the response store, so every scoring and report
     job runs on it unchanged. A failed first call gets no refinement call.
     """
-    from ledgerlift import sinks
-    from ledgerlift.operators.inference import RetryPolicy, batch_inference, call_ids
-    from ledgerlift.operators.requests import initial_requests, refinement_requests
-
     policy = policy or RetryPolicy()
-    first = call_ids(
-        batch_inference(initial_requests(passages, queries, shape), backend_factory, model, 0.0, policy, partitions)
-    ).select(*RESPONSE_COLUMNS)
+    first = call_ids(model.score(initial_requests(passages, queries, shape), policy, partitions)).select(*RESPONSE_COLUMNS)
     first = sinks.write_parquet_and_read_back(spark, first, f"{out_dir}/initial")
-    second = call_ids(
-        batch_inference(refinement_requests(passages, first), backend_factory, model, 0.0, policy, partitions)
-    ).select(*RESPONSE_COLUMNS)
+    second = call_ids(model.score(refinement_requests(passages, first), policy, partitions)).select(*RESPONSE_COLUMNS)
     second = sinks.write_parquet_and_read_back(spark, second, f"{out_dir}/refinement")
     return first.unionByName(second)

@@ -7,8 +7,9 @@ import sys
 
 from pyspark import cloudpickle
 
-from ledgerlift.operators.inference import RetryPolicy, batch_inference, call_with_retries
+from ledgerlift.operators.inference import Model, RetryPolicy, batch_inference, call_with_retries
 from ledgerlift.operators.requests import initial_requests, refinement_requests
+from ledgerlift.plans import jobs
 from ledgerlift.plans.runs import two_pass_extract
 
 # The backend below is defined in this test module, which the workers cannot import.
@@ -82,7 +83,7 @@ def test_batch_inference_isolates_errors(spark):
 
 
 def test_two_pass_refines_only_successful_first_answers(spark, tmp_path):
-    out = two_pass_extract(spark, _passages(spark), _queries(spark), flaky_factory, "m", str(tmp_path / "run"),
+    out = two_pass_extract(spark, _passages(spark), _queries(spark), Model("m", flaky_factory), str(tmp_path / "run"),
                            policy=NO_WAIT).collect()
     first = [r for r in out if r.call_type == "initial_call"]
     second = [r for r in out if r.call_type == "refinement_call"]
@@ -104,3 +105,12 @@ def test_refinement_request_carries_raw_first_answer(spark):
     reqs = refinement_requests(_passages(spark), responses).collect()
     assert [(r.filing_id, r.initial_call_id) for r in reqs] == [("A/10-K/1-20-1", 2)]
     assert "later" in reqs[0].prompt and "Table 1" in reqs[0].prompt
+
+
+def test_stored_answers_go_through_both_passes(spark, sf_mid):
+    out = jobs.two_pass_extract(spark, sf_mid).collect()
+    answered = {(r.filing_id, r.query) for r in out if r.call_type == "initial_call" and r.error is None}
+    assert answered and {(r.filing_id, r.query) for r in out if r.call_type == "refinement_call"} == answered
+    stored = {(r.filing_id, r.query, r.call_type) for r in jobs.current_calls(spark, sf_mid).collect()}
+    assert all((r.error is None) == ((r.filing_id, r.query, r.call_type) in stored) for r in out)
+    assert len({r.call_id for r in out}) == len(out)
