@@ -137,7 +137,7 @@ def signature_rules() -> list[Rule]:
 
 def numbered(pattern: str) -> str:
     """A pattern over words as one over numbered words (``7#the 8#mit``), matching whole words."""
-    spaced = pattern.replace(" ?", "( )?")
+    spaced = pattern.replace("[^ ]", r"\S").replace(" ?", "( )?")
     return rf"(?<= )\d+#(?:{spaced.replace('( )?', '(?: [0-9]+#)?').replace(' ', ' [0-9]+#').replace('[0-9]+#[0-9]+#', '[0-9]+#')})(?= )"
 
 
@@ -203,19 +203,17 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     words = F.trim(F.regexp_replace(text, NOT_WORD, " "))
     none = "array<struct<first:bigint,minus_last:bigint,minus_priority:int,label:string,certainty:double,base:boolean>>"
     found = F.when(has_cue(F.lower("text")), detections(F.col("words"))).otherwise(F.array().cast(none))
-    start = F.struct(F.array().cast(none).alias("kept"), F.lit(-1).cast("long").alias("end"), F.lit(0).alias("priority"))
-    # In order of place, a match lies within an earlier one exactly if none of those ends later.
-    resolved = F.aggregate(
-        F.col("found"), start,
-        lambda acc, m: F.when(
-            m["base"] | (-m["minus_last"] > acc["end"]) | (m["minus_priority"] < acc["priority"]),
-            F.struct(
-                F.concat(acc["kept"], F.array(m)).alias("kept"), F.greatest(-m["minus_last"], acc["end"]).alias("end"),
-                F.when(-m["minus_last"] > acc["end"], m["minus_priority"]).otherwise(F.least(m["minus_priority"], acc["priority"])).alias("priority"),
-            ),
-        ).otherwise(acc),
-        lambda acc: acc["kept"],
-    )
+    # In order of place, a match lies within an earlier one of at least its priority exactly if one of those ends no sooner.
+    start = F.struct(F.array().cast(none).alias("kept"), F.array_repeat(F.lit(-1).cast("long"), 10).alias("ends"))
+
+    def resolve(seen: Column, m: Column) -> Column:
+        priority, last = -m["minus_priority"], -m["minus_last"]
+        covered = F.exists(F.slice(seen["ends"], priority + 1, F.lit(10)), lambda end: end >= last)
+        ends = F.transform(seen["ends"], lambda end, k: F.when(k == priority, F.greatest(end, last)).otherwise(end))
+        kept = F.struct(F.concat(seen["kept"], F.array(m)).alias("kept"), ends.alias("ends"))
+        return F.when(m["base"] | ~covered, kept).otherwise(seen)
+
+    resolved = F.aggregate(F.col("found"), start, resolve, lambda seen: seen["kept"])
     return (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), words.alias("words"))
         .select("doc_id", "words", found.alias("found"))

@@ -248,6 +248,7 @@ def drop_near_copies(docs: DataFrame, how: Similarity = Similarity()) -> DataFra
         return drop_near_copies(numbered.select("doc_id", "row.text", "row"), how).select("row.*")
     copies = stored(near_copies(docs, how).filter("not kept").select("doc_id").distinct(), "copies")
     unsure = possibly_in(docs, copies, "left_semi")
+    own = "_".join(["copy", *docs.columns])  # no column of the documents has this name
     return possibly_in(docs, copies, "left_anti").unionByName(
-        unsure.join(copies.withColumnRenamed("doc_id", "copy_id"), unsure["doc_id"] == F.col("copy_id"), "left_anti")
+        unsure.join(copies.withColumnRenamed("doc_id", own), unsure["doc_id"] == F.col(own), "left_anti")
     )

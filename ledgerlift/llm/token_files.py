@@ -1,7 +1,7 @@
 """Token ids of a corpus in seekable compressed files.
 
 A file holds independent Zstandard frames, each with the ids of some whole documents as 32-bit
-little-endian integers, then a frame with the documents' ids and lengths, then the seek table of
+little-endian integers, then a frame with the documents' ids, marks of missing ids, and lengths, then the seek table of
 the Zstandard seekable format: sizes and a checksum per frame, in a skippable frame at the end.
 Any Zstandard reader can decompress the whole file; ``TokenFile`` decompresses only the frames
 that hold the documents asked for.
@@ -68,7 +68,7 @@ class PackedWords(dict):
         if len(self) >= self.most:
             self.clear()
         text = word.decode("utf-8", "replace")
-        if max(text) >= "ɐ":  # may need composing first, which the tokenizer does
+        if max(text) >= "ɐ" or "İ" in text:  # may need composing first or lower-case to two letters, which the tokenizer does
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             value = struct.pack(f"<{len(ids)}I", *ids)
         elif text.isalpha():
@@ -106,7 +106,7 @@ def write_token_file(path: str, documents: Iterable[tuple[int | None, bytes]], f
     """Write packed documents in the order given; returns the numbers of documents and ids."""
     system, name = open_fs(path)
     press = zstandard.ZstdCompressor(level=3)
-    entries, ids, lengths, held, size = [], [], [], [], 0
+    entries, ids, missing, lengths, held, size = [], [], [], [], [], 0
     with system.open_output_stream(name, compression=None) as out:
         def put(data: bytes) -> None:
             frame = press.compress(data)
@@ -114,7 +114,8 @@ def write_token_file(path: str, documents: Iterable[tuple[int | None, bytes]], f
             entries.append(struct.pack("<III", len(frame), len(data), xxhash.xxh64_intdigest(data) & 0xFFFFFFFF))
 
         for doc_id, packed in documents:
-            ids.append(-1 if doc_id is None else doc_id)
+            ids.append(doc_id or 0)
+            missing.append(doc_id is None)
             lengths.append(len(packed) // 4)
             held.append(packed)
             size += len(packed)
@@ -123,7 +124,7 @@ def write_token_file(path: str, documents: Iterable[tuple[int | None, bytes]], f
                 held, size = [], 0
         if size:
             put(b"".join(held))
-        put(np.array([ids, lengths], "<i8").tobytes())
+        put(np.array([ids, missing, lengths], "<i8").tobytes())
         table = b"".join(entries) + struct.pack("<IBI", len(entries), CHECKSUMS, SEEKABLE)
         out.write(struct.pack("<II", SKIPPABLE, len(table)) + table)
     return len(ids), sum(lengths)
@@ -142,7 +143,8 @@ class TokenFile:
         table = np.frombuffer(self.file.read_at(12 * count, end - 9 - 12 * count), "<u4").reshape(-1, 3)
         self.sizes, self.checksums = table[:, :2].astype(np.int64), table[:, 2]
         self.offsets = np.concatenate(([0], np.cumsum(self.sizes[:, 0])))
-        self.doc_ids, self.lengths = np.frombuffer(self.frame(count - 1), "<i8").reshape(2, -1)
+        self.doc_ids, missing, self.lengths = np.frombuffer(self.frame(count - 1), "<i8").reshape(3, -1)
+        self.missing = missing > 0
         self.starts = np.concatenate(([0], np.cumsum(self.lengths)))
         self.frame_starts = np.concatenate(([0], np.cumsum(self.sizes[:-1, 1]) // 4))
 
@@ -200,8 +202,13 @@ def write_corpus(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     return stored(ordered.mapInArrow(run, MANIFEST), "token-manifest")
 
 
-def read_corpus(manifest: DataFrame) -> DataFrame:
-    """Place, length and checksum of every document, read from the files of a manifest."""
+def read_corpus(manifest: DataFrame, tokens_per_task: int = 8_000_000) -> DataFrame:
+    """Place, length and checksum of every document, read from the files of a manifest.
+
+    Spark sees only the short list of files, so the number of tasks is set from the ids they hold.
+    """
+    size = manifest.agg(F.count(F.lit(1)).alias("files"), F.sum("n_tokens").alias("tokens")).first()
+    tasks = max(1, min(size["files"], -(-(size["tokens"] or 0) // tokens_per_task)))
     before = Window.orderBy(F.col("first_id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     files = manifest.withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
@@ -211,11 +218,11 @@ def read_corpus(manifest: DataFrame) -> DataFrame:
                 file = TokenFile(path)
                 sums = [zlib.crc32(ids.tobytes()) for _, ids in file.documents()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(file.doc_ids, mask=file.doc_ids < 0), pa.array(file.starts[:-1] + base), pa.array(file.lengths),
+                    [pa.array(file.doc_ids, mask=file.missing), pa.array(file.starts[:-1] + base), pa.array(file.lengths),
                      pa.array(sums, pa.int64())], names=[c.split()[0] for c in RESULT.split(", ")],
                 )
 
-    return files.select("path", "base").repartition(F.col("path")).mapInArrow(run, RESULT)
+    return files.select("path", "base").repartition(tasks).mapInArrow(run, RESULT)
 
 
 def tokenizer_definition(path: str) -> str:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 from collections import Counter
 from dataclasses import replace
 from re import _parser as sre
@@ -227,6 +228,27 @@ def test_token_files_round_trip(spark, tmp_path):
         list(token_files.TokenFile(path).documents())
 
 
+def test_tokens_of_all_scripts_equal_the_library():
+    definition = token_files.tokenizer_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    plain, ours = tokenizers.Tokenizer.from_str(definition), token_files.DocumentEncoder(definition)
+    plain.encode_special_tokens = True
+    rng = random.Random(8)
+    ranges = [(32, 127), (0xA0, 0x250), (0x250, 0x600), (0x900, 0xA00), (0x3040, 0x30FF), (0x1F600, 0x1F640), (1, 32)]
+    texts = ["İstanbul", "<|endoftext|>"] + ["".join(chr(rng.randrange(*rng.choice(ranges))) for _ in range(rng.randint(1, 25))) for _ in range(4000)]
+    for text in texts:
+        assert np.frombuffer(ours.packed(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
+def test_token_files_are_read_in_many_tasks(spark):
+    definition = token_files.tokenizer_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    docs = spark.createDataFrame([(k - 20, prose(k, 50)) for k in range(40)] + [(None, "none"), (3, "again")], "doc_id long, text string").repartition(8)
+    manifest = token_files.write_corpus(docs, definition, end_id=1)
+    read = token_files.read_corpus(manifest, tokens_per_task=300)
+    assert sorted(r["doc_id"] for r in read.collect() if r["doc_id"] is not None) == sorted([*range(-20, 20), 3])
+    assert read.rdd.getNumPartitions() == min(manifest.count(), -(-sum(r["n_tokens"] for r in manifest.collect()) // 300))
+    assert token_files.read_corpus(token_files.write_corpus(docs.limit(0), definition, end_id=1)).count() == 0
+
+
 def test_tree_encoding_equals_encoding_at_once():
     ranks = bpe_tree.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     whole = tiktoken.Encoding("whole", pat_str=bpe_tree.PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -268,7 +290,30 @@ def test_page_text_without_template(spark):
     ("<div class='ad-free no-comments'>Body</div><div class='cookie-notice'>C</div><ul class='share-buttons'><li>S</ul>", "Body"),
 ])
 def test_only_whole_class_names_mark_page_furniture(page, text):
-    assert [t for t, good in page_text.read_page(page)[0] if good] == [text]
+    assert page_text.chosen_text(page_text.read_page(page)[0]) == [text]
+
+
+STORY = "The body of the story is told in a few plain words."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<form id='aspnetForm'><div>Menu<article><p>{STORY}</article></div></form>", [STORY]),
+    (f"<form id='aspnetForm'><input name=a><div><p>{STORY}<p>And on.</div></form>", [STORY, "And on."]),
+    (f"<div><p>{STORY}</div><form><label>Name</label><p>Write to us</form>", [STORY]),
+    (f"<div><h1>Title</h1><p>{STORY}<p>{STORY}</div><article>More</article>", ["Title", STORY, STORY, "More"]),
+    (f"<article><p>{STORY}</article><ol class='comment-list'><li><article class='comment-body'><p>{STORY}{STORY}</article></ol>", [STORY]),
+    ("<article><pre>x = 1 <span class='token comment'># one</span></pre><p>so <math><mi>y</mi></math> is<span class='ad'>Buy</span> 2</article>", ["x = 1 # one", "so y is", "2"]),
+])
+def test_text_of_common_page_layouts(page, text):
+    assert page_text.chosen_text(page_text.read_page(page)[0]) == text
+
+
+def test_host_counts_alone_clean_a_site(spark):
+    """No tag or class tells the parts of these pages apart."""
+    top, side = "<div><div>Shop</div><div>Offers</div></div>", "<div><p>About this site and the people who write it</div>"
+    rows = [(k, "http://c.example/x", f"<body>{top}<div><p>{prose(k, 12)}</div>{side}</body>") for k in range(6)]
+    got = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {k: prose(k, 12) for k in range(6)}
 
 
 def test_licences(spark):
@@ -280,6 +325,59 @@ def test_licences(spark):
     assert got[900]["n_words"] == 0 and got[900]["first_word"] is None and got[4]["n_base"] == 0
 
 
+def test_a_match_gives_way_only_to_a_stronger_one_around_it(spark):
+    texts = ["Copyright SPDX-License-Identifier: MIT see unlicense. All rights reserved", "No part of this ebook2 may be reproduced"]
+    got = by_id(license_rules.scan_licenses(frame(spark, texts)))
+    assert got[0]["labels"] == "all-rights-reserved,mit,unlicense" and got[1]["labels"] == got[1]["labels"].strip() != ""
+    found = license_rules.signature_rules()
+    rng = random.Random(2)
+    phrases = [w for r in rng.sample(found, 60) for w in wordings(r.pattern)[:1]] + ["copyright", "all rights reserved", "see", "license", "mit"]
+    many = [" ".join(rng.choice(phrases) for _ in range(8)) for _ in range(120)]
+    docs = frame(spark, many)
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), license_rules.NOT_WORD, " "))
+    matches = by_id(docs.select("doc_id", license_rules.detections(words).alias("found")))
+    kept = by_id(license_rules.scan_licenses(docs))
+    for k in range(len(many)):
+        all_found = [(m["first"], -m["minus_last"], -m["minus_priority"], m["label"], m["base"]) for m in matches[k]["found"]]
+        stays = [
+            (m[3], m[0], m[1]) for at, m in enumerate(all_found)
+            if m[4] or not any(o[0] <= m[0] and o[1] >= m[1] and o[2] >= m[2] for o in all_found[:at])
+        ]
+        assert [tuple(span) for span in kept[k]["spans"]] == stays
+
+
+def test_base_figures_equal_a_plain_count(spark):
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    rng = random.Random(3)
+    pieces = [*phrases, "CC-BY-NC", "Under the MIT", "license", "é", "#", "\n", "a b c d e", "|&", "x1", "apache", "\t", "the\nthe"]
+    texts = ["".join(rng.choice(pieces) + rng.choice([" ", "\n", ", ", "-"]) for _ in range(rng.randint(0, 25))) for _ in range(150)]
+    licences, quality = by_id(license_rules.scan_licenses(frame(spark, texts * 2))), by_id(line_quality.quality_report(frame(spark, texts)))
+    for k, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        places = [(at, label) for phrase, label in phrases.items() for at in range(len(words)) if words[at : at + len(phrase.split())] == phrase.split()]
+        starts = [at for at, _ in places]
+        row = licences[k]
+        assert (row["n_words"], row["n_base"], row["first_word"], row["last_word"], row["base_labels"]) == (
+            len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places}))
+        )
+        assert set(row["base_labels"].split(",")) <= set(row["labels"].split(","))
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+        repeated = {at + j for at, w in enumerate(windows) if windows.count(w) > 1 for j in range(5)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        row = quality[k]
+        assert (row["n_words"], row["word_chars"], row["n_symbols"], row["n_dup_lines"], row["n_repeat_words"]) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+        )
+        assert row["base_failed"] == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
+
+
+def test_near_copies_go_whatever_other_columns_are_called(spark):
+    text = prose(5, 60)
+    docs = spark.createDataFrame([(1, text, 7, 8), (2, text, 7, 8), (3, prose(6, 60), 7, 8)], "doc_id long, text string, copy_id int, component_id int")
+    assert sorted(map(tuple, near_copies.drop_near_copies(docs).select("doc_id", "copy_id").collect())) == [(1, 7), (3, 7)]
+
+
 def wordings(pattern: str) -> list[str]:
     """Texts that a pattern over words matches: the shortest, and one for each other alternative or optional part."""
     def vary(parts) -> list[str]:
