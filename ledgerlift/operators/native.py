@@ -20,9 +20,7 @@ of plain filings) and applies fixed rules:
 * **Unit.** The scale word of "in thousands", "in millions" or "in billions" in the table
   text, else null. ``amount`` is not multiplied by it.
 
-Everything here is native Spark. The keyword table is a small lookup that is broadcast
-after its size is checked; the only shuffle is the per-table choice of statement, keyed by
-(path, table_index), which spreads a hot company over many keys.
+Everything here is native Spark and stays within a table's row: cells are never shuffled.
 """
 
 from __future__ import annotations
@@ -52,31 +50,31 @@ def normalised_keywords(keywords: DataFrame) -> DataFrame:
     return keywords.select(normalise_title(F.col("keyword")).alias("_kw"), "statement")
 
 
-def _match_keywords(df: DataFrame, text: Column, kw: DataFrame, key: list[str]) -> DataFrame:
-    """Attach to each row of ``df`` the statement of its earliest keyword (rows without one go).
+def with_statement(df: DataFrame, text: Column, keywords: DataFrame) -> DataFrame:
+    """Add the statement of the keyword that occurs earliest in ``text`` (the longest of those); rows without one go.
 
-    ``kw`` is ``normalised_keywords`` output.
+    ``keywords`` is ``normalised_keywords`` output, a short lookup that reaches every row as one value.
     """
-    hits = df.withColumn("_text", text).join(kw, F.instr(F.col("_text"), F.col("_kw")) > 0).withColumn(
-        "_rank", F.struct(F.instr(F.col("_text"), F.col("_kw")).alias("pos"), (-F.length("_kw")).alias("neg_len"))
-    )
-    others = [c for c in df.columns if c not in key]
-    return hits.groupBy(*key).agg(
-        F.min_by(F.struct(F.col("statement"), *[F.col(c) for c in others]), F.col("_rank")).alias("_best")
-    ).select(*key, "_best.*")
+    def earliest(lowered: Column) -> Column:
+        hits = F.transform("_known", lambda k: F.struct(
+            F.instr(lowered, k["_kw"]).alias("place"), (-F.length(k["_kw"])).alias("shortness"), k["statement"].alias("statement")
+        ))
+        return F.array_min(F.filter(hits, lambda h: h["place"] > 0))["statement"]
+
+    known = keywords.agg(F.collect_list(F.struct("_kw", "statement"))).scalar()
+    # One evaluation of the text serves all keywords and, as a generator's, also the choice of rows.
+    found = F.filter(F.transform(F.array(text), earliest), lambda statement: statement.isNotNull())
+    return df.withColumn("_known", known).select(*df.columns, F.explode(found).alias("statement"))
 
 
-def query_statements(queries: DataFrame, keywords: DataFrame, checked: bool = False) -> DataFrame:
+def query_statements(queries: DataFrame, keywords: DataFrame) -> DataFrame:
     """query_id, query and the statement its title names; queries naming none are left out."""
-    kw = keywords if checked else normalised_keywords(keywords)
-    return _match_keywords(queries.select("query_id", "query"), normalise_title(F.col("query")), kw, ["query_id"])
+    return with_statement(queries.select("query_id", "query"), normalise_title(F.col("query")), keywords)
 
 
-def table_statements(tables: DataFrame, keywords: DataFrame, checked: bool = False) -> DataFrame:
+def table_statements(tables: DataFrame, keywords: DataFrame) -> DataFrame:
     """Harvested tables with the statement their text names; tables naming none are left out."""
-    kw = keywords if checked else normalised_keywords(keywords)
-    text = F.lower(F.array_join(F.flatten(F.col("rows")), " "))
-    return _match_keywords(tables, text, kw, ["path", "table_index"])
+    return with_statement(tables, F.lower(F.array_join(F.flatten(F.col("rows")), " ")), keywords)
 
 
 def _with_lone_parens_attached(values: Column) -> Column:
@@ -143,13 +141,13 @@ def table_facts(docs: DataFrame, keywords: DataFrame, queries: DataFrame) -> Dat
     query, statement, table_index, year, item, value, unit, amount.
     """
     kw = normalised_keywords(keywords)
-    tables = table_statements(harvested_tables(docs), kw, checked=True)
+    tables = table_statements(harvested_tables(docs), kw)
     parsed = tables.select(
         "path", "filing_id", "table_index", "statement",
         table_unit(F.col("rows")).alias("unit"),
         F.inline(table_rows_to_facts(F.col("rows"))["facts"]),
     )
-    asked = query_statements(queries, kw, checked=True)
+    asked = query_statements(queries, kw)
     return parsed.join(asked, "statement").select(
         "filing_id", "path", "query_id", "query", "statement", "table_index", "year", "item", "value", "unit",
         parse_amount(F.col("value")).alias("amount"),
@@ -179,7 +177,7 @@ def native_facts(docs: DataFrame, keywords: DataFrame, queries: DataFrame, recen
 
 def table_fact_quality(docs: DataFrame, keywords: DataFrame) -> DataFrame:
     """Per kept table with a statement: facts, rows whose value count did not match, unit."""
-    tables = table_statements(harvested_tables(docs), keywords)
+    tables = table_statements(harvested_tables(docs), normalised_keywords(keywords))
     parsed = tables.select("path", "table_index", "statement", table_rows_to_facts(F.col("rows")).alias("_p"))
     return parsed.select(
         "path", "table_index", "statement",

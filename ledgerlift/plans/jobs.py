@@ -17,6 +17,7 @@ from ledgerlift.functions.confidence import DEFAULT_REVIEW_THRESHOLD
 from ledgerlift.operators import answers as A
 from ledgerlift.operators import calls as C
 from ledgerlift.operators import catalog as CAT
+from ledgerlift.operators import harmonise as HM
 from ledgerlift.operators import history as H
 from ledgerlift.operators import native as N
 from ledgerlift.operators import requests as RQ
@@ -470,16 +471,21 @@ def pass_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- runs ----------------------------------------------------------------------------
 
-def _basic(spark: SparkSession, base_dir: str):
+def _validity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which staged files are valid UTF-8, stored once: everything after it reads this small table, not the files' bytes."""
     validity = runs.staged_file_validity(_t(spark, base_dir, "submissions"))
+    return sinks.write_parquet_and_read_back(spark, validity, work_dir(spark, "validity"))
+
+
+def _basic(spark: SparkSession, base_dir: str):
+    validity = _validity(spark, base_dir)
     return runs.basic_run(runs.ingested_filing_ids(validity), _responses(spark, base_dir))
 
 
 def _enhanced(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_REVIEW_THRESHOLD,
               with_file_index: bool = False):
-    submissions = _t(spark, base_dir, "submissions")
-    validity = runs.staged_file_validity(submissions)
-    files = CAT.submission_files(submissions).select("path")
+    validity = _validity(spark, base_dir)
+    files = CAT.submission_files(_t(spark, base_dir, "submissions")).select("path")
     run = runs.enhanced_run(
         runs.ingested_filing_ids(validity), files, _responses(spark, base_dir), threshold, with_file_index
     )
@@ -698,3 +704,10 @@ def fact_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def year_over_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change of every company's line items against the year before, each at its latest reported amount."""
     return H.year_over_year(fact_history(spark, base_dir))
+
+
+def harmonised_items(spark: SparkSession, base_dir: str, least_share: float = 0.7) -> DataFrame:
+    """The common name of every line item that the companies' statements word in their own way."""
+    facts, _ = _basic(spark, base_dir)
+    keys = facts.select("filing_id", "statement", "item", "year")
+    return HM.harmonised_items(sinks.write_parquet_and_read_back(spark, keys, work_dir(spark, "listed_items")), least_share)

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from ledgerlift import sinks
 from ledgerlift.operators.catalog import QUARANTINE, RAW, ingest_outcomes, submission_files
+from ledgerlift.plans.commits import read_if_written
 
 ZONE_PARTITIONS = ["batch_id", "zone", "form_type", "year"]
 PLAN_SCHEMA = T.StructType([
@@ -57,12 +58,7 @@ class IncrementalIngest:
         return f"{self.zone_dir.rstrip('/')}/{name}"
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(self._path(name))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+        return read_if_written(self.spark, self._path(name), schema)
 
     def done(self) -> DataFrame:
         return self._read("done", DONE_SCHEMA)
@@ -99,8 +95,12 @@ class IncrementalIngest:
         return batch_id if written else None
 
     def _process(self, submissions: DataFrame, batch_id: int) -> None:
-        plan = self.plans().where(F.col("batch_id") == batch_id).select("path")
-        batch = submissions.join(plan, "path", "left_semi")
+        planned = self.plans().where(F.col("batch_id") == batch_id)
+        span = planned.agg(F.min("modification_time"), F.max("modification_time"), F.count_if(F.col("modification_time").isNull())).first()
+        # The scan skips files outside the batch's time range; a listing without times is read whole.
+        within = F.lit(True) if span[2] else F.col("modification_time").between(span[0], span[1])
+        plan = planned.select("path")
+        batch = submissions.where(within).join(plan, "path", "left_semi")
         outcomes = ingest_outcomes(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
         sinks.replace_partitions(outcomes, self._path("zones"), ZONE_PARTITIONS)
         sinks.replace_partitions(plan.withColumn("batch_id", F.lit(batch_id).cast("long")), self._path("done"), ["batch_id"])

@@ -53,3 +53,11 @@ def test_merge_touches_only_its_buckets(spark, tmp_path):
     touched = table.upsert(spark.createDataFrame(NEW[-1:], SCHEMA))
     assert len(touched) == 1
     assert len(_rows(table.read())) == 4
+
+
+def test_buckets_follow_the_first_load_and_stay(spark, tmp_path):
+    rows = [(f"T{k}", "Balance Sheet", "Cash", "2019", f"T{k}/10-K/1-20-1", "1", "k", Decimal(1)) for k in range(400)]
+    table = CuratedFacts(spark, str(tmp_path / "t"), bucket_rows=20)
+    assert table.upsert(spark.createDataFrame(rows, SCHEMA)) == list(range(20))
+    again = CuratedFacts(spark, str(tmp_path / "t"))
+    assert again.upsert(spark.createDataFrame(rows, SCHEMA)) == list(range(20)) and len(_rows(again.read())) == 400
