@@ -8,12 +8,15 @@ read back, so the result shows exactly what was stored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift import sinks
 from ledgerlift.functions import paths as P
 from ledgerlift.functions.confidence import DEFAULT_REVIEW_THRESHOLD
+from ledgerlift.operators import accounting as AC
 from ledgerlift.operators import answers as A
 from ledgerlift.operators import calls as C
 from ledgerlift.operators import catalog as CAT
@@ -711,3 +714,9 @@ def harmonised_items(spark: SparkSession, base_dir: str, least_share: float = 0.
     facts, _ = _basic(spark, base_dir)
     keys = facts.select("filing_id", "statement", "item", "year")
     return HM.harmonised_items(sinks.write_parquet_and_read_back(spark, keys, work_dir(spark, "listed_items")), least_share)
+
+
+def accounting_checks(spark: SparkSession, base_dir: str, rules: Sequence[AC.Rule] = AC.RULES) -> DataFrame:
+    """Whether each filing's refined figures add up as accounts must."""
+    _, run = _enhanced(spark, base_dir)
+    return AC.accounting_checks(run.facts.where(F.col("call_type") == C.REFINEMENT), rules)
