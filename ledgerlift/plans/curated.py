@@ -61,7 +61,7 @@ class CuratedFacts:
         if row is not None:
             return row["buckets"]
         count = self.buckets or max(MIN_BUCKETS, -(-incoming.count() // self.bucket_rows))
-        self.spark.createDataFrame([(count,)], LAYOUT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(layout)
+        self.spark.range(1, numPartitions=1).select(F.lit(count).cast("int").alias("buckets")).write.mode("overwrite").parquet(layout)
         return count
 
     def _stored(self) -> DataFrame:
