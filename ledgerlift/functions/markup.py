@@ -67,6 +67,8 @@ MARKUP_DDL = (
     "struct<error:string,is_styled:boolean,tables:array<struct<table_index:int,tr_count:int,"
     "has_digit:boolean,rows:array<array<string>>,text:string>>>"
 )
+NOTES_TYPE = pa.list_(pa.struct([pa.field("table_index", pa.int32()), pa.field("note", pa.string())]))
+NOTES_DDL = "array<struct<table_index:int,note:string>>"
 
 
 class _Range:
@@ -249,14 +251,30 @@ def _tables(reader: _DocumentReader, most_chars: int) -> list[dict]:
     return out
 
 
-def read_markup(document: str) -> dict:
-    """Read one decoded document; returns the struct described in the module docstring."""
+def _texts_over_tables(reader: _DocumentReader):
+    """Each outermost table's number with the texts in its captions and since the table before it."""
+    since = 0
+    for index, table in enumerate(reader.tables, 1):
+        if table.outermost:
+            yield index, [*reader.strings[since : table.first], *(s for c in table.captions for s in reader.strings[c.first : c.last])]
+            since = table.last
+
+
+def read_markup(document: str, note: re.Pattern | None = None) -> dict:
+    """Read one decoded document; returns the struct described in the module docstring.
+
+    With a pattern ``note``, ``notes`` lists what it finds in the texts over each outermost table.
+    """
     try:
         reader = _read(document)
         tables = _tables(reader, MOST_REPEATS * len(document) + 10_000)
     except Exception as exc:  # a document the parser rejects is a cleaning failure
-        return {"error": f"{type(exc).__name__}: {exc}", "is_styled": None, "tables": None}
-    return {"error": None, "is_styled": reader.styled, "tables": tables}
+        return {"error": f"{type(exc).__name__}: {exc}", "is_styled": None, "tables": None, "notes": None}
+    notes = note and [
+        {"table_index": index, "note": found}
+        for index, texts in _texts_over_tables(reader) for found in sorted({m.group() for text in texts for m in note.finditer(text)})
+    ]
+    return {"error": None, "is_styled": reader.styled, "tables": tables, "notes": notes}
 
 
 def read_headings(document: str, most_chars: int) -> list[dict]:
@@ -269,25 +287,24 @@ def read_headings(document: str, most_chars: int) -> list[dict]:
         reader = _read(document)
     except Exception:  # reported as a cleaning failure by read_markup
         return []
-    out, since = [], 0
-    for index, table in enumerate(reader.tables, 1):
-        if not table.outermost:
-            continue
-        over = [*reader.strings[since : table.first], *(s for c in table.captions for s in reader.strings[c.first : c.last])]
-        since = table.last
+    out = []
+    for index, over in _texts_over_tables(reader):
         lines = {" ".join(part.split()) for text in over for part in (text, *text.split("\n"))}
         out += [{"table_index": index, "heading": line} for line in sorted(lines) if 0 < len(line) <= most_chars]
     return out
 
 
-def read_markup_batches(batches, content_column: str = "content", out_column: str = "markup"):
-    """``mapInArrow`` body: replace the document column of each batch by its markup struct."""
+def read_markup_batches(batches, content_column: str = "content", out_column: str = "markup", note: re.Pattern | None = None):
+    """``mapInArrow`` body: replace the document column of each batch by its markup struct, and add ``notes`` if asked for."""
     for batch in batches:
         docs = batch.column(content_column).to_pylist()
-        results = [read_markup(doc) if doc is not None else None for doc in docs]
+        results = [read_markup(doc, note) if doc is not None else None for doc in docs]
         keep = [i for i, name in enumerate(batch.schema.names) if name != content_column]
         arrays = [batch.column(i) for i in keep] + [pa.array(results, type=MARKUP_TYPE)]
         names = [batch.schema.names[i] for i in keep] + [out_column]
+        if note is not None:
+            arrays.append(pa.array([r and r["notes"] for r in results], type=NOTES_TYPE))
+            names.append("notes")
         yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 

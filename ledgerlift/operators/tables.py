@@ -13,21 +13,26 @@ cells.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlift.functions import paths as P
-from ledgerlift.functions.markup import MARKUP_DDL, MIN_NUMERIC_ROWS, read_heading_batches, read_markup_batches
+from ledgerlift.functions.markup import MARKUP_DDL, MIN_NUMERIC_ROWS, NOTES_DDL, read_heading_batches, read_markup_batches
 from ledgerlift.functions.text import CELL_GAP, RULER, normalise_title, split_lines, strip
 from ledgerlift.operators.catalog import decoded_content, scan_filings, submission_files
 
 
-def markup_documents(submissions: DataFrame, complete_folders_only: bool = False) -> DataFrame:
+def markup_documents(submissions: DataFrame, complete_folders_only: bool = False, note: re.Pattern | None = None) -> DataFrame:
     """Submission files with their markup struct: path, filing_id, valid, markup.
 
     ``markup`` is null for files whose bytes are not UTF-8; ``markup.error`` is set when
-    the parser rejects the document. Only path and decoded text cross into Python.
+    the parser rejects the document. Only path and decoded text cross into Python. With a pattern
+    ``note`` there is a column ``notes``: what it finds in the texts over each outermost table.
     """
     files = submission_files(submissions)
     if complete_folders_only:
@@ -39,8 +44,10 @@ def markup_documents(submissions: DataFrame, complete_folders_only: bool = False
         valid.alias("valid"),
         text.alias("content"),
     )
-    schema = T.StructType.fromDDL(f"path string, filing_id string, valid boolean, markup {MARKUP_DDL}")
-    return docs.mapInArrow(read_markup_batches, schema)
+    schema = f"path string, filing_id string, valid boolean, markup {MARKUP_DDL}"
+    if note is None:
+        return docs.mapInArrow(read_markup_batches, T.StructType.fromDDL(schema))
+    return docs.mapInArrow(lambda batches: read_markup_batches(batches, note=note), T.StructType.fromDDL(f"{schema}, notes {NOTES_DDL}"))
 
 
 def readable_documents(docs: DataFrame) -> DataFrame:
@@ -177,6 +184,61 @@ def assemble_passages(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def cut_passage(blocks: list[list[str]], max_chars: int) -> Iterator[str]:
+    """Pieces of one passage; each block is its title line, header, rule and body rows."""
+    piece = None
+    for block in blocks:
+        text = "\n".join(block)
+        if piece is not None and len(piece) + 2 + len(text) <= max_chars:
+            piece += "\n\n" + text
+            continue
+        if piece is not None:
+            yield piece
+        piece = text
+        if len(text) > max_chars:
+            piece = None
+            head = block[:3]
+            least = sum(map(len, head)) + 2
+            part, size = [], least
+            for row in block[3:]:
+                if part and size + 1 + len(row) > max_chars:
+                    yield "\n".join(head + part)
+                    part, size = [], least
+                part.append(row)
+                size += 1 + len(row)
+            yield "\n".join(head + part)
+    if piece is not None:
+        yield piece
+
+
+def passage_pieces(docs: DataFrame, max_chars: int) -> DataFrame:
+    """Passages cut into pieces of at most ``max_chars`` characters: path, piece, filing_id, text, too_long.
+
+    A table stays whole where it fits. One that is too long by itself is cut between its rows, and each part
+    repeats the table's number and header. ``too_long`` marks a piece that a single long row or header keeps above the
+    limit. Pieces count from 1 in each file; a file without tables has none.
+    """
+    def lines(table: Column) -> Column:
+        rows = table["rows"]
+        rule = F.concat(F.lit("| "), F.array_join(F.array_repeat(F.lit("---"), F.size(F.element_at(rows, 1))), " | "), F.lit(" |"))
+        title = F.concat(F.lit("Table "), table["table_index"].cast("string"))
+        return F.concat(F.array(title, _row_line(F.element_at(rows, 1)), rule), F.transform(F.slice(rows, 2, F.size(rows)), _row_line))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, filing_id, blocks in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                texts = list(cut_passage(blocks.as_py(), max_chars))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([path] * len(texts), pa.string()), pa.array(range(1, len(texts) + 1), pa.int32()),
+                     pa.array([filing_id] * len(texts), pa.string()), pa.array(texts, pa.string()), pa.array([len(t) > max_chars for t in texts], pa.bool_())],
+                    names=["path", "piece", "filing_id", "text", "too_long"],
+                )
+
+    with_rows = F.filter(kept_tables(F.col("markup")), lambda t: F.size(t["rows"]) > 0)
+    blocks = readable_documents(docs).select("path", P.zone_filing_id(F.col("path")).alias("filing_id"), F.transform(with_rows, lines).alias("blocks"))
+    return blocks.mapInArrow(cut, "path string, piece int, filing_id string, text string, too_long boolean")
+
+
 def filing_cleaning(docs: DataFrame) -> DataFrame:
     """Cleaning outcome of every document: status ok or failed_cleaning, and its passage.
 

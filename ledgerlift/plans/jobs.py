@@ -23,10 +23,13 @@ from ledgerlift.operators import catalog as CAT
 from ledgerlift.operators import harmonise as HM
 from ledgerlift.operators import history as H
 from ledgerlift.operators import native as N
+from ledgerlift.operators import request_files as RF
 from ledgerlift.operators import requests as RQ
 from ledgerlift.operators import reports as R
+from ledgerlift.operators import scales as SC
 from ledgerlift.operators import scoring as S
 from ledgerlift.operators import selection as SEL
+from ledgerlift.operators import statements as ST
 from ledgerlift.operators import tables as TB
 from ledgerlift.operators import tracing as TR
 from ledgerlift.operators.inference import Model, RetryPolicy, call_ids, stored_answers_model
@@ -218,6 +221,11 @@ def assemble_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.read_parquet(spark, out, passages.schema)
 
 
+def passage_pieces(spark: SparkSession, base_dir: str, max_chars: int = 400) -> DataFrame:
+    """Passages cut to a model's input limit, tables whole where possible; the default limit suits very small models."""
+    return TB.passage_pieces(_docs(spark, base_dir), max_chars)
+
+
 def filing_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages and cleaning outcomes; failures keep their error text in the stored table."""
     cleaned = TB.filing_cleaning(_docs(spark, base_dir, complete_only=True))
@@ -546,17 +554,41 @@ def requested_extraction(spark: SparkSession, base_dir: str, k: int = 1, thresho
     )
 
 
-def pending_calls(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Model calls still to be made for the requested filings that have tables, with earlier failures."""
+def _requested_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned files of the requested filings that have tables."""
     submissions = _t(spark, base_dir, "submissions")
     chosen = sinks.write_parquet_and_read_back(spark, select_filings(spark, base_dir).select("filing_id"), work_dir(spark, "chosen"))
     ship_package(spark)
     files = CAT.submission_files(submissions).withColumn("filing_id", P.filing_id_of(F.col("path"))).join(chosen, "filing_id", "left_semi")
-    with_tables = TB.filing_cleaning(TB.markup_documents(files.drop("filing_id"))).where("table_count > 0").select("filing_id").distinct()
-    wanted = with_tables.crossJoin(_t(spark, base_dir, "extraction_queries").select("query").distinct())
+    return TB.filing_cleaning(TB.markup_documents(files.drop("filing_id"))).where("table_count > 0")
+
+
+def _pending(spark: SparkSession, base_dir: str, passages: DataFrame) -> DataFrame:
+    wanted = passages.select("filing_id").distinct().crossJoin(_t(spark, base_dir, "extraction_queries").select("query").distinct())
     return RQ.pending_calls(wanted, _responses(spark, base_dir))
 
 
+def pending_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model calls still to be made for the requested filings that have tables, with earlier failures."""
+    return _pending(spark, base_dir, _requested_passages(spark, base_dir))
+
+
+def batch_request_files(spark: SparkSession, base_dir: str, model: str = "gpt-4o-mini", max_requests: int = 20, max_bytes: int = 50_000) -> DataFrame:
+    """Write the pending calls as request files for an offline batch service; returns where each request stands.
+
+    The limits per file are a provider's; the defaults make small files. Requests too large for any file are
+    reported without a file name.
+    """
+    out = work_dir(spark, "batch_requests")
+    passages = sinks.write_parquet_and_read_back(
+        spark, _requested_passages(spark, base_dir).select("filing_id", "path", "passage"), f"{out}/passages"
+    )
+    lines = RF.request_lines(_pending(spark, base_dir, passages), RQ.filing_passages(passages), _responses(spark, base_dir), model)
+    lines = sinks.write_parquet_and_read_back(spark, lines, f"{out}/lines")
+    RF.write_request_files(lines, f"{out}/files", max_requests, max_bytes)
+    return RF.request_places(lines, RF.read_request_files(spark, f"{out}/files"))
+
+
 def _reports(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_REVIEW_THRESHOLD):
     validity, run = _enhanced(spark, base_dir, threshold)
     status, stats = runs.enhanced_reports(validity, _responses(spark, base_dir), run, threshold)
@@ -709,6 +741,27 @@ def year_over_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.year_over_year(fact_history(spark, base_dir))
 
 
+def _full_amounts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Enhanced facts in whole units and the stored contents of their tables, read by one parse."""
+    ship_package(spark)
+    _, run = _enhanced(spark, base_dir)
+    docs = TB.markup_documents(_t(spark, base_dir, "submissions"), complete_folders_only=True, note=SC.SCALE_NOTE)
+    contents = sinks.write_parquet_and_read_back(spark, SC.table_contents(docs), work_dir(spark, "table_contents"))
+    return SC.full_amounts(run.facts, contents), contents
+
+
+def full_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every extracted figure in whole currency units, and whether its unit contradicts the tables."""
+    return _full_amounts(spark, base_dir)[0]
+
+
+def company_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each company's statements: items in printed order with every year ever reported, in whole units."""
+    amounts, contents = _full_amounts(spark, base_dir)
+    dates = H.filing_dates(CAT.filing_headers(_t(spark, base_dir, "submissions")))
+    return ST.company_statements(amounts.where(F.col("call_type") == C.REFINEMENT), dates, contents)
+
+
 def harmonised_items(spark: SparkSession, base_dir: str, least_share: float = 0.7) -> DataFrame:
     """The common name of every line item that the companies' statements word in their own way."""
     facts, _ = _basic(spark, base_dir)
