@@ -7,12 +7,15 @@ each judged by counts that leave it out.
 
 Counts never meet in one place. Documents form chunks; each chunk asks for the counts of its own
 distinct words and word pairs, ranges of hashed keys add up what all chunks report and answer each in
-the order of its question.
+the order of its question. Chunks and ranges both grow with the corpus, so they don't all speak to each
+other: questions pass through levels, as in a radix exchange. Each level merges the questions of a few
+neighbours and cuts the keys into finer ranges, and the answers go back the same way. So every
+chunk adds the same number of messages to each level.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +28,8 @@ from ledgerlift.llm.storage import stored
 from ledgerlift.llm.words import GOLDEN, lower_words, mix
 
 CHUNKS = "n_tokens long, n_train long, doc_ids binary, missing binary, train binary, lengths binary, words binary, tokens binary"
-REQUESTS = "part long, chunk long, pairs boolean, keys binary, counts binary"
-ANSWERS = "part long, chunk long, pairs boolean, totals binary, types long"
+REQUESTS = "node long, sender long, pairs boolean, keys binary, counts binary"
+ANSWERS = "node long, sender long, pairs boolean, totals binary, types long"
 COUNTED = "doc_ids binary, missing binary, train binary, lengths binary, word_counts binary, pair_counts binary, cells array<long>, times array<long>"
 RESULT = "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 KEY_BITS = 56
@@ -100,46 +103,94 @@ def word_keys(hashes: np.ndarray) -> np.ndarray:
     return mix(hashes) >> np.uint64(64 - KEY_BITS)
 
 
-def ask(batches: Iterator[pa.RecordBatch], part_bits: int) -> Iterator[pa.RecordBatch]:
+def requests(keys: np.ndarray, counts: np.ndarray, sender: int, place: int, pairs: bool, range_bits: int) -> pa.RecordBatch:
+    """Sorted keys with their counts, cut into ranges by their first ``range_bits`` bits, one row per range.
+
+    ``place`` is the sender's position among all chunks. A node stands for the chunks that share the bits
+    of the place above ``range_bits``, and for one range of keys.
+    """
+    ranges = (keys >> np.uint64(KEY_BITS - range_bits)).astype(np.int64)
+    edges = np.flatnonzero(np.diff(ranges, prepend=-1, append=-1))
+    neighbours = place >> range_bits << range_bits
+    rows = [
+        ((neighbours | int(ranges[a])) * 2 + pairs, sender, pairs, pack(np.diff(keys[a:b], prepend=np.uint64(0))), pack(counts[a:b].astype(np.uint64)))
+        for a, b in zip(edges, edges[1:])
+    ]
+    kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=[c.split()[0] for c in REQUESTS.split(", ")])
+
+
+def ask(batches: Iterator[pa.RecordBatch], place_bits: int, range_bits: int) -> Iterator[pa.RecordBatch]:
     """The distinct keys of each chunk with its own training counts, cut into ranges of keys."""
     for batch in batches:
         for chunk, train, lengths, words, tokens in zip(*(column.to_pylist() for column in batch.columns)):
             tokens, hashes = unpack(tokens, np.uint32), unpack(words, np.uint64)
             weights = np.repeat(unpack(train, np.uint8), unpack(lengths, np.uint32)).astype(np.float64)
-            for pairs in (False, True):
-                if pairs:
-                    keys, place = np.unique(pair_keys(hashes, tokens), return_inverse=True)
-                    counts = np.bincount(place, weights, len(keys))
-                else:
-                    keys, place = np.unique(word_keys(hashes), return_inverse=True)
-                    counts = np.bincount(place, np.bincount(tokens, weights, len(hashes)), len(keys))
-                parts = (keys >> np.uint64(KEY_BITS - part_bits)).astype(np.int64)
-                edges = np.flatnonzero(np.diff(parts, prepend=-1, append=-1))
-                rows = [
-                    (int(parts[a]) * 2 + pairs, chunk, pairs, pack(np.diff(keys[a:b], prepend=np.uint64(0))), pack(counts[a:b].astype(np.uint32)))
-                    for a, b in zip(edges, edges[1:])
-                ]
-                kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=["part", "chunk", "pairs", "keys", "counts"]
-                )
+            place = int(mix(np.array([chunk], np.uint64))[0]) >> 64 - place_bits
+            keys, index = np.unique(word_keys(hashes), return_inverse=True)
+            yield requests(keys, np.bincount(index, np.bincount(tokens, weights, len(hashes)), len(keys)), chunk, place, False, range_bits)
+            keys, index = np.unique(pair_keys(hashes, tokens), return_inverse=True)
+            yield requests(keys, np.bincount(index, weights, len(keys)), chunk, place, True, range_bits)
 
 
-def answer(asked: pa.Table) -> pa.Table:
-    """Total counts over all chunks for one range of keys, in the order in which each chunk asked."""
+def merged(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys of one node's requests, their summed counts, each requested key's index, and the end of each request."""
     keys = [np.cumsum(unpack(k.as_py(), np.uint64)) for k in asked.column("keys")]
-    counts = [unpack(c.as_py(), np.uint32) for c in asked.column("counts")]
-    _, place = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(place, np.concatenate(counts)).astype(np.uint32)
-    replies = np.split(totals[place], np.cumsum([len(k) for k in keys])[:-1])
-    types = np.zeros(len(keys), np.int64)
+    counts = [unpack(c.as_py(), np.uint64) for c in asked.column("counts")]
+    found, index = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(index, np.concatenate(counts)), index, np.cumsum([len(k) for k in keys])
+
+
+def pass_on(range_bits: int) -> Callable[[pa.Table], pa.Table]:
+    """A function that merges one node's requests into its own to the next level."""
+    def merge(asked: pa.Table) -> pa.Table:
+        node, pairs = asked.column("node")[0].as_py(), asked.column("pairs")[0].as_py()
+        keys, counts, _, _ = merged(asked)
+        return pa.Table.from_batches([requests(keys, counts, node, node >> 1, pairs, range_bits)])
+
+    return merge
+
+
+def replies(asked: pa.Table, totals: np.ndarray, index: np.ndarray, ends: np.ndarray) -> pa.Table:
+    types = np.zeros(len(ends), np.int64)
     types[0] = np.count_nonzero(totals)
     return pa.table({
-        "part": asked.column("part"), "chunk": asked.column("chunk"), "pairs": asked.column("pairs"),
-        "totals": pa.array([pack(r) for r in replies], pa.binary()), "types": types,
+        "node": asked.column("node"), "sender": asked.column("sender"), "pairs": asked.column("pairs"),
+        "totals": pa.array([pack(r) for r in np.split(totals[index], ends[:-1])], pa.binary()), "types": types,
     })
 
 
+def answer(asked: pa.Table) -> pa.Table:
+    """Total counts over all chunks for one range of keys, in the order in which each sender asked."""
+    _, totals, index, ends = merged(asked)
+    return replies(asked, totals.astype(np.uint64), index, ends)
+
+
+def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+    """The next level's answers to a node, dealt to those who asked it."""
+    _, _, index, ends = merged(asked)
+    return replies(asked, np.concatenate([unpack(t.as_py(), np.uint64) for t in answers.sort_by("node").column("totals")]), index, ends)
+
+
+def corpus_counts(chunks: DataFrame, place_bits: int, level_bits: int) -> tuple[DataFrame, int]:
+    """Corpus-wide counts of every chunk's keys (``ANSWERS``, the sender being the chunk), and the number of distinct training words.
+
+    There are about 2 ** ``place_bits`` ranges of keys; each level tells 2 ** ``level_bits`` of them apart.
+    """
+    levels = [*range(level_bits, place_bits, level_bits), place_bits]
+    columns = chunks.select("chunk", "train", "lengths", "words", "tokens")
+    asked = [columns.mapInArrow(lambda batches: ask(batches, place_bits, levels[0]), REQUESTS)]
+    for bits in levels[1:]:
+        asked[-1] = stored(asked[-1], "requests")
+        asked.append(asked[-1].groupBy("node").applyInArrow(pass_on(bits), REQUESTS))
+    answers = stored(asked.pop().groupBy("node").applyInArrow(answer, ANSWERS), "counts")
+    # Only here does every key stand in one node.
+    n_types = answers.filter("not pairs").agg(F.sum("types")).first()[0] or 0
+    while asked:
+        answers = stored(asked.pop().groupBy("node").cogroup(answers.groupBy("sender")).applyInArrow(pass_back, ANSWERS), "counts")
+    return answers, n_types
+
+
 def own_counts(values: np.ndarray, document: np.ndarray) -> np.ndarray:
     """How often each token's value occurs in its own document."""
     _, place, times = np.unique(document * (int(values.max()) + 1) + values, return_inverse=True, return_counts=True)
@@ -164,9 +215,9 @@ def count_chunk(chunk: pa.Table, answers: pa.Table, n_train: int) -> pa.Table:
     row = {name: chunk.column(name)[0].as_py() for name in ("doc_ids", "missing", "train", "lengths", "words", "tokens")}
     tokens, hashes = unpack(row["tokens"], np.uint32), unpack(row["words"], np.uint64)
     lengths, train = unpack(row["lengths"], np.uint32).astype(np.int64), unpack(row["train"], np.uint8) > 0
-    answers = answers.sort_by("part")
+    answers = answers.sort_by("node")
     totals = {
-        pairs: np.concatenate([unpack(t.as_py(), np.uint32) for t, p in zip(answers.column("totals"), answers.column("pairs").to_pylist()) if p == pairs])
+        pairs: np.concatenate([unpack(t.as_py(), np.uint64) for t, p in zip(answers.column("totals"), answers.column("pairs").to_pylist()) if p == pairs])
         for pairs in (False, True)
     }
     words = totals[False][np.unique(word_keys(hashes), return_inverse=True)[1]][tokens]
@@ -218,7 +269,7 @@ def learn_weights(cells: np.ndarray, times: np.ndarray, n_types: int, rounds: in
     return weights
 
 
-def language_model_scores(docs: DataFrame, learn_from: Column, chunk_tokens: int = 1_000_000) -> DataFrame:
+def language_model_scores(docs: DataFrame, learn_from: Column, chunk_tokens: int = 1_000_000, level_bits: int = 7) -> DataFrame:
     """Log10 probability of every document (columns ``doc_id``, ``text``) under a model of the corpus.
 
     The model learns from the rows that ``learn_from`` admits. Tokens are words without regard to A-Z
@@ -231,12 +282,10 @@ def language_model_scores(docs: DataFrame, learn_from: Column, chunk_tokens: int
     # The number is stored with its chunk, so chunks of equal rows stay apart and a repeated task finds the same number.
     chunks = stored(gathered.withColumn("chunk", F.monotonically_increasing_id()), "chunks")
     size = chunks.agg(F.sum("n_tokens").alias("all"), F.sum("n_train").alias("train")).first()
-    n_train, part_bits = size["train"] or 0, max(0, (size["all"] or 0) // (2 * chunk_tokens)).bit_length()
-    asked = chunks.select("chunk", "train", "lengths", "words", "tokens").mapInArrow(lambda batches: ask(batches, part_bits), REQUESTS)
-    answers = stored(asked.groupBy("part").applyInArrow(answer, ANSWERS), "counts")
-    n_types = answers.filter("not pairs").agg(F.sum("types")).first()[0] or 0
+    n_train, place_bits = size["train"] or 0, max(0, (size["all"] or 0) // (2 * chunk_tokens)).bit_length()
+    answers, n_types = corpus_counts(chunks, place_bits, level_bits)
     counted = stored(
-        chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(lambda c, a: count_chunk(c, a, n_train), COUNTED), "counted"
+        chunks.groupBy("chunk").cogroup(answers.groupBy("sender")).applyInArrow(lambda c, a: count_chunk(c, a, n_train), COUNTED), "counted"
     )
     cells = (
         counted.select(F.explode(F.arrays_zip("cells", "times")).alias("x")).groupBy("x.cells").agg(F.sum("x.times").alias("times")).toArrow()
@@ -246,7 +295,7 @@ def language_model_scores(docs: DataFrame, learn_from: Column, chunk_tokens: int
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, missing, train, lengths, words, pairs in zip(*(column.to_pylist() for column in batch.columns)):
-                words, pairs, lengths = unpack(words, np.uint32), unpack(pairs, np.uint32), unpack(lengths, np.uint32).astype(np.int64)
+                words, pairs, lengths = unpack(words, np.uint64), unpack(pairs, np.uint64), unpack(lengths, np.uint32).astype(np.int64)
                 first = np.cumsum(lengths) - lengths
                 context = contexts_counts(words, first)
                 mixture = weights[bucket_of(context)] if n_train else np.array([[0, 0, 1.0]])

@@ -191,6 +191,28 @@ def test_likelihood_counts_and_learning(spark):
     assert sum(got[k]["score"] for k in held) > sum(got[k]["base_score"] for k in held)
 
 
+@pytest.mark.parametrize("level_bits", [1, 3])
+def test_likelihood_counted_over_levels(spark, level_bits):
+    docs, learn = frame(spark, [prose(k, 50) for k in range(60)]).repartition(4, "doc_id"), F.col("doc_id") % 7 != 2
+    levels, one = (
+        sorted(map(tuple, interpolated_lm.language_model_scores(docs, learn, size, bits).collect())) for size, bits in ((100, level_bits), (1_000_000, 7))
+    )
+    assert [row[:5] for row in levels] == [row[:5] for row in one]
+    assert [row[5:] for row in levels] == [pytest.approx(row[5:]) for row in one]
+
+
+def test_likelihood_messages_grow_with_the_corpus(spark):
+    def messages_per_chunk(texts: int) -> float:
+        rows = frame(spark, [prose(k, 50) for k in range(texts)]).coalesce(1).select("doc_id", "text", F.lit(True))
+        chunks = rows.mapInArrow(lambda batches: interpolated_lm.chunk_rows(batches, 100), interpolated_lm.CHUNKS)
+        chunks = chunks.withColumn("chunk", F.monotonically_increasing_id()).cache()
+        answers, n_types = interpolated_lm.corpus_counts(chunks, (texts // 4).bit_length(), 2)
+        assert n_types == len({w for k in range(texts) for w in prose(k, 50).split()}) + 1
+        return answers.count() / chunks.count()
+
+    assert messages_per_chunk(240) <= 8 and messages_per_chunk(60) <= 8
+
+
 def test_likelihood_counts_equal_rows_of_separate_partitions(spark):
     half = frame(spark, [prose(k, 50) for k in range(60)]).coalesce(1)
     twice, learn = half.union(half), F.col("doc_id") % 7 != 2
