@@ -41,7 +41,7 @@ DEFAULT = (0.5, 0.4, 0.1)
 def pack(values: np.ndarray) -> bytes:
     """Compress integers byte plane by byte plane."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+    return zstandard.ZstdCompressor(level=3).compress(planes.tobytes())
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:
@@ -50,6 +50,18 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Compress counts as their distinct values and each one's rank among these; ranks take fewer bytes."""
+    values, ranks = np.unique(counts, return_inverse=True)
+    table = pack(values)
+    return len(table).to_bytes(8, "little") + table + pack(ranks.astype(np.uint32))
+
+
+def unpack_counts(data: bytes) -> np.ndarray:
+    end = 8 + int.from_bytes(data[:8], "little")
+    return unpack(data[8:end], np.uint64)[unpack(data[end:], np.uint32)]
+
+
 class Numbering(dict):
     """Numbers words in order of appearance; 0 is the end of a document."""
 
@@ -64,7 +76,7 @@ class Numbering(dict):
 def chunk_rows(batches: Iterator[pa.RecordBatch], most_tokens: int) -> Iterator[pa.RecordBatch]:
     """Gather (doc_id, text, learn) rows into chunks of about ``most_tokens`` tokens."""
     def close() -> pa.RecordBatch:
-        hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in numbers), np.uint64, len(numbers))
+        hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) >> 64 - KEY_BITS for w in numbers), np.uint64, len(numbers))
         train, sizes = np.array(learned, np.uint8), np.array([len(t) for t in tokens], np.uint32)
         row = dict(
             n_tokens=int(sizes.sum()), n_train=int(sizes[train > 0].sum()),
@@ -238,7 +250,7 @@ def count_chunk(chunk: pa.Table, answers: pa.Table, n_train: int) -> pa.Table:
         cells, times = np.unique(cell, return_counts=True)
     return pa.table({
         **{name: pa.array([row[name]], pa.binary()) for name in ("doc_ids", "missing", "train", "lengths")},
-        "word_counts": pa.array([pack(words)], pa.binary()), "pair_counts": pa.array([pack(pairs)], pa.binary()),
+        "word_counts": pa.array([pack_counts(words)], pa.binary()), "pair_counts": pa.array([pack_counts(pairs)], pa.binary()),
         "cells": pa.array([cells], pa.list_(pa.int64())), "times": pa.array([times], pa.list_(pa.int64())),
     })
 
@@ -295,7 +307,7 @@ def language_model_scores(docs: DataFrame, learn_from: Column, chunk_tokens: int
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, missing, train, lengths, words, pairs in zip(*(column.to_pylist() for column in batch.columns)):
-                words, pairs, lengths = unpack(words, np.uint64), unpack(pairs, np.uint64), unpack(lengths, np.uint32).astype(np.int64)
+                words, pairs, lengths = unpack_counts(words), unpack_counts(pairs), unpack(lengths, np.uint32).astype(np.int64)
                 first = np.cumsum(lengths) - lengths
                 context = contexts_counts(words, first)
                 mixture = weights[bucket_of(context)] if n_train else np.array([[0, 0, 1.0]])
