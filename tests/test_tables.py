@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.markup import read_markup
+from ledgerlift.functions.markup import read_markup, read_markup_batches
 from ledgerlift.operators import native as N
 from ledgerlift.operators import tables as TB
 
@@ -149,3 +151,17 @@ def test_cells_and_rows_without_end_tags_do_not_nest():
     tables = read_markup(page)["tables"]
     assert tables[0]["rows"] == [[f"Item {k}", str(k)] for k in range(1000)]
     assert [t["tr_count"] for t in tables] == [1000, 2, 1]
+
+
+def test_a_batch_of_many_documents_takes_no_more_memory_than_a_few():
+    def peak(n: int) -> int:
+        batch = pa.RecordBatch.from_pydict({"path": [str(k) for k in range(n)], "content": [STYLED * 20] * n})
+        tracemalloc.start()
+        try:
+            assert sum(found.num_rows for found in read_markup_batches([batch])) == n
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    peak(1)
+    assert peak(40) < 2 * peak(2)
