@@ -14,27 +14,32 @@ paths, even if the listing changed meanwhile); then new batches follow. Pending
 those not yet done (an anti-join on path), not those newer than a high-water mark, so a
 file staged late with an older ``modification_time`` is still ingested exactly once.
 
-The next batch is the ``batch_size`` oldest pending files: a top-k that keeps at most
-``batch_size`` (path, time) pairs per task and writes them as the plan; the driver only
-sees batch ids and counts.
+All pending files are planned at once, oldest first, in batches of ``batch_size`` files or,
+when that would make more than ``most_batches``, in that many larger ones. A batch costs a few
+jobs and up to one scan of the listing whatever its size, so a fixed number of files per batch
+would make a large archive pay for thousands of scans. No task ranks all files: they are
+range-partitioned by time and path, and the driver only sees batch ids and counts.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlift import sinks
 from ledgerlift.operators.catalog import QUARANTINE, RAW, ingest_outcomes, submission_files
 from ledgerlift.plans.commits import read_if_written
+from ledgerlift.session import ensure_checkpoint_dir
 
 ZONE_PARTITIONS = ["batch_id", "zone", "form_type", "year"]
 PLAN_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("modification_time", T.TimestampType()),
+    T.StructField("last_time", T.TimestampType()),
     T.StructField("batch_id", T.LongType()),
 ])
 DONE_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("batch_id", T.LongType())])
@@ -53,6 +58,7 @@ class IncrementalIngest:
     spark: SparkSession
     zone_dir: str
     batch_size: int = 10_000
+    most_batches: int = 8
 
     def _path(self, name: str) -> str:
         return f"{self.zone_dir.rstrip('/')}/{name}"
@@ -82,23 +88,39 @@ class IncrementalIngest:
         row = open_ids.agg(F.min("batch_id")).first()
         return None if row is None else row[0]
 
-    def _plan_next(self, files: DataFrame) -> int | None:
-        """Plan the next batch: the oldest pending files up to ``batch_size``; None when none."""
-        pending = files.select("path", "modification_time").join(self.done().select("path"), "path", "left_anti")
-        pending = pending.join(self.plans().select("path"), "path", "left_anti")
-        top = pending.orderBy("modification_time", "path").limit(self.batch_size)
-        stats = self.plans().agg(F.max("batch_id")).first()
-        batch_id = 0 if stats is None or stats[0] is None else stats[0] + 1
-        plan = top.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        sinks.replace_partitions(plan, self._path("plan"), ["batch_id"])
-        written = self.plans().where(F.col("batch_id") == batch_id).limit(1).count()
-        return batch_id if written else None
+    def _plan_pending(self, files: DataFrame) -> int | None:
+        """Plan all pending files in batches, oldest first; returns the first batch's id, None when no file is pending."""
+        # A path listed several times is one file; its last time tells the scan how far to look for copies.
+        listed = files.groupBy("path").agg(F.min("modification_time").alias("modification_time"), F.max("modification_time").alias("last_time"))
+        pending = listed.join(self.done().select("path"), "path", "left_anti").join(self.plans().select("path"), "path", "left_anti")
+        order = ["modification_time", "path"]
+        ensure_checkpoint_dir(self.spark)
+        # Stored once, so that the numbers of the partitions stay fixed.
+        sliced = (
+            pending.repartitionByRange(max(self.spark.sparkContext.defaultParallelism, 1), *order)
+            .withColumn("_slice", F.spark_partition_id()).checkpoint()
+        )
+        counts = sorted(map(tuple, sliced.groupBy("_slice").count().collect()))
+        n_files = sum(n for _, n in counts)
+        if not n_files:
+            return None
+        earlier = self.spark.createDataFrame(
+            [(part, before) for (part, _), before in zip(counts, accumulate((n for _, n in counts), initial=0))], "_slice int, _before long"
+        )
+        size = max(self.batch_size, -(-n_files // self.most_batches))
+        last = self.plans().agg(F.max("batch_id")).first()[0]
+        first = 0 if last is None else last + 1
+        rank = F.col("_before") + F.row_number().over(Window.partitionBy("_slice").orderBy(*order)) - 1
+        plan = sliced.join(F.broadcast(earlier), "_slice").withColumn("batch_id", F.lit(first) + F.floor(rank / size))
+        sinks.replace_partitions(plan.select("path", *order[:1], "last_time", F.col("batch_id").cast("long")), self._path("plan"), ["batch_id"])
+        return first
 
     def _process(self, submissions: DataFrame, batch_id: int) -> None:
         planned = self.plans().where(F.col("batch_id") == batch_id)
-        span = planned.agg(F.min("modification_time"), F.max("modification_time"), F.count_if(F.col("modification_time").isNull())).first()
-        # The scan skips files outside the batch's time range; a listing without times is read whole.
-        within = F.lit(True) if span[2] else F.col("modification_time").between(span[0], span[1])
+        time = F.col("modification_time")
+        first, last = planned.agg(F.min(time), F.max(F.coalesce("last_time", time))).first()
+        # The scan skips files outside the batch's time range; those without a time are always read.
+        within = time.isNull() | time.between(F.lit(first), F.lit(last))
         plan = planned.select("path")
         batch = submissions.where(within).join(plan, "path", "left_semi")
         outcomes = ingest_outcomes(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -112,7 +134,7 @@ class IncrementalIngest:
         while max_batches is None or count < max_batches:
             batch_id = self._open_batch()
             if batch_id is None:
-                batch_id = self._plan_next(files)
+                batch_id = self._plan_pending(files)
             if batch_id is None:
                 break
             self._process(submissions, batch_id)
