@@ -33,12 +33,16 @@ def call_scores(responses: DataFrame) -> DataFrame:
 
 def start_call_scoring_stream(
     spark: SparkSession, responses_dir: str, sink_dir: str, checkpoint: str,
-    max_files_per_trigger: int = 1, available_now: bool = True,
+    max_bytes_per_trigger: int = 256 << 20, available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream from Parquet response files under ``responses_dir`` to ``sink_dir``."""
+    """Start the stream from Parquet response files under ``responses_dir`` to ``sink_dir``.
+
+    A trigger takes all waiting files up to a number of bytes. Each trigger opens and stores the whole
+    de-duplication state, so many small files must not cost one each.
+    """
     responses = (
         spark.readStream.schema(SCHEMAS["responses"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .parquet(responses_dir)
     )
     writer = (

@@ -38,12 +38,16 @@ def seen_files(listing: DataFrame) -> DataFrame:
 
 def start_catalog_stream(
     spark: SparkSession, listing_dir: str, sink_dir: str, checkpoint: str,
-    max_files_per_trigger: int = 1, available_now: bool = True,
+    max_bytes_per_trigger: int = 256 << 20, available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream from Parquet listing files under ``listing_dir`` to ``sink_dir``."""
+    """Start the stream from Parquet listing files under ``listing_dir`` to ``sink_dir``.
+
+    A trigger takes all waiting files up to a number of bytes. Each trigger opens and stores the whole
+    de-duplication state, so many small files must not cost one each.
+    """
     listing = (
         spark.readStream.schema(LISTING_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .parquet(listing_dir)
     )
     writer = (
