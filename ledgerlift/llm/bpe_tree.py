@@ -19,6 +19,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlift.llm.words import small_batches
+
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BORDER = re.compile(r"(?<=[^\s\x1c-\x1f\x85])(?=[ \n\t])")
@@ -97,7 +99,7 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTE
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TreeEncoder(ranks, pattern)
         decimal = [str(k) for k in range(max(ranks.values(), default=0) + 1)]
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, sums, backs = [], [], []
             for text in batch.column(1):
                 ids = encoder.encode(text.as_py() or "")

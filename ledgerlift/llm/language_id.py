@@ -16,6 +16,8 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlift.llm.words import small_batches
+
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 RESULT = "doc_id long, lang_pred string, score double, n_letters long, phrases_per_letter double"
 UNKNOWN = "und"
@@ -204,7 +206,7 @@ def keep_known_languages(docs: DataFrame, samples: dict[str, str], most_phrases_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parses = WordParses(samples)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = identify(batch.column(at), list(samples), parses)
             yield batch.filter(pa.array([x[0] != UNKNOWN and x[3] <= most_phrases_per_letter for x in found], pa.bool_()))
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.llm.words import WordHashes, lower_words, shingles
+from ledgerlift.llm.words import WordHashes, lower_words, shingles, small_batches
 
 RESULT = "doc_id long, item_id long, containment double, n_shared long, n_item_shingles long"
 
@@ -125,7 +125,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, percent: i
     def without(left: DataFrame, block: ItemBlock) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = WordHashes()
-            for batch in batches:
+            for batch in small_batches(batches):
                 clean = [next(items_in(t.as_py(), block, known, words, percent), None) is None for t in batch.column(at)]
                 yield batch.filter(pa.array(clean, pa.bool_()))
 

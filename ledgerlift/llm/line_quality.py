@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.llm.words import WordHashes, shingles
+from ledgerlift.llm.words import WordHashes, shingles, small_batches
 
 SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -136,7 +136,7 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         at = names.index("text")
-        for batch in batches:
+        for batch in small_batches(batches):
             judged = [judge(text.as_py(), rules, known) for text in batch.column(at)]
             keep = pa.array([figures[6] for figures, _ in judged], pa.bool_())
             columns = batch.columns

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -54,6 +55,13 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total + np.uint64(size))
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterable[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that texts made from them are handed on before more are made."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def pieces(items: list, most_chars: int = 4_000_000) -> Iterable[list]:
     """Split a batch of (key, text, ...) rows so that each part holds a bounded amount of text."""
     part, chars = [], 0

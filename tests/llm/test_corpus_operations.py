@@ -14,6 +14,7 @@ from dataclasses import replace
 from re import _parser as sre
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import tokenizers
@@ -24,6 +25,7 @@ from ledgerlift.llm import (
     bpe_tree, interpolated_lm, language_id, leak_search, license_rules, line_quality, near_copies, page_text, token_files, toxic_passages,
 )
 from ledgerlift.llm.components import connected_components
+from ledgerlift.llm.words import small_batches
 
 WORDS = [a + b for a in "bal cor den fil gos hur jim kel lon mur".split() for b in "a e i o u an er is ot um".split()]
 
@@ -452,3 +454,10 @@ def test_licence_cues_are_found_in_wrapped_notices(spark, monkeypatch):
 def test_pipeline_keeps_clean_documents(spark, sf_small):
     result = corpus_pipeline.run(spark, sf_small)
     assert result.count() > 50 and set(result.columns) == {"doc_id", "n_tokens", "ids_sha256", "decoded_sha256"}
+
+
+def test_small_batches_hold_all_rows_in_order():
+    batches = [pa.RecordBatch.from_pydict({"n": list(range(start, end))}) for start, end in ((0, 7), (7, 7), (7, 10))]
+    parts = list(small_batches(batches, rows=3))
+    assert max(part.num_rows for part in parts) == 3
+    assert [n for part in parts for n in part.column(0).to_pylist()] == list(range(10))
