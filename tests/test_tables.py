@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlift.functions.markup import read_markup, read_markup_batches
 from ledgerlift.operators import native as N
 from ledgerlift.operators import tables as TB
+from ledgerlift.operators.scales import SCALE_NOTE
 
 # Filing documents below are made up for these tests, including the malformed parts.
 STYLED = """<html><head><style>p {}</style></head><body>
@@ -165,3 +166,20 @@ def test_a_batch_of_many_documents_takes_no_more_memory_than_a_few():
 
     peak(1)
     assert peak(40) < 2 * peak(2)
+
+
+def _reader_peak(document: str, n: int, **options) -> int:
+    """Most bytes that Python holds while the reader returns a batch of ``n`` copies of a document."""
+    batch = pa.RecordBatch.from_pydict({"path": [str(k) for k in range(n)], "content": [document] * n})
+    tracemalloc.start()
+    try:
+        assert sum(found.num_rows for found in read_markup_batches([batch], **options)) == n
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_notes_of_many_documents_take_no_more_memory_than_those_of_a_few():
+    noted = STYLED.replace("Balance Sheets", "Balance Sheets (in thousands)") * 20
+    _reader_peak(noted, 1, note=SCALE_NOTE)
+    assert _reader_peak(noted, 40, note=SCALE_NOTE) < 2 * _reader_peak(noted, 2, note=SCALE_NOTE)
