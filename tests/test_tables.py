@@ -179,6 +179,11 @@ def _reader_peak(document: str, n: int, **options) -> int:
         tracemalloc.stop()
 
 
+def test_a_batch_of_many_plain_documents_takes_no_more_memory_than_a_few():
+    _reader_peak(PLAIN, 1)
+    assert _reader_peak(PLAIN * 20, 40) < 2 * _reader_peak(PLAIN * 20, 2)
+
+
 def test_notes_of_many_documents_take_no_more_memory_than_those_of_a_few():
     noted = STYLED.replace("Balance Sheets", "Balance Sheets (in thousands)") * 20
     _reader_peak(noted, 1, note=SCALE_NOTE)
