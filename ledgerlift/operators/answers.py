Pick, parse and flatten each answer once (basic_extraction)

Symptom: basic_extraction shuffled and parsed all current answers once for the facts and twice more for the list of skipped answers, so each added answer cost three times its work.
Evidence: The plan had 3 windows and 6 exchanges over the same answers, and leaving out rejected answers was pushed below the generator, where it parsed every answer again. On 0.09 GB: 147 JVM CPU seconds a GB, 3.6 MB shuffled.
Fix: The strict readings and the rows they flatten to are stored, and facts and skipped answers both come from these. The rejection is a field of the generated rows, so that a filter on it parses nothing.
Effect: at 1 GB of input CPU 619 -> 418 s, shuffle 0.04 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.68 GB, longest task 53 -> 24 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 2022 -> 1382 s, shuffle 0.22 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 4.07 GB, longest task 144 -> 121 s, peak JVM execution memory of a task 548 -> 204 MB; with hot keys, at 1 GB of input CPU 518 -> 419 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.68 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -178,15 +178,13 @@ def flatten_strict(parsed: DataFrame) -> DataFrame:
     Input is ``parse_responses`` output. Columns: call_id, the fact fields, rejected and amount;
     a rejected answer yields a single row with null fact fields and rejected true.
     """
+    # ``rejected`` is a field of the generated rows, as ``error`` is in ``answer_facts``: a filter on a
+    # projection beside them would be pushed below the generator and parse every answer once more.
     objects = parsed.where(F.col("valid") & (F.col("shape") == "object")).withColumn("_v", parsed_answer(F.col("text")))
-    rejected = nested_rejected(F.col("_v"))
-    marker = F.array(F.struct(*[F.lit(None).cast(t).alias(n) for n, t in _FACT_TYPES]))
-    facts = F.when(rejected, marker).otherwise(nested_facts(F.col("_v")))
-    return _with_amount(objects.select(
-        *[c for c in parsed.columns if c in ("call_id", "filing_id", "query", "call_type")],
-        F.inline(facts),
-        rejected.alias("rejected"),
-    ))
+    v = F.col("_v")
+    facts = F.when(nested_rejected(v), _marker_row("rejected")).otherwise(_unmarked(nested_facts(v), "rejected"))
+    keep = [c for c in parsed.columns if c in ("call_id", "filing_id", "query", "call_type")]
+    return _with_amount(objects.select(*keep, F.inline(facts)))
 
 
 _FACT_TYPES = [
@@ -195,6 +193,16 @@ _FACT_TYPES = [
 ]
 
 
+def _marker_row(flag: str) -> Column:
+    """One row without fact fields for an answer that gives no facts; ``flag`` is true."""
+    return F.array(F.struct(*[F.lit(None).cast(t).alias(n) for n, t in _FACT_TYPES], F.lit(True).alias(flag)))
+
+
+def _unmarked(facts: Column, flag: str) -> Column:
+    """The facts with ``flag`` false, so that they fit beside marker rows."""
+    return F.transform(facts, lambda f: F.struct(*[f[n].alias(n) for n, _ in _FACT_TYPES], F.lit(False).alias(flag)))
+
+
 def _with_amount(facts: DataFrame) -> DataFrame:
     """Add ``amount`` and take the mark of JSON numbers off ``value``: those count as they are, text by its format."""
     written = F.translate("value", NUMBER_MARK, "")
@@ -230,18 +238,9 @@ def answer_facts(df: DataFrame, text: str = "response_text", keep_errors: bool =
     v = F.col("_v")
     is_object = _obj(v).isNotNull()
     is_array = F.try_variant_get(v, "$", "array<variant>").isNotNull()
-    marker = F.array(
-        F.struct(*[F.lit(None).cast(t).alias(n) for n, t in _FACT_TYPES], F.lit(True).alias("error"))
-    )
-
-    def readable(facts: Column) -> Column:
-        return F.transform(
-            facts, lambda f: F.struct(*[f[n].alias(n) for n, _ in _FACT_TYPES], F.lit(False).alias("error"))
-        )
-
-    facts = F.when(is_object, readable(nested_facts(v))).when(is_array, readable(record_facts(v)))
+    facts = F.when(is_object, _unmarked(nested_facts(v), "error")).when(is_array, _unmarked(record_facts(v), "error"))
     if keep_errors:
-        facts = facts.otherwise(marker)
+        facts = facts.otherwise(_marker_row("error"))
     keep = [c for c in df.columns if c != text]
     return _with_amount(repaired.select(*keep, F.inline(facts)))
 

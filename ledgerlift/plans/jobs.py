@@ -488,9 +488,13 @@ def _validity(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.write_parquet_and_read_back(spark, validity, work_dir(spark, "validity"))
 
 
-def _basic(spark: SparkSession, base_dir: str):
+def _basic_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     validity = _validity(spark, base_dir)
-    return runs.basic_run(runs.ingested_filing_ids(validity), _responses(spark, base_dir))
+    return runs.basic_readings(runs.ingested_filing_ids(validity), _responses(spark, base_dir))
+
+
+def _basic(spark: SparkSession, base_dir: str) -> DataFrame:
+    return runs.basic_facts(A.flatten_strict(_basic_readings(spark, base_dir)))
 
 
 def _enhanced(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_REVIEW_THRESHOLD,
@@ -504,13 +508,18 @@ def _enhanced(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_REV
 
 
 def basic_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Basic run; facts are exported per ticker as CSV and the skipped answers are listed."""
-    facts, skipped = _basic(spark, base_dir)
+    """Basic run; facts are exported per ticker as CSV and the skipped answers are listed.
+
+    The readings and what they flatten to are stored, because facts and skipped answers both come
+    from them: each answer is picked, parsed and flattened once.
+    """
     out = work_dir(spark, "basic_extraction")
-    stored = sinks.write_parquet_and_read_back(spark, facts, f"{out}/facts")
-    sinks.write_facts(stored, f"{out}/csv", by=["ticker"])
-    sinks.write_csv(skipped, f"{out}/skipped")
-    return stored
+    readings = sinks.write_parquet_and_read_back(spark, _basic_readings(spark, base_dir), f"{out}/readings")
+    flat = sinks.write_parquet_and_read_back(spark, A.flatten_strict(readings), f"{out}/flattened")
+    facts = runs.basic_facts(flat)
+    sinks.write_facts(facts, f"{out}/csv", by=["ticker"])
+    sinks.write_csv(runs.skipped_answers(readings, flat), f"{out}/skipped")
+    return facts
 
 
 def enhanced_extraction(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_REVIEW_THRESHOLD,
@@ -639,7 +648,7 @@ def throughput_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def union_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Facts of the basic and enhanced runs stacked by column name, missing columns null."""
-    basic, _ = _basic(spark, base_dir)
+    basic = _basic(spark, base_dir)
     _, run = _enhanced(spark, base_dir)
     cols = [
         "filing_id", "query", "call_type", "statement", "year", "item", "value", "unit", "amount",
@@ -664,13 +673,13 @@ def split_by_call(spark: SparkSession, base_dir: str, call_type: str = "refineme
 
 def restatement_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line items whose amount for one year differs between two filings of the same company."""
-    facts, _ = _basic(spark, base_dir)
+    facts = _basic(spark, base_dir)
     return R.restatement_check(facts)
 
 
 def facts_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Curated newest facts after merging the basic run in two batches and re-merging one."""
-    basic, _ = _basic(spark, base_dir)
+    basic = _basic(spark, base_dir)
     facts = sinks.write_parquet_and_read_back(spark, basic, work_dir(spark, "basic_facts"))
     table = CuratedFacts(spark, work_dir(spark, "curated_facts"))
     year4 = P.year4(P.folder_part(F.element_at(F.split("filing_id", "/"), -1), 2))
@@ -764,7 +773,7 @@ def company_statements(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def harmonised_items(spark: SparkSession, base_dir: str, least_share: float = 0.7) -> DataFrame:
     """The common name of every line item that the companies' statements word in their own way."""
-    facts, _ = _basic(spark, base_dir)
+    facts = _basic(spark, base_dir)
     keys = facts.select("filing_id", "statement", "item", "year")
     return HM.harmonised_items(sinks.write_parquet_and_read_back(spark, keys, work_dir(spark, "listed_items")), least_share)
 

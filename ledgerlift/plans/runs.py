@@ -22,7 +22,6 @@ from ledgerlift.functions import paths as P
 from ledgerlift.functions.confidence import DEFAULT_REVIEW_THRESHOLD
 from ledgerlift.functions.jsontext import is_strict_json, json_shape, without_fence_lines
 from ledgerlift.operators import reports as R
-from ledgerlift.operators.answers import flatten_strict
 from ledgerlift.operators.calls import REFINEMENT, current_call_rows
 from ledgerlift.operators.catalog import decoded_content, submission_files
 from ledgerlift.operators.inference import Model, RetryPolicy, call_ids
@@ -69,27 +68,34 @@ def strict_readings(current: DataFrame) -> DataFrame:
     )
 
 
-def basic_run(filing_ids: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(facts, skipped) of the basic run.
-
-    ``skipped`` lists (filing_id, query, reason) whose current refinement answer gave no
-    facts because it did not parse, was not an object or was rejected.
-    """
+def basic_readings(filing_ids: DataFrame, responses: DataFrame) -> DataFrame:
+    """Strict readings of the current refinement answers to the given filings."""
     refined = responses.where(F.col("call_type") == REFINEMENT).join(filing_ids, "filing_id", "left_semi")
-    readings = strict_readings(current_call_rows(refined).select("call_id", "filing_id", "query", "call_type", "response_text"))
-    flat = flatten_strict(readings)
-    facts = (
+    current = current_call_rows(refined).select("call_id", "filing_id", "query", "call_type", "response_text")
+    return strict_readings(current).drop("response_text")
+
+
+def basic_facts(flat: DataFrame) -> DataFrame:
+    """Facts of the basic run, from what ``flatten_strict`` made of its readings."""
+    return (
         flat.where(~F.col("rejected"))
         .withColumn("ticker", P.filing_ticker_of(F.col("filing_id")))
         .withColumn("file_year", P.filing_file_year_of(F.col("filing_id")))
         .select(*BASIC_COLUMNS)
     )
+
+
+def skipped_answers(readings: DataFrame, flat: DataFrame) -> DataFrame:
+    """(filing_id, query, reason) of current refinement answers that gave no facts.
+
+    They did not parse, were not an object or were rejected.
+    """
     rejected = flat.where("rejected").select("filing_id", "query", F.lit("rejected: an item is not an object").alias("reason"))
     unreadable = readings.where(~F.col("valid") | (F.col("shape") != "object")).select(
         "filing_id", "query",
         F.when(~F.col("valid"), F.lit("answer is not valid JSON")).otherwise(F.lit("answer is not a JSON object")).alias("reason"),
     )
-    return facts, rejected.unionByName(unreadable)
+    return rejected.unionByName(unreadable)
 
 
 @dataclass

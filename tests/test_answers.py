@@ -90,6 +90,12 @@ def test_strict_flattening_rejects_whole_answers(spark):
     assert _facts(r for r in out if not r.rejected) == {f for f in NESTED if f[0] in ("nested", "fenced", "renamed", "null year", "as written")}
 
 
+def test_leaving_out_rejected_answers_parses_no_answer_twice(spark):
+    parsed = spark.createDataFrame([(1, True, "object", ANSWERS["nested"])], "call_id bigint, valid boolean, shape string, text string")
+    plan = A.flatten_strict(parsed).where("not rejected")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(") == 1
+
+
 def test_facts_of_every_shape(spark):
     out = A.responses_to_facts(_responses(spark)).collect()
     assert sorted(NAMES[r.call_id] for r in out if r.error) == ["blank", "empty", "no json", "not a number", "scalar"]
