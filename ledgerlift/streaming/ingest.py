@@ -18,7 +18,9 @@ All pending files are planned at once, oldest first, in batches of ``batch_size`
 when that would make more than ``most_batches``, in that many larger ones. A batch costs a few
 jobs and up to one scan of the listing whatever its size, so a fixed number of files per batch
 would make a large archive pay for thousands of scans. No task ranks all files: they are
-range-partitioned by time and path, and the driver only sees batch ids and counts.
+range-partitioned by time and path, and the driver only sees batch ids, time ranges and counts.
+Plans and commits are read once for all waiting batches. The batches do not share a scan: each task
+would then have to sort the texts of all of them at once to write them apart.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,19 +82,19 @@ class IncrementalIngest:
         """Quarantined submission files: path, reason and the batch that met them."""
         return self._read("zones", ZONES_SCHEMA).where(F.col("zone") == QUARANTINE).select("path", "reason", "batch_id")
 
-    def _open_batch(self) -> int | None:
-        """The lowest planned batch that has no commit, if any."""
-        open_ids = self.plans().select("batch_id").distinct().join(
-            self.done().select("batch_id").distinct(), "batch_id", "left_anti"
+    def _open_batches(self) -> list[Row]:
+        """Planned batches without a commit, lowest id first, with the time range in which the scan finds their files."""
+        time = F.col("modification_time")
+        planned = self.plans().groupBy("batch_id").agg(
+            F.min(time).alias("first_time"), F.max(F.coalesce("last_time", time)).alias("last_time")
         )
-        row = open_ids.agg(F.min("batch_id")).first()
-        return None if row is None else row[0]
+        return sorted(planned.join(self.done().select("batch_id").distinct(), "batch_id", "left_anti").collect())
 
-    def _plan_pending(self, files: DataFrame) -> int | None:
-        """Plan all pending files in batches, oldest first; returns the first batch's id, None when no file is pending."""
+    def _plan_pending(self, files: DataFrame) -> list[Row]:
+        """Plan all pending files in batches, oldest first, and return these; every earlier batch must be done."""
         # A path listed several times is one file; its last time tells the scan how far to look for copies.
         listed = files.groupBy("path").agg(F.min("modification_time").alias("modification_time"), F.max("modification_time").alias("last_time"))
-        pending = listed.join(self.done().select("path"), "path", "left_anti").join(self.plans().select("path"), "path", "left_anti")
+        pending = listed.join(self.done().select("path"), "path", "left_anti")
         order = ["modification_time", "path"]
         ensure_checkpoint_dir(self.spark)
         # Stored once, so that the numbers of the partitions stay fixed.
@@ -103,7 +105,7 @@ class IncrementalIngest:
         counts = sorted(map(tuple, sliced.groupBy("_slice").count().collect()))
         n_files = sum(n for _, n in counts)
         if not n_files:
-            return None
+            return []
         earlier = self.spark.createDataFrame(
             [(part, before) for (part, _), before in zip(counts, accumulate((n for _, n in counts), initial=0))], "_slice int, _before long"
         )
@@ -113,30 +115,27 @@ class IncrementalIngest:
         rank = F.col("_before") + F.row_number().over(Window.partitionBy("_slice").orderBy(*order)) - 1
         plan = sliced.join(F.broadcast(earlier), "_slice").withColumn("batch_id", F.lit(first) + F.floor(rank / size))
         sinks.replace_partitions(plan.select("path", *order[:1], "last_time", F.col("batch_id").cast("long")), self._path("plan"), ["batch_id"])
-        return first
+        return self._open_batches()
 
-    def _process(self, submissions: DataFrame, batch_id: int) -> None:
-        planned = self.plans().where(F.col("batch_id") == batch_id)
+    def _process(self, submissions: DataFrame, batch: Row) -> None:
+        plan = self.plans().where(F.col("batch_id") == batch["batch_id"]).select("path")
         time = F.col("modification_time")
-        first, last = planned.agg(F.min(time), F.max(F.coalesce("last_time", time))).first()
         # The scan skips files outside the batch's time range; those without a time are always read.
-        within = time.isNull() | time.between(F.lit(first), F.lit(last))
-        plan = planned.select("path")
-        batch = submissions.where(within).join(plan, "path", "left_semi")
-        outcomes = ingest_outcomes(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        sinks.replace_partitions(outcomes, self._path("zones"), ZONE_PARTITIONS)
-        sinks.replace_partitions(plan.withColumn("batch_id", F.lit(batch_id).cast("long")), self._path("done"), ["batch_id"])
+        within = time.isNull() | time.between(F.lit(batch["first_time"]), F.lit(batch["last_time"]))
+        batch_id = F.lit(batch["batch_id"]).cast("long")
+        outcomes = ingest_outcomes(submissions.where(within).join(plan, "path", "left_semi"))
+        sinks.replace_partitions(outcomes.withColumn("batch_id", batch_id), self._path("zones"), ZONE_PARTITIONS)
+        sinks.replace_partitions(plan.withColumn("batch_id", batch_id), self._path("done"), ["batch_id"])
 
     def run(self, submissions: DataFrame, max_batches: int | None = None) -> int:
         """Process batches until no file is pending (or ``max_batches``); returns batches run."""
         files = submission_files(submissions)
+        waiting = self._open_batches()
         count = 0
         while max_batches is None or count < max_batches:
-            batch_id = self._open_batch()
-            if batch_id is None:
-                batch_id = self._plan_pending(files)
-            if batch_id is None:
+            waiting = waiting or self._plan_pending(files)
+            if not waiting:
                 break
-            self._process(submissions, batch_id)
+            self._process(submissions, waiting.pop(0))
             count += 1
         return count
