@@ -47,7 +47,12 @@ class ToxicityModel:
 
 def slots_of(word: str, slots: int) -> tuple[int, int, int]:
     """Hash slots of a word's first four letters, first five letters and the whole word."""
-    return tuple(xxhash.xxh3_64_intdigest(x.encode("utf-8", "surrogatepass")) % slots for x in ("4" + word[:4], "5" + word[:5], word))
+    digest = xxhash.xxh3_64_intdigest
+    return (
+        digest(("4" + word[:4]).encode("utf-8", "surrogatepass")) % slots,
+        digest(("5" + word[:5]).encode("utf-8", "surrogatepass")) % slots,
+        digest(word.encode("utf-8", "surrogatepass")) % slots,
+    )
 
 
 class WordScores(dict):
@@ -55,18 +60,34 @@ class WordScores(dict):
 
     def __init__(self, model: ToxicityModel, most: int = 400_000):
         super().__init__()
-        self.model, self.most = model, most
+        self.model, self.most, self.unknown = model, most, []
 
     def __missing__(self, word: str) -> float:
-        if len(self) >= self.most:
-            self.clear()
+        self.unknown.append(word)
+        return math.nan
+
+    def of(self, words: list[str], at_once: int = 10_000) -> np.ndarray:
+        """The scores of a text's words in their order; unknown ones among ``at_once`` words are computed together."""
+        scores = np.empty(len(words))
+        for at in range(0, len(words), at_once):
+            part, found = words[at : at + at_once], scores[at : at + at_once]
+            self.unknown = []
+            found[:] = np.fromiter(map(self.__getitem__, part), np.float64, len(part))
+            if self.unknown:
+                new = list(set(self.unknown))
+                if len(self) + len(new) > self.most:
+                    self.clear()
+                self.update(zip(new, self._computed(new)))
+                found[np.isnan(found)] = [self[w] for w in self.unknown]
+        return scores
+
+    def _computed(self, words: list[str]) -> list[float]:
         m = self.model
         rate = overall = (m.n_toxic + 1) / (m.n_toxic + m.n_clean + 2)
-        for slot in slots_of(word, len(m.toxic)):
-            seen = m.toxic[slot] + m.clean[slot]
-            rate = (m.toxic[slot] + m.prior_weight * rate) / (seen + m.prior_weight)
-        value = self[word] = math.log(rate / (1 - rate)) - math.log(overall / (1 - overall)) - m.drift
-        return value
+        for slot in np.array([slots_of(w, len(m.toxic)) for w in words]).T:
+            toxic = m.toxic[slot]
+            rate = (toxic + m.prior_weight * rate) / (toxic + m.clean[slot] + m.prior_weight)
+        return [math.log(odds) - math.log(overall / (1 - overall)) - m.drift for odds in (rate / (1 - rate)).tolist()]
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -75,8 +96,9 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     found: list[tuple[int, int, float, float]] = []  # first, last, sum before the first, sum up to the last
     # For each candidate, the index of the nearest earlier one with a smaller sum before it.
     smaller: list[int] = []
-    for k in np.flatnonzero(scores > 0).tolist():
-        first, left, right = k, before[k], before[k + 1]
+    positive = np.flatnonzero(scores > 0)
+    for k, left, right in zip(positive.tolist(), before[positive].tolist(), before[positive + 1].tolist()):
+        first = k
         while True:
             j = len(found) - 1
             while j >= 0 and found[j][2] >= left:
@@ -87,7 +109,7 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
                 break
             first, left = found[j][0], found[j][2]
             del found[j:], smaller[j:]
-    return [(a, b, float(r - l)) for a, b, l, r in found]
+    return [(a, b, r - l) for a, b, l, r in found]
 
 
 def text_words(text: str | None) -> list[str]:
@@ -105,7 +127,7 @@ def passages_of(text: str | None, known: WordScores) -> tuple[float, list[tuple[
         return 0.0, []
     m = known.model
     level = math.log(max(math.e, m.search_space * len(words) / math.log(2)))
-    segments = maximal_segments(np.fromiter(map(known.__getitem__, words), np.float64, len(words)))
+    segments = maximal_segments(known.of(words))
     good = [(a, b, s) for a, b, s in segments if m.scale * s > level]
     return sum(m.scale * s - level for _, _, s in good), good
 
@@ -172,9 +194,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, most_
         for batch in batches:
             out = []
             for label, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = text_words(text.as_py())
-                scores = np.fromiter(map(known.__getitem__, words), np.float64, len(words))
-                kept = np.round(scores, 1)
+                kept = np.round(known.of(text_words(text.as_py())), 1)
                 bins, times = np.unique(kept, return_counts=True)
                 out.append((int(label > 0), bins.tolist(), times.tolist()))
             yield pa.RecordBatch.from_arrays(

@@ -122,6 +122,27 @@ def test_maximal_segments_match_the_definition():
         assert [x[:2] for x in found] == [x[:2] for x in slow(scores, 0, len(scores))]
 
 
+def test_scores_of_a_text_do_not_depend_on_what_is_remembered():
+    # Made-up counts and words, among them an empty one and repeats.
+    rng = np.random.default_rng(4)
+    toxic, clean = rng.integers(0, 9, (2, 64)).astype(np.float32)
+    model = toxic_passages.ToxicityModel(toxic, clean, 20, 80)
+
+    def alone(word):
+        rate = overall = 21 / 102
+        for slot in toxic_passages.slots_of(word, 64):
+            rate = (toxic[slot] + 2.0 * rate) / (toxic[slot] + clean[slot] + 2.0)
+        return math.log(rate / (1 - rate)) - math.log(overall / (1 - overall)) - model.drift
+
+    words = [f"w{k % 37}" for k in range(90)] + ["", "\u00fc\u00df", "w1"]
+    expected = [alone(w) for w in words]
+    for most, at_once in ((1000, 1000), (5, 4), (40, 7)):
+        known = toxic_passages.WordScores(model, most)
+        assert known.of(words, at_once).tolist() == known.of(words, at_once).tolist() == expected
+        assert len(known) <= most
+    assert known.of([]).tolist() == []
+
+
 def test_toxic_words_are_learned(spark):
     texts = [prose(k, 60) + (" you zorgish blarf" if k % 4 == 0 else "") for k in range(200)]
     labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(200)] + [(900, None)], "doc_id long, toxic int")
